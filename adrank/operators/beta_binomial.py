@@ -15,9 +15,11 @@ not by traffic or catalogue size.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +137,10 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
     return math.exp(x[0]), math.exp(x[1])
 
 
+# Python workers receive the fitting code by value, so it runs even where this
+# package is installed only on the driver.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRIOR_SCHEMA = "advertiser_id string, alpha double, beta double"
 
 
