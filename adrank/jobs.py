@@ -2,31 +2,591 @@
 
 Each job takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` (see ``adrank.sources.Tables``) and returns a DataFrame. Run
-parameters have defaults that fit the bundled sample history, whose logs span
-2025-10-01 to 2025-11-29: a run day in the middle of the span and a report
-date a few days earlier. Pass other values as keyword arguments.
+parameters have defaults that fit the sample history, whose logs span
+2025-10-01 to 2025-11-29: a run day in the middle of the span, a report date
+a few days earlier, and the whole span for multi-day jobs. Pass other values
+as keyword arguments.
 
-Jobs that must write (staging, history tables, CSV, JDBC, streams) write
-under a fresh folder below the session's ``spark.checkpoint.dir`` and return
-what they wrote, read back.
+Jobs that write (staging, history tables, CSV, JDBC, streams) write under a
+fresh folder below the session's ``spark.checkpoint.dir`` and return what
+they wrote, read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adrank.plans import rankings
+from adrank.functions.dates import as_date
+from adrank.operators.cleaning import active_ids
+from adrank.operators.history import typed_history
+from adrank.plans import audits, history_tables, ingest, modeling, pipeline, rankings, reports
+from adrank.schemas import MODEL_CTR, MODEL_VIEWS
+from adrank.session import fresh_work_dir
+from adrank.sources import csv_io, jdbc_io
+from adrank.sources.history_store import HistoryStore
 from adrank.sources.tables import Tables
+from adrank.streaming import daily_counts as stream_counts
+from adrank.streaming import ingest as stream_ingest
+from adrank.streaming import rankings as stream_rankings
 
 # Default run parameters for the sample history.
 RUN_DAY = "2025-11-14"
 AS_OF = "2025-11-09"
 SPAN_FIRST = "2025-10-01"
 SPAN_LAST = "2025-11-29"
+REC_FIRST = "2025-10-02"
+REC_LAST = "2025-11-30"
+TEST_FIRST = "2025-11-15"
 K = 20
+DAYS = 7
+N = 3
+
+
+def _t(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables(spark, data_dir)
+
+
+def _next(day) -> dt.date:
+    return as_date(day) + dt.timedelta(days=1)
+
+
+# --------------------------------------------------------------------------- inputs and staging
+
+
+def load_active_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allow-list as a clean set: distinct non-null ids exactly as stored."""
+    return active_ids(_t(spark, data_dir).advertisers())
+
+
+def prepare_product_views(spark: SparkSession, data_dir: str, day: str = RUN_DAY) -> DataFrame:
+    """The view log cut to ``day`` and active advertisers, staged (replaced on each run) and read back."""
+    t = _t(spark, data_dir)
+    prepared = pipeline.prepare_log(t.product_views(), t.advertisers(), day)
+    return pipeline.stage(prepared, f"{fresh_work_dir(spark, 'staging')}/product_views")
+
+
+def prepare_ad_events(spark: SparkSession, data_dir: str, day: str = RUN_DAY) -> DataFrame:
+    """The ad event log cut to ``day`` and active advertisers, staged and read back."""
+    t = _t(spark, data_dir)
+    prepared = pipeline.prepare_log(t.ad_events(), t.advertisers(), day, has_type=True)
+    return pipeline.stage(prepared, f"{fresh_work_dir(spark, 'staging')}/ad_events")
+
+
+def ingest_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the view log as typed rows partitioned by day; invalid rows go to quarantine."""
+    work = fresh_work_dir(spark, "ingest")
+    return ingest.ingest_log(_t(spark, data_dir).product_views(), f"{work}/product_views", f"{work}/quarantine/product_views")
+
+
+def ingest_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the ad event log as typed rows partitioned by day; invalid rows go to quarantine."""
+    work = fresh_work_dir(spark, "ingest")
+    return ingest.ingest_log(
+        _t(spark, data_dir).ad_events(), f"{work}/ad_events", f"{work}/quarantine/ad_events", has_type=True
+    )
+
+
+# --------------------------------------------------------------------------- counts and rankings
+
+
+def daily_product_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per day, active advertiser and product over the whole log."""
+    t = _t(spark, data_dir)
+    return rankings.daily_view_counts(t.product_views(), t.advertisers())
+
+
+def daily_ad_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions and clicks per day, active advertiser and product."""
+    t = _t(spark, data_dir)
+    return rankings.daily_ad_counts(t.ad_events(), t.advertisers()).select(
+        "day", "advertiser_id", "product_id", "impressions", "clicks"
+    )
 
 
 def top_products(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
     """Each active advertiser's k most viewed products on ``day``, stamped ``day + 1``."""
-    t = Tables(spark, data_dir)
+    t = _t(spark, data_dir)
     return rankings.top_products(t.product_views(), t.advertisers(), day, k)
+
+
+def top_ctr(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Each active advertiser's k best-CTR products on ``day``, stamped ``day + 1``."""
+    t = _t(spark, data_dir)
+    return rankings.top_ctr(t.ad_events(), t.advertisers(), day, k)
+
+
+def top_products_cumulative(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Most viewed over all history through ``day``, stamped ``day``."""
+    t = _t(spark, data_dir)
+    return rankings.top_products_cumulative(t.product_views(), t.advertisers(), day, k)
+
+
+def top_ctr_cumulative(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Best clicks per impression over all history through ``day``, stamped ``day``."""
+    t = _t(spark, data_dir)
+    return rankings.top_ctr_cumulative(t.ad_events(), t.advertisers(), day, k)
+
+
+def top_products_trailing_week(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Most viewed over the seven days ending on ``day``, stamped ``day + 1``."""
+    t = _t(spark, data_dir)
+    return rankings.top_products_trailing_week(t.product_views(), t.advertisers(), day, k)
+
+
+def cumulative_rankings_each_day(
+    spark: SparkSession, data_dir: str, first: str = SPAN_FIRST, last: str = SPAN_LAST, k: int = K
+) -> DataFrame:
+    """The cumulative most-viewed ranking for every day of the span, in one job."""
+    t = _t(spark, data_dir)
+    return rankings.cumulative_rankings_each_day(t.product_views(), t.advertisers(), first, last, k)
+
+
+def top_products_at_cutoff(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Both models for ``day`` from the rows that had landed when its run started."""
+    t = _t(spark, data_dir)
+    return rankings.rankings_at_cutoff(t.product_views(), t.ad_events(), t.advertisers(), day, k)
+
+
+# --------------------------------------------------------------------------- the daily job and its forms
+
+
+def daily_recommendation_run(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """The daily job for ``day``; returns the rows stored for ``day + 1`` in both history tables."""
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "daily_run")
+    store = HistoryStore(spark, f"{work}/history").create()
+    return pipeline.daily_run(
+        t.product_views(), t.ad_events(), t.advertisers(), day, store, f"{work}/quarantine", k
+    )
+
+
+def backfill_rankings(
+    spark: SparkSession, data_dir: str, first: str = SPAN_FIRST, last: str = SPAN_LAST, k: int = K
+) -> DataFrame:
+    """Both models for every day of the span in one job, stored date by date."""
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "backfill")
+    store = HistoryStore(spark, f"{work}/history").create()
+    return pipeline.backfill(
+        t.product_views(), t.ad_events(), t.advertisers(), first, last, store, f"{work}/staging", k
+    )
+
+
+def catch_up_missing_days(
+    spark: SparkSession, data_dir: str, first_rec: str = REC_FIRST, last_rec: str = REC_LAST, k: int = K
+) -> DataFrame:
+    """Compute only the dates missing from the stored history (loaded into a typed store first)."""
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "catch_up")
+    store = HistoryStore(spark, f"{work}/history").create()
+    history_tables.load_history(store, typed_history(t.top_20(), t.top_20_ctr()))
+    return pipeline.catch_up(
+        t.product_views(), t.ad_events(), t.advertisers(), store, first_rec, last_rec, f"{work}/staging", k
+    )
+
+
+def late_data_restatement(
+    spark: SparkSession, data_dir: str, first: str = SPAN_FIRST, last: str = SPAN_LAST, k: int = K
+) -> DataFrame:
+    """Daily lists that rows landing after the run's cutoff would change."""
+    t = _t(spark, data_dir)
+    return audits.late_data_restatement(t.product_views(), t.ad_events(), t.advertisers(), first, last, k)
+
+
+def published_vs_recomputed(
+    spark: SparkSession, data_dir: str, first_rec: str = REC_FIRST, last_rec: str = REC_LAST, k: int = K
+) -> DataFrame:
+    """Stored lists against a recomputation from the logs."""
+    t = _t(spark, data_dir)
+    return audits.published_vs_recomputed(
+        t.top_20(), t.top_20_ctr(), t.product_views(), t.ad_events(), t.advertisers(), first_rec, last_rec, k
+    )
+
+
+# --------------------------------------------------------------------------- sinks
+
+
+def export_rankings_csv(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Write the day's two rankings as CSV with a header and return them read back."""
+    t = _t(spark, data_dir)
+    root = f"{fresh_work_dir(spark, 'export')}/csv"
+    rec = _next(day)
+    views = rankings.top_products(t.product_views(), t.advertisers(), day, k)
+    ctr = rankings.top_ctr(t.ad_events(), t.advertisers(), day, k)
+    csv_io.write_ranking_csv(views, root, MODEL_VIEWS, rec)
+    csv_io.write_ranking_csv(ctr, root, MODEL_CTR, rec)
+    return rankings.model_rows(
+        csv_io.read_ranking_csv(spark, root, MODEL_VIEWS, rec), csv_io.read_ranking_csv(spark, root, MODEL_CTR, rec)
+    )
+
+
+def publish_rankings_jdbc(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Append the day's two rankings to the serving tables over JDBC and return the appended rows.
+
+    Without a database of its own to point at, the job uses an embedded Derby
+    database in its work folder (visible only to this Spark process).
+    """
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "publish")
+    if "://" in work and not work.startswith("file:"):
+        raise RuntimeError("the embedded database needs a local work folder; pass a JDBC url instead")
+    url = f"jdbc:derby:{work.removeprefix('file:')}/serving;create=true"
+    return publish_to(spark, t, url, day, k)
+
+
+def publish_to(spark: SparkSession, t: Tables, url: str, day: str = RUN_DAY, k: int = K, properties: dict | None = None) -> DataFrame:
+    """Publish the day's rankings to the serving tables at ``url`` and read back the day's rows."""
+    rec = _next(day)
+    views = rankings.top_products(t.product_views(), t.advertisers(), day, k)
+    ctr = rankings.top_ctr(t.ad_events(), t.advertisers(), day, k)
+    jdbc_io.append_ranking(views, MODEL_VIEWS, url, properties=properties)
+    jdbc_io.append_ranking(ctr, MODEL_CTR, url, properties=properties)
+    a = jdbc_io.read_serving_table(spark, MODEL_VIEWS, url, properties=properties, dates=[rec])
+    b = jdbc_io.read_serving_table(spark, MODEL_CTR, url, properties=properties, dates=[rec])
+    return a.select(
+        F.lit(MODEL_VIEWS).alias("target"),
+        "adv_id",
+        "product_id",
+        F.col("cantidad").cast("int").alias("cantidad"),
+        F.lit(None).cast("int").alias("click"),
+        F.lit(None).cast("int").alias("impression"),
+        F.lit(None).cast("float").alias("clickthroughrate"),
+        "fecha_recom",
+    ).unionByName(
+        b.select(
+            F.lit(MODEL_CTR).alias("target"),
+            "adv_id",
+            "product_id",
+            F.lit(None).cast("int").alias("cantidad"),
+            F.col("click").cast("int").alias("click"),
+            F.col("impression").cast("int").alias("impression"),
+            F.col("clickthroughrate").cast("float").alias("clickthroughrate"),
+            "fecha_recom",
+        )
+    )
+
+
+# --------------------------------------------------------------------------- history tables
+
+
+def read_ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored histories as one typed table, rows as stored."""
+    t = _t(spark, data_dir)
+    return typed_history(t.top_20(), t.top_20_ctr())
+
+
+def create_ranking_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create typed date-partitioned tables, load the stored rankings, and report rows per partition."""
+    t = _t(spark, data_dir)
+    store = HistoryStore(spark, f"{fresh_work_dir(spark, 'tables')}/history").create()
+    history_tables.load_history(store, typed_history(t.top_20(), t.top_20_ctr()))
+    return history_tables.partition_rows(store)
+
+
+def retype_date_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored tables anew with ``fecha_recom`` as ``YYYY-MM-DD``; sources stay unchanged."""
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "retype")
+    views, ctr = history_tables.retyped_dates(t.top_20(), t.top_20_ctr())
+    views.write.mode("overwrite").parquet(f"{work}/top_20")
+    ctr.write.mode("overwrite").parquet(f"{work}/top_20_ctr")
+    cols = ["model", "adv_id", "product_id", "fecha_recom"]
+    return spark.read.parquet(f"{work}/top_20").select(*cols).unionByName(
+        spark.read.parquet(f"{work}/top_20_ctr").select(*cols)
+    )
+
+
+def purge_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the typed most-viewed table, empty it, and return its (empty) content."""
+    t = _t(spark, data_dir)
+    store = HistoryStore(spark, f"{fresh_work_dir(spark, 'purge')}/history").create()
+    history_tables.load_history(store, typed_history(t.top_20(), t.top_20_ctr()))
+    store.purge(MODEL_VIEWS)
+    return store.read(MODEL_VIEWS).select("model", "advertiser_id", "product_id", "views", "rec_date")
+
+
+def rebuild_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per model, advertiser, product and date, written as typed partitioned tables."""
+    t = _t(spark, data_dir)
+    store = HistoryStore(spark, f"{fresh_work_dir(spark, 'clean')}/history").create()
+    history_tables.load_history(store, history_tables.clean_history(t.top_20(), t.top_20_ctr()))
+    return history_tables.typed_store_rows(store).select(
+        "model", "advertiser_id", "product_id", "rec_date", "views", "clicks", "impressions", "ctr"
+    )
+
+
+# --------------------------------------------------------------------------- reports
+
+
+def recommendations(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each advertiser's list per model on ``as_of``."""
+    t = _t(spark, data_dir)
+    return reports.recommendations(t.top_20(), t.top_20_ctr(), as_of)
+
+
+def recommendation_history(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+    """A week of daily lists per advertiser and model, for advertisers in both models."""
+    t = _t(spark, data_dir)
+    return reports.recommendation_history(t.top_20(), t.top_20_ctr(), as_of, days)
+
+
+def ranking_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored daily list as an ordered product array."""
+    t = _t(spark, data_dir)
+    return reports.ranking_lists(t.top_20(), t.top_20_ctr())
+
+
+def advertiser_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and sorted list of advertisers in either model at any date."""
+    t = _t(spark, data_dir)
+    return reports.advertiser_summary(t.top_20(), t.top_20_ctr())
+
+
+def advertisers_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which advertisers each model has ever ranked."""
+    t = _t(spark, data_dir)
+    return reports.advertisers_per_model(t.top_20(), t.top_20_ctr())
+
+
+def combined_rankings(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+    """Both models' rows of the week stacked with a model column."""
+    t = _t(spark, data_dir)
+    return reports.combined_rankings(t.top_20(), t.top_20_ctr(), as_of, days)
+
+
+def model_overlap(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+    """Shared recommendations per date and advertiser in the week."""
+    t = _t(spark, data_dir)
+    return reports.model_overlap(t.top_20(), t.top_20_ctr(), as_of, days)
+
+
+def model_overlap_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared recommendations per date and advertiser over the whole history."""
+    t = _t(spark, data_dir)
+    return reports.model_overlap_all_dates(t.top_20(), t.top_20_ctr())
+
+
+def most_recommended(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+    """Each advertiser's n most often recommended products in the week."""
+    t = _t(spark, data_dir)
+    return reports.most_recommended(t.top_20(), t.top_20_ctr(), as_of, days, n)
+
+
+def product_variety(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+    """Distinct recommended products per advertiser in the week."""
+    t = _t(spark, data_dir)
+    return reports.product_variety(t.top_20(), t.top_20_ctr(), as_of, days)
+
+
+def most_varied_advertisers(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+    """The n advertisers with the most distinct recommended products."""
+    t = _t(spark, data_dir)
+    return reports.most_varied_advertisers(t.top_20(), t.top_20_ctr(), as_of, days, n)
+
+
+def least_varied_advertisers(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+    """The n advertisers with the fewest distinct recommended products."""
+    t = _t(spark, data_dir)
+    return reports.least_varied_advertisers(t.top_20(), t.top_20_ctr(), as_of, days, n)
+
+
+def stats_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+    """The statistics document as one row."""
+    t = _t(spark, data_dir)
+    return reports.stats_report(t.top_20(), t.top_20_ctr(), as_of, days, n)
+
+
+def stats_report_json(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+    """The statistics document serialised as JSON."""
+    t = _t(spark, data_dir)
+    return reports.stats_report_json(t.top_20(), t.top_20_ctr(), as_of, days, n)
+
+
+# --------------------------------------------------------------------------- audits
+
+
+def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log, counts of the defects validation must catch."""
+    t = _t(spark, data_dir)
+    return audits.log_quality_report(t.product_views(), t.ad_events(), t.advertisers())
+
+
+def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and day, rows that landed after the daily run's cutoff."""
+    t = _t(spark, data_dir)
+    return audits.late_arrival_summary(t.product_views(), t.ad_events())
+
+
+def advertiser_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, impressions, clicks and products viewed per advertiser and day, active or not."""
+    t = _t(spark, data_dir)
+    return audits.advertiser_daily_activity(t.product_views(), t.ad_events(), t.advertisers())
+
+
+def inactive_advertiser_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic of advertisers that are not on the allow-list."""
+    t = _t(spark, data_dir)
+    return audits.inactive_advertiser_traffic(t.product_views(), t.ad_events(), t.advertisers())
+
+
+def idle_active_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow-listed advertisers without any log row."""
+    t = _t(spark, data_dir)
+    return audits.idle_active_advertisers(t.product_views(), t.ad_events(), t.advertisers())
+
+
+def advertiser_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's share of all product views and its rank."""
+    return audits.advertiser_traffic_share(_t(spark, data_dir).product_views())
+
+
+def new_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per active advertiser and day, products viewed for the first time."""
+    t = _t(spark, data_dir)
+    return audits.new_products_by_day(t.product_views(), t.advertisers())
+
+
+def top_list_view_share(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Share of each active advertiser's views on ``day`` captured by its top-k list."""
+    t = _t(spark, data_dir)
+    return audits.top_list_view_share(t.product_views(), t.advertisers(), day, k)
+
+
+def product_ctr_both_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR per active advertiser and product over all days under both formulas."""
+    t = _t(spark, data_dir)
+    return audits.product_ctr_both_formulas(t.ad_events(), t.advertisers())
+
+
+def history_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored lists holding a product more than once."""
+    t = _t(spark, data_dir)
+    return audits.history_duplicate_audit(t.top_20(), t.top_20_ctr())
+
+
+def missing_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates without stored rows inside each model's stored range."""
+    t = _t(spark, data_dir)
+    return audits.missing_run_dates(t.top_20(), t.top_20_ctr())
+
+
+def daily_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products entering and leaving each stored list."""
+    t = _t(spark, data_dir)
+    return audits.daily_list_churn(t.top_20(), t.top_20_ctr())
+
+
+def recommendation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days a product stayed in its most-viewed list."""
+    return audits.recommendation_streaks(_t(spark, data_dir).top_20())
+
+
+def model_list_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard similarity of the two models' lists per advertiser and date."""
+    t = _t(spark, data_dir)
+    return audits.model_list_jaccard(t.top_20(), t.top_20_ctr())
+
+
+def rolling_variety_by_day(spark: SparkSession, data_dir: str, days: int = DAYS) -> DataFrame:
+    """Seven-day product variety of every advertiser for every stored date."""
+    t = _t(spark, data_dir)
+    return audits.rolling_variety_by_day(t.top_20(), t.top_20_ctr(), days)
+
+
+# --------------------------------------------------------------------------- estimates and models
+
+
+def approx_product_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products viewed per active advertiser and day."""
+    t = _t(spark, data_dir)
+    return modeling.product_variety_by_day(t.product_views(), t.advertisers())
+
+
+def approx_top_viewed_products(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """The heaviest-viewed products per active advertiser over the whole span."""
+    t = _t(spark, data_dir)
+    return modeling.heavy_viewed_products(t.product_views(), t.advertisers(), k)
+
+
+def product_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of daily per-product view counts per advertiser."""
+    t = _t(spark, data_dir)
+    return modeling.product_view_quantiles(t.product_views(), t.advertisers())
+
+
+def sampled_advertiser_ctr(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Daily advertiser CTR estimated from a uniform sample of ad events."""
+    t = _t(spark, data_dir)
+    return modeling.sampled_advertiser_ctr(t.ad_events(), t.advertisers(), fraction)
+
+
+def smoothed_ctr_ranking(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Products ranked by CTR shrunk toward the advertiser's fitted beta prior."""
+    t = _t(spark, data_dir)
+    return modeling.smoothed_ctr_ranking(t.ad_events(), t.advertisers(), k)
+
+
+def learned_click_model(
+    spark: SparkSession, data_dir: str, train_last: str = RUN_DAY, test_first: str = TEST_FIRST, test_last: str = SPAN_LAST
+) -> DataFrame:
+    """Click probability learned on earlier days, predicted per product for later days."""
+    t = _t(spark, data_dir)
+    return modeling.learned_click_model(t.ad_events(), t.advertisers(), train_last, test_first, test_last)
+
+
+def view_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day views per active advertiser and product."""
+    t = _t(spark, data_dir)
+    return modeling.view_demand_forecast(t.product_views(), t.advertisers())
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def _stream_counts(spark: SparkSession, data_dir: str, has_type: bool) -> DataFrame:
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "stream_counts")
+    name = "ad_events" if has_type else "product_views"
+    stream_counts.run_daily_counts(
+        spark, t.root, t.advertisers(), f"{work}/counts", f"{work}/late", f"{work}/checkpoint",
+        has_type=has_type, file_glob=f"{name}.parquet",
+    )
+    return stream_counts.read_counts(spark, f"{work}/counts", has_type)
+
+
+def stream_daily_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view log as a stream: per-product counts of each day, emitted once the day closes."""
+    return _stream_counts(spark, data_dir, has_type=False)
+
+
+def stream_daily_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad event log as a stream: impressions and clicks of each day once it closes."""
+    return _stream_counts(spark, data_dir, has_type=True).select(
+        "day", "advertiser_id", "product_id", "impressions", "clicks"
+    )
+
+
+def stream_daily_rankings(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Each closed day's most-viewed top k per active advertiser, written from a stream."""
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "stream_rankings")
+    q = stream_rankings.start_stream_rankings(
+        spark, t.root, t.advertisers(), f"{work}/history", f"{work}/checkpoint", k, file_glob="product_views.parquet"
+    )
+    q.awaitTermination()
+    return stream_rankings.read_stream_rankings(spark, f"{work}/history")
+
+
+def stream_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view log landed continuously as typed day-partitioned rows, invalid rows set aside."""
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "stream_ingest")
+    q = stream_ingest.start_stream_ingest(
+        spark, t.root, f"{work}/valid", f"{work}/quarantine", f"{work}/checkpoint", file_glob="product_views.parquet"
+    )
+    q.awaitTermination()
+    return stream_ingest.read_stream_landed(spark, f"{work}/valid")
+

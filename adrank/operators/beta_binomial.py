@@ -60,11 +60,9 @@ def trigamma(x: np.ndarray) -> np.ndarray:
     return acc + series
 
 
-_lgamma = np.frompyfunc(math.lgamma, 1, 1)
-
-
 def lgamma(x: np.ndarray) -> np.ndarray:
-    return _lgamma(np.asarray(x, dtype=float)).astype(float)
+    """log Gamma(x), element by element."""
+    return np.array([math.lgamma(v) for v in np.asarray(x, dtype=float).ravel()], dtype=float)
 
 
 def log_likelihood(a: float, b: float, c: np.ndarray, t: np.ndarray, w: np.ndarray) -> float:

@@ -51,7 +51,6 @@ class HistoryStore:
                 f"CREATE TABLE IF NOT EXISTS {self.table(model)} ({STORE_DDL[model]}) "
                 f"USING parquet PARTITIONED BY (rec_date) LOCATION '{self.location(model)}'"
             )
-            self.spark.catalog.recoverPartitions(self.table(model))
         return self
 
     # ------------------------------------------------------------------ reads
