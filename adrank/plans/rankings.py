@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date, before_cutoff, cutoff_instant
@@ -202,7 +202,7 @@ def cumulative_rankings_each_day(
         "advertiser_id",
         "product_id",
         "day",
-        F.sum("views").over(w.rowsBetween(-(2**31), 0)).alias("views"),
+        F.sum("views").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("views"),
         F.lead("day").over(w).alias("next_day"),
     )
     covered = running.where(F.col("next_day").isNull() | (F.col("next_day") > F.lit(start))).select(
@@ -220,8 +220,6 @@ def cumulative_rankings_each_day(
 
 
 def _product_days():
-    from pyspark.sql import Window
-
     return Window.partitionBy("advertiser_id", "product_id").orderBy("day")
 
 
