@@ -18,7 +18,7 @@ from adrank.operators.counting import count_ad_events, count_views
 from adrank.operators.history import typed_history
 from adrank.operators.ranking import global_rank
 from adrank.operators.topk import top_k
-from adrank.plans.rankings import DEFAULT_K, rankings_for_days, view_order
+from adrank.plans.rankings import DEFAULT_K, model_rows, rank_ctr, rank_views, rankings_for_days, view_order
 from adrank.schemas import AD_EVENTS, CLICK, IMPRESSION, MODEL_CTR, MODEL_VIEWS, PRODUCT_VIEWS
 
 LOG_NAMES = ("product_views", "ad_events")
@@ -364,22 +364,49 @@ def late_data_restatement(
     last: str | dt.date,
     k: int = DEFAULT_K,
 ) -> DataFrame:
-    """Published lists that late rows would change: the ranking as the run saw it against the full one."""
+    """Published lists that late rows would change: the ranking as the run saw it against the full one.
+
+    Each log is scanned and aggregated once: every count is kept twice, over
+    all rows and over the rows that landed before their day's cutoff, and
+    both rankings are taken from the same aggregate.
+    """
+    active = active_ids(advertisers)
     key = ["model", "advertiser_id", "rec_date"]
-    seen = rankings_for_days(views, ads, advertisers, first, last, k, cutoff="run")
-    full = rankings_for_days(views, ads, advertisers, first, last, k)
+    on_time = before_cutoff("day", "logged_at")
+    day_keys = ["day", "advertiser_id", "product_id"]
+
+    v = counted_rows(views, active, first, last).groupBy(*day_keys).agg(
+        F.count(F.lit(1)).alias("views_all"), F.count_if(on_time).alias("views_seen")
+    )
+    a = counted_rows(ad_type_rows(ads), active, first, last).groupBy(*day_keys).agg(
+        F.count_if(F.col("type") == IMPRESSION).alias("impressions_all"),
+        F.count_if(F.col("type") == CLICK).alias("clicks_all"),
+        F.count_if(on_time & (F.col("type") == IMPRESSION)).alias("impressions_seen"),
+        F.count_if(on_time & (F.col("type") == CLICK)).alias("clicks_seen"),
+    )
 
-    def lists(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*key).agg(
-            F.array_sort(F.collect_list(F.struct("rank", "product_id"))).getField("product_id").alias(name)
+    def ranked(which: str) -> DataFrame:
+        vr = rank_views(
+            v.where(F.col(f"views_{which}") > 0).select(*day_keys, F.col(f"views_{which}").alias("views")), k
+        )
+        cr = rank_ctr(
+            a.select(
+                *day_keys,
+                F.col(f"impressions_{which}").alias("impressions"),
+                F.col(f"clicks_{which}").alias("clicks"),
+            ),
+            k,
+        )
+        return model_rows(vr, cr).groupBy(*key).agg(
+            F.array_sort(F.collect_list(F.struct("rank", "product_id"))).getField("product_id").alias(which)
         )
 
     empty = F.array().cast("array<string>")
-    both = lists(seen, "cutoff_products").join(lists(full, "full_products"), key, "full")
+    both = ranked("seen").join(ranked("all"), key, "full")
     return both.select(
         *key,
-        F.coalesce("cutoff_products", empty).alias("cutoff_products"),
-        F.coalesce("full_products", empty).alias("full_products"),
+        F.coalesce("seen", empty).alias("cutoff_products"),
+        F.coalesce("all", empty).alias("full_products"),
     ).where(F.col("cutoff_products") != F.col("full_products"))
 
 

@@ -26,12 +26,7 @@ def load_history(store: HistoryStore, history: DataFrame) -> None:
     """
     rows = history.withColumn("rank", F.lit(None).cast("int"))
     for model in MODELS:
-        (
-            store._rows(model, rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .insertInto(store.table(model))
-        )
+        store.insert_dates(model, rows)
 
 
 def partition_rows(store: HistoryStore) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ from adrank.functions.dates import as_date
 from adrank.schemas import MODELS, STORE_COLUMNS, STORE_DDL
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Run table inserts under a partition overwrite mode, restoring the session's setting after.
+
+    ``insertInto`` does not take the mode as a writer option, only from the
+    session.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class HistoryStore:
     """Typed, date-partitioned history tables for both models under one folder."""
 
@@ -71,6 +88,11 @@ class HistoryStore:
             rows = rows.withColumn("model", F.lit(model))
         return rows.where(F.col("model") == model).select(*cols)
 
+    def insert_dates(self, model: str, rows: DataFrame) -> None:
+        """Replace every date present in ``rows`` with those rows; other dates stay."""
+        with overwrite_mode(self.spark, "dynamic"):
+            self._rows(model, rows).write.insertInto(self.table(model), overwrite=True)
+
     def replace_date(self, model: str, rows: DataFrame, rec_date: str | dt.date) -> None:
         """Replace one date of a model with ``rows`` (which may be empty)."""
         d = as_date(rec_date)
@@ -97,12 +119,8 @@ class HistoryStore:
         rows = self._rows(model, rows).where(F.col("rec_date").isin(*wanted))
         present = {r[0] for r in rows.select("rec_date").distinct().collect()}
         if present:
-            (
-                rows.where(F.col("rec_date").isin(*sorted(present)))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .insertInto(self.table(model))
-            )
+            with overwrite_mode(self.spark, "dynamic"):
+                rows.where(F.col("rec_date").isin(*sorted(present))).write.insertInto(self.table(model), overwrite=True)
         empty = self.spark.createDataFrame([], rows.schema)
         for d in wanted:
             if d not in present:
@@ -115,4 +133,5 @@ class HistoryStore:
     def purge(self, model: str) -> None:
         """Remove every row of a model's table; the table, its columns and partitioning stay."""
         empty = self.spark.createDataFrame([], self.read(model).schema)
-        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").insertInto(self.table(model))
+        with overwrite_mode(self.spark, "static"):
+            empty.write.insertInto(self.table(model), overwrite=True)
