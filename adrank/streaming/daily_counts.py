@@ -1,102 +1,51 @@
 """Per-product daily counts from a stream, emitted once per closed day.
 
-The watermark follows ``logged_at`` over every arriving row (late and invalid
-rows included), so it tracks arrival time. A day D closes when the watermark
-passes its run cutoff, D + 1 at 01:00 UTC; rows of D that land later are late
-and go to a side output instead of the counts.
-
-Counts are kept by ``applyInPandasWithState`` in checkpointed state keyed by
-(day, advertiser_id, bucket), where the bucket is a hash of the product id:
-a hot advertiser's products are spread over ``BUCKETS`` keys (and tasks),
-and each Python call counts a whole batch of rows with pandas instead of one
-product at a time. A key's event-time timeout is its day's cutoff; when it
-fires, the key emits one row per product and drops its state.
+A day D closes when arrival time (``logged_at``) passes its run cutoff, D + 1
+at 01:00 UTC; rows of D that land later are late and go to a side output
+instead of the counts.
+
+The counts are Spark's own streaming aggregation (partial aggregation, state
+store, codegen), grouped by (close time, day, advertiser, product). To make
+the watermark follow *arrival* rather than the day being counted, the query
+unions two branches of the same source, each with its own watermark:
+
+* the counted rows, with event time = their day's close time and a watermark
+  so loose that it never binds;
+* a "clock" branch carrying every arriving row's ``logged_at`` as event time
+  (watermark: ``ARRIVAL_SLACK``), whose rows are then filtered out.
+
+With the ``max`` multiple-watermark policy the query's watermark is the
+arrival clock, so a (day, advertiser, product) group is appended exactly
+once, when arrival time passes the day's close. A row carrying a valid but
+far-future day cannot push the watermark ahead and drop other days' rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from adrank.functions.dates import MICROS_PER_HOUR, RUN_HOUR_UTC, before_cutoff
+from adrank.functions.dates import before_cutoff, cutoff_timestamp
 from adrank.operators.cleaning import active_ids, ad_type_rows, keep_active, with_day
 from adrank.schemas import AD_EVENTS, CLICK, IMPRESSION, PRODUCT_VIEWS
 
 # How far arrival order may be out of order before the watermark drops a row.
 ARRIVAL_SLACK = "1 hour"
 
-# Number of state keys each (day, advertiser) is split into.
-BUCKETS = 4
+# The counted branch's own watermark delay; it only has to exceed any distance
+# between a day's close and the arrival clock, so it never decides anything.
+NEVER_BINDS = "3650 days"
+
+# An instant no real row carries (about 146,000 years before 1970), used to
+# drop the clock branch's rows after its watermark has seen them.
+_BEFORE_ANY_ROW = -(2**62)
 
 VIEW_COUNT_SCHEMA = "day date, advertiser_id string, product_id string, views long"
 AD_COUNT_SCHEMA = "day date, advertiser_id string, product_id string, impressions long, clicks long"
 
-_EPOCH = dt.date(1970, 1, 1)
-
-# Python workers receive the state functions by value, so they run even where
-# this package is installed only on the driver.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _cutoff_ms(day: dt.date) -> int:
-    """Epoch milliseconds of the day's run cutoff, D + 1 at 01:00 UTC."""
-    days = (day - _EPOCH).days + 1
-    return days * 86_400_000 + RUN_HOUR_UTC * MICROS_PER_HOUR // 1000
-
-
-def _as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return pd.Timestamp(value).date()
-
-
-def _counter(value_cols: list[str]):
-    """State function summing ``value_cols`` per product for one (day, advertiser, bucket) key.
-
-    State holds parallel arrays: product ids and one count array per value
-    column. Counting uses plain dictionaries: the rows of one key in one batch
-    are few, and per-call pandas grouping would cost more than the counting.
-    """
-
-    def count(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        day, advertiser_id, _bucket = key
-        if state.hasTimedOut:
-            saved = state.get
-            state.remove()
-            out = {"day": [_as_date(day)] * len(saved[0]), "advertiser_id": advertiser_id, "product_id": list(saved[0])}
-            for i, c in enumerate(value_cols):
-                out[c] = list(saved[i + 1])
-            yield pd.DataFrame(out)
-            return
-        totals: dict[str, list[int]] = {}
-        if state.exists:
-            saved = state.get
-            for j, product in enumerate(saved[0]):
-                totals[product] = [int(saved[i + 1][j]) for i in range(len(value_cols))]
-        width = len(value_cols)
-        for b in batches:
-            columns = [b[c].tolist() for c in value_cols]
-            for j, product in enumerate(b["product_id"].tolist()):
-                acc = totals.get(product)
-                if acc is None:
-                    acc = totals[product] = [0] * width
-                for i in range(width):
-                    acc[i] += columns[i][j]
-        products = list(totals)
-        state.update((products, *[[totals[p][i] for p in products] for i in range(width)]))
-        state.setTimeoutTimestamp(_cutoff_ms(_as_date(day)))
-
-    return count
-
 
 def read_log_stream(
     spark: SparkSession,
@@ -126,29 +75,45 @@ def _counted(stream: DataFrame, advertisers: DataFrame, has_type: bool) -> DataF
     return keep_active(rows, active_ids(advertisers))
 
 
-def closed_day_counts(stream: DataFrame, advertisers: DataFrame, has_type: bool = False) -> DataFrame:
-    """Streaming counts per (day, advertiser, product), appended once each when the day closes."""
-    arrivals = stream.withWatermark("logged_at", ARRIVAL_SLACK)
-    on_time = _counted(arrivals, advertisers, has_type).where(before_cutoff("day", "logged_at"))
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+def _values(has_type: bool) -> list:
     if has_type:
-        values = ["impressions", "clicks"]
-        keyed = on_time.select(
-            "day",
-            "advertiser_id",
-            bucket,
-            "product_id",
-            "logged_at",
+        return [
             (F.col("type") == IMPRESSION).cast("long").alias("impressions"),
             (F.col("type") == CLICK).cast("long").alias("clicks"),
+        ]
+    return [F.lit(1).cast("long").alias("views")]
+
+
+def closed_day_counts(stream: DataFrame, advertisers: DataFrame, has_type: bool = False) -> DataFrame:
+    """Streaming counts per (day, advertiser, product), appended once each when the day closes.
+
+    The query must run with ``spark.sql.streaming.multipleWatermarkPolicy``
+    set to ``max`` (``start_daily_counts`` does this).
+    """
+    keys = ["day", "advertiser_id", "product_id"]
+    value_cols = ["impressions", "clicks"] if has_type else ["views"]
+    counted = (
+        _counted(stream, advertisers, has_type)
+        .where(before_cutoff("day", "logged_at"))
+        .select(cutoff_timestamp("day").alias("close_at"), *keys, *_values(has_type))
+        .withWatermark("close_at", NEVER_BINDS)
+    )
+    clock = (
+        stream.select(
+            F.col("logged_at").alias("close_at"),
+            F.lit(None).cast("date").alias("day"),
+            F.lit(None).cast("string").alias("advertiser_id"),
+            F.lit(None).cast("string").alias("product_id"),
+            *[F.lit(0).cast("long").alias(c) for c in value_cols],
         )
-        out_schema, state_schema = AD_COUNT_SCHEMA, "products array<string>, impressions array<long>, clicks array<long>"
-    else:
-        values = ["views"]
-        keyed = on_time.select("day", "advertiser_id", bucket, "product_id", "logged_at", F.lit(1).cast("long").alias("views"))
-        out_schema, state_schema = VIEW_COUNT_SCHEMA, "products array<string>, views array<long>"
-    return keyed.groupBy("day", "advertiser_id", "bucket").applyInPandasWithState(
-        _counter(values), out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+        .withWatermark("close_at", ARRIVAL_SLACK)
+        .where(F.unix_micros("close_at") < F.lit(_BEFORE_ANY_ROW))
+    )
+    return (
+        counted.unionByName(clock)
+        .groupBy("close_at", *keys)
+        .agg(*[F.sum(c).alias(c) for c in value_cols])
+        .select(*keys, *value_cols)
     )
 
 
@@ -180,14 +145,15 @@ def start_daily_counts(
         read_log_stream(spark, source, has_type, max_files_per_trigger, file_glob), advertisers, has_type
     )
     late = late_rows(read_log_stream(spark, source, has_type, max_files_per_trigger, file_glob), advertisers, has_type)
-    q1 = (
-        counts.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", f"{checkpoint}/counts")
-        .outputMode("append")
-        .trigger(**trig)
-        .start()
-    )
+    with arrival_watermark(spark):
+        q1 = (
+            counts.writeStream.format("parquet")
+            .option("path", sink)
+            .option("checkpointLocation", f"{checkpoint}/counts")
+            .outputMode("append")
+            .trigger(**trig)
+            .start()
+        )
     q2 = (
         late.writeStream.format("parquet")
         .option("path", late_sink)
@@ -199,6 +165,22 @@ def start_daily_counts(
     return q1, q2
 
 
+@contextmanager
+def arrival_watermark(spark: SparkSession) -> Iterator[None]:
+    """Start queries under the ``max`` watermark policy (kept in each query's checkpoint).
+
+    A query copies the session's settings when it starts, so the caller's
+    setting is restored right after.
+    """
+    key = "spark.sql.streaming.multipleWatermarkPolicy"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "max")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_daily_counts(*args, **kwargs) -> None:
     """Run the counting queries over everything available now, then stop."""
     for q in start_daily_counts(*args, **kwargs):

@@ -1,8 +1,8 @@
 """Daily most-viewed rankings written from the counting stream.
 
 The counting stream emits every product of a day in the micro-batch in which
-the day closes (all keys of a day share its cutoff as timeout), so each
-micro-batch holds complete days. ``foreachBatch`` ranks those days with the
+the arrival watermark passes the day's close, so each micro-batch holds
+complete days. ``foreachBatch`` ranks those days with the
 batch top-k and replaces their ``rec_date`` partitions in the history folder;
 replaying a micro-batch after a restart rewrites the same partitions, so no
 day is ever written twice.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank.plans.rankings import DEFAULT_K, rank_views
-from adrank.streaming.daily_counts import closed_day_counts, read_log_stream
+from adrank.streaming.daily_counts import arrival_watermark, closed_day_counts, read_log_stream
 from adrank.schemas import VIEW_RANKING
 
 
@@ -40,13 +40,14 @@ def start_stream_rankings(
             .parquet(history)
         )
 
-    return (
-        counts.writeStream.foreachBatch(write_closed_days)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with arrival_watermark(spark):
+        return (
+            counts.writeStream.foreachBatch(write_closed_days)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
 
 def read_stream_rankings(spark: SparkSession, history: str) -> DataFrame:
