@@ -60,20 +60,35 @@ def trigamma(x: np.ndarray) -> np.ndarray:
     return acc + series
 
 
+_HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
+
+
 def lgamma(x: np.ndarray) -> np.ndarray:
-    """log Gamma(x), element by element."""
-    return np.array([math.lgamma(v) for v in np.asarray(x, dtype=float).ravel()], dtype=float)
+    """log Gamma(x) for x > 0: recurrence up to x >= 8, then Stirling's series."""
+    x = np.asarray(x, dtype=float).copy()
+    acc = np.zeros_like(x)
+    while True:
+        small = x < 8
+        if not small.any():
+            break
+        acc[small] -= np.log(x[small])
+        x[small] += 1.0
+    inv = 1.0 / x
+    inv2 = inv * inv
+    series = inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680))))
+    return acc + (x - 0.5) * np.log(x) - x + _HALF_LOG_2PI + series
 
 
 def log_likelihood(a: float, b: float, c: np.ndarray, t: np.ndarray, w: np.ndarray) -> float:
     """Beta-binomial log-likelihood (without the binomial coefficients)."""
     f = c.astype(float)
     n = t.astype(float)
-    terms = lgamma(f + a) + lgamma(n - f + b) - lgamma(n + a + b) - (math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b))
+    terms = lgamma(f + a) + lgamma(n - f + b) - lgamma(n + a + b)
+    terms = terms - (math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b))
     return float(np.dot(w, terms))
 
 
-def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int = 500) -> tuple[float, float]:
+def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int = 100) -> tuple[float, float]:
     """Maximum-likelihood (alpha, beta) for products with c clicks in t trials, w products each.
 
     Newton's method on (log alpha, log beta) with a backtracking line search
@@ -83,6 +98,12 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
     c = np.asarray(c, dtype=float)
     t = np.asarray(t, dtype=float)
     w = np.asarray(w, dtype=float)
+    if not c.any():
+        # No clicks at all: the likelihood grows as alpha -> 0 for any beta.
+        return math.exp(LOG_MIN), 1.0
+    if (c == t).all():
+        # Only clicks: the mirror image, beta -> 0.
+        return 1.0, math.exp(LOG_MIN)
     p = c / t
     mean = float(np.dot(w, p) / w.sum())
     mean = min(max(mean, 1e-6), 1 - 1e-6)
@@ -119,7 +140,7 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
             step = g / max(1.0, np.max(np.abs(g)))
         scale = 1.0
         improved = False
-        for _ in range(60):
+        for _ in range(40):
             cand = np.clip(x + scale * step, LOG_MIN, LOG_MAX)
             f1 = value(cand)
             if f1 >= f0 - 1e-12 * abs(f0):
@@ -130,7 +151,10 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
             break
         moved = np.max(np.abs(cand - x))
         x, f_prev, f0 = cand, f0, f1
-        if moved < 1e-12 or (abs(f0 - f_prev) <= 1e-15 * max(1.0, abs(f0)) and moved < 1e-9):
+        # Stop when the likelihood no longer improves: along a flat ridge or at
+        # a boundary, further steps change the shrunk rates by far less than
+        # their own precision.
+        if moved < 1e-10 or abs(f0 - f_prev) <= 1e-12 * max(1.0, abs(f0)):
             break
     return math.exp(x[0]), math.exp(x[1])
 
