@@ -206,6 +206,14 @@ def published_vs_recomputed(
     )
 
 
+def ranking_backtest(
+    spark: SparkSession, data_dir: str, first: str = SPAN_FIRST, last: str = "2025-11-28", k: int = K
+) -> DataFrame:
+    """Share of each served list's products viewed or clicked on the serving day."""
+    t = _t(spark, data_dir)
+    return audits.ranking_backtest(t.product_views(), t.ad_events(), t.advertisers(), first, last, k)
+
+
 # --------------------------------------------------------------------------- sinks
 
 

@@ -428,5 +428,61 @@ __all__ = [
     "published_vs_recomputed",
     "recommendation_streaks",
     "rolling_variety_by_day",
+    "ranking_backtest",
     "top_list_view_share",
 ]
+
+
+def ranking_backtest(
+    views: DataFrame,
+    ads: DataFrame,
+    advertisers: DataFrame,
+    first: str | dt.date,
+    last: str | dt.date,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """How well each model's list for day D predicts what happens on D + 1, the day it is served.
+
+    For every list the daily runs of ``[first, last]`` produce: how many of
+    its products were viewed, and how many were clicked, on the serving date.
+    Outcomes are joined as per-key counts (one row per product and day), so
+    the join never multiplies events.
+    """
+    active = active_ids(advertisers)
+    served = rankings_for_days(views, ads, advertisers, first, last, k).select(
+        "model", "advertiser_id", "product_id", "rec_date"
+    )
+    lo, hi = as_date(first) + dt.timedelta(days=1), as_date(last) + dt.timedelta(days=1)
+    viewed = (
+        counted_rows(views, active, lo, hi)
+        .select(F.col("day").alias("rec_date"), "advertiser_id", "product_id")
+        .distinct()
+        .withColumn("was_viewed", F.lit(True))
+    )
+    clicked = (
+        counted_rows(ads.where(F.col("type") == CLICK), active, lo, hi)
+        .select(F.col("day").alias("rec_date"), "advertiser_id", "product_id")
+        .distinct()
+        .withColumn("was_clicked", F.lit(True))
+    )
+    keys = ["rec_date", "advertiser_id", "product_id"]
+    return (
+        served.join(viewed, keys, "left")
+        .join(clicked, keys, "left")
+        .groupBy("model", "advertiser_id", "rec_date")
+        .agg(
+            F.count(F.lit(1)).alias("listed"),
+            F.count_if(F.col("was_viewed").isNotNull()).alias("viewed"),
+            F.count_if(F.col("was_clicked").isNotNull()).alias("clicked"),
+        )
+        .select(
+            "model",
+            "advertiser_id",
+            "rec_date",
+            "listed",
+            "viewed",
+            "clicked",
+            (F.col("viewed") / F.col("listed")).alias("view_hit_rate"),
+            (F.col("clicked") / F.col("listed")).alias("click_hit_rate"),
+        )
+    )
