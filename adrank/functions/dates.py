@@ -42,12 +42,17 @@ def _col(c: str | Column) -> Column:
 def parse_log_day(c: str | Column = "date") -> Column:
     """Day of a log row, or null when the text is not a valid day.
 
-    The shape is checked with a regular expression and the calendar with a
-    strict ``try_to_date`` (which rejects ``2025-11-31``), so malformed text
-    gives null instead of failing under ANSI mode.
+    The calendar is checked with a strict ``try_to_date`` (which rejects
+    ``2025-11-31``), so malformed text gives null instead of failing under
+    ANSI mode. Most values are a bare ten-character date; for those the strict
+    ``yyyy-MM-dd`` parser alone decides, since it accepts exactly four ASCII
+    digits, a dash, two digits, a dash and two digits. Only longer values pay
+    for the regular expression that checks the time of day.
     """
     c = _col(c)
-    return F.when(c.rlike(DAY_TEXT_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    return F.when(F.length(c) == 10, F.try_to_date(c, "yyyy-MM-dd")).when(
+        c.rlike(DAY_TEXT_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    )
 
 
 def stored_rec_date(c: str | Column = "fecha_recom") -> Column:
