@@ -21,9 +21,6 @@ from adrank.operators.topk import top_k
 from adrank.plans.rankings import DEFAULT_K, model_rows, rank_ctr, rank_views, rankings_for_days, view_order
 from adrank.schemas import AD_EVENTS, CLICK, IMPRESSION, MODEL_CTR, MODEL_VIEWS, PRODUCT_VIEWS
 
-LOG_NAMES = ("product_views", "ad_events")
-
-
 # --------------------------------------------------------------------------- log audits
 
 
@@ -411,7 +408,6 @@ def late_data_restatement(
 
 
 __all__ = [
-    "LOG_NAMES",
     "advertiser_daily_activity",
     "advertiser_traffic_share",
     "daily_list_churn",

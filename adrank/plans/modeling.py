@@ -15,9 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import as_date
 from adrank.operators.beta_binomial import fit_priors
-from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows
+from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows, keep_active, with_day
 from adrank.operators.counting import count_ad_events, count_views
 from adrank.operators.topk import top_k
 from adrank.plans.rankings import DEFAULT_K, daily_view_counts, view_order
@@ -87,8 +86,6 @@ def sampled_advertiser_ctr(
 
 def counted_rows_any_product(log: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Rows with a valid day of active advertisers, product id not required."""
-    from adrank.operators.cleaning import keep_active, with_day
-
     return keep_active(with_day(log), active_ids(advertisers))
 
 
@@ -187,8 +184,3 @@ def view_demand_forecast(
         F.date_add(F.lit(last), 1).alias("forecast_date"),
         "views_forecast",
     )
-
-
-def trailing_days(day: str | dt.date, days: int) -> tuple[dt.date, dt.date]:
-    end = as_date(day)
-    return end - dt.timedelta(days=days - 1), end

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date, cutoff_instant, day_text_prefilter, parse_log_day
 from adrank.operators.cleaning import active_ids, keep_active, quarantine_reason
-from adrank.plans.rankings import DEFAULT_K, model_rows, rank_ctr, rank_views, daily_ad_counts, daily_view_counts
-from adrank.schemas import MODEL_CTR, MODEL_VIEWS, MODELS
+from adrank.plans.rankings import DEFAULT_K, daily_ad_counts, daily_view_counts, model_rows, rank_ctr, rank_views
+from adrank.schemas import MODEL_CTR, MODEL_RANKING, MODEL_VIEWS, MODELS
 from adrank.sources.history_store import HistoryStore
 
 
@@ -194,15 +194,9 @@ def catch_up(
     run_days = {m: [d - dt.timedelta(days=1) for d in ds] for m, ds in missing.items()}
     ranked = _ranked_days(views, ads, advertisers, run_days, k)
     if ranked is None:
-        return views.sparkSession.createDataFrame([], _empty_schema())
+        return views.sparkSession.createDataFrame([], MODEL_RANKING)
     staged = stage(ranked, staging_path)
     for model in MODELS:
         if missing[model]:
             store.replace_dates(model, staged, missing[model])
     return staged
-
-
-def _empty_schema():
-    from adrank.schemas import MODEL_RANKING
-
-    return MODEL_RANKING

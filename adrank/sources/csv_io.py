@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date
 from adrank.schemas import CTR_RANKING, MODEL_CTR, MODEL_VIEWS, VIEW_RANKING
@@ -49,7 +48,3 @@ def read_ranking_csv(spark: SparkSession, root: str, model: str, rec_date: str |
         .option("mode", "FAILFAST")
         .csv(ranking_csv_path(root, model, rec_date))
     )
-
-
-def with_model(df: DataFrame, model: str) -> DataFrame:
-    return df.withColumn("model", F.lit(model))

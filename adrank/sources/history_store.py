@@ -82,7 +82,8 @@ class HistoryStore:
 
     # ------------------------------------------------------------------ writes
 
-    def _rows(self, model: str, rows: DataFrame) -> DataFrame:
+    def rows_for(self, model: str, rows: DataFrame) -> DataFrame:
+        """The rows of ``model`` from a ranking table, in the store's column order."""
         cols = STORE_COLUMNS[model]
         if "model" not in rows.columns:
             rows = rows.withColumn("model", F.lit(model))
@@ -91,13 +92,13 @@ class HistoryStore:
     def insert_dates(self, model: str, rows: DataFrame) -> None:
         """Replace every date present in ``rows`` with those rows; other dates stay."""
         with overwrite_mode(self.spark, "dynamic"):
-            self._rows(model, rows).write.insertInto(self.table(model), overwrite=True)
+            self.rows_for(model, rows).write.insertInto(self.table(model), overwrite=True)
 
     def replace_date(self, model: str, rows: DataFrame, rec_date: str | dt.date) -> None:
         """Replace one date of a model with ``rows`` (which may be empty)."""
         d = as_date(rec_date)
         view = f"{self.table(model)}_incoming"
-        self._rows(model, rows).where(F.col("rec_date") == F.lit(d)).createOrReplaceTempView(view)
+        self.rows_for(model, rows).where(F.col("rec_date") == F.lit(d)).createOrReplaceTempView(view)
         cols = ", ".join(c for c in STORE_COLUMNS[model] if c != "rec_date")
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.table(model)} PARTITION (rec_date = DATE '{d.isoformat()}') "
@@ -116,7 +117,7 @@ class HistoryStore:
         wanted = sorted({as_date(d) for d in rec_dates})
         if not wanted:
             return
-        rows = self._rows(model, rows).where(F.col("rec_date").isin(*wanted))
+        rows = self.rows_for(model, rows).where(F.col("rec_date").isin(*wanted))
         present = {r[0] for r in rows.select("rec_date").distinct().collect()}
         if present:
             with overwrite_mode(self.spark, "dynamic"):
@@ -128,7 +129,7 @@ class HistoryStore:
 
     def append(self, model: str, rows: DataFrame) -> None:
         """Append rows without replacing anything (the serving tables' original behaviour)."""
-        self._rows(model, rows).write.mode("append").insertInto(self.table(model))
+        self.rows_for(model, rows).write.mode("append").insertInto(self.table(model))
 
     def purge(self, model: str) -> None:
         """Remove every row of a model's table; the table, its columns and partitioning stay."""
