@@ -21,7 +21,10 @@ def ingest_log(log: DataFrame, valid_path: str, quarantine_path: str, has_type:
     """
     valid, bad = split_valid(log, has_type)
     (
-        valid.write.mode("overwrite")
+        # Rebalance on day so each day is written by a few evenly sized tasks
+        # instead of every task writing a small file into every day.
+        valid.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(valid_path)

@@ -41,10 +41,16 @@ def write_ranking_csv(ranking: DataFrame, root: str, model: str, rec_date: str |
 
 
 def read_ranking_csv(spark: SparkSession, root: str, model: str, rec_date: str | dt.date) -> DataFrame:
-    """Read an exported ranking back with its declared schema."""
+    """Read an exported ranking back with its declared schema.
+
+    ``inf`` (as pandas writes it) and ``Infinity`` (as Spark writes it) both
+    read back as +Infinity.
+    """
     return (
         spark.read.schema(RANKING_SCHEMAS[model])
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("positiveInf", "inf")
+        .option("negativeInf", "-inf")
         .csv(ranking_csv_path(root, model, rec_date))
     )

@@ -206,3 +206,26 @@ def test_landing_splits_every_row_once(spark, folder, tmp_path):
     assert set(r.reason for r in bad.collect()) == {"invalid_day", "null_product"}
     again = ingest_log(t.product_views(), str(tmp_path / "valid"), str(tmp_path / "bad"))
     assert again.count() == landed_rows
+
+
+def test_history_nested_by_date(spark, folder):
+    t = jobs._t(spark, folder)
+    flat = reports.recommendation_history(t.top_20(), t.top_20_ctr(), "2024-03-02")
+    nested = {(r.advertiser_id, r.model): r.lists for r in reports.history_by_date(flat).collect()}
+    assert nested[("A", "top_20")] == {"2024-03-01": ["p3"], "2024-03-02": ["p8", "p1"]}
+    assert nested[("A", "top_20_ctr")] == {"2024-03-02": ["p3", "p1"]}
+
+
+def test_csv_reads_both_infinity_spellings(spark, tmp_path):
+    from adrank.sources import csv_io
+
+    path = csv_io.ranking_csv_path(str(tmp_path), "top_20_ctr", "2024-03-02")
+    import os
+
+    os.makedirs(path)
+    # Made-up rows, one written the way pandas spells infinity and one the way Spark does.
+    with open(os.path.join(path, "part-0.csv"), "w") as f:
+        f.write("advertiser_id,product_id,clicks,impressions,ctr,rank,rec_date\n")
+        f.write("A,p3,1,0,inf,1,2024-03-02\nA,p4,2,0,Infinity,2,2024-03-02\n")
+    back = csv_io.read_ranking_csv(spark, str(tmp_path), "top_20_ctr", "2024-03-02").collect()
+    assert [r.ctr for r in back] == [float("inf"), float("inf")]
