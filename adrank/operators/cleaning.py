@@ -34,16 +34,26 @@ def keep_active(log: DataFrame, active: DataFrame) -> DataFrame:
     return log.join(active, "advertiser_id", "left_semi")
 
 
+def is_landed(log: DataFrame) -> bool:
+    """True for a landed log: a typed ``day`` column instead of the raw ``date`` text."""
+    return "date" not in log.columns and "day" in log.columns
+
+
 def with_day(log: DataFrame, first: str | dt.date | None = None, last: str | dt.date | None = None) -> DataFrame:
     """Add the parsed ``day`` and keep rows with a valid day in ``[first, last]``.
 
-    A text-range prefilter is added first so the Parquet scan can skip row
-    groups outside the range.
+    On a raw log a text-range prefilter is added first so the Parquet scan
+    can skip row groups outside the range. A landed log (see
+    ``plans.ingest``) already carries a typed ``day`` partition column, so the
+    range prunes whole partitions.
     """
-    df = log
-    if first is not None or last is not None:
-        df = df.where(day_text_range_prefilter(first, last))
-    df = df.withColumn("day", parse_log_day("date")).where(F.col("day").isNotNull())
+    if is_landed(log):
+        df = log.where(F.col("day").isNotNull())
+    else:
+        df = log
+        if first is not None or last is not None:
+            df = df.where(day_text_range_prefilter(first, last))
+        df = df.withColumn("day", parse_log_day("date")).where(F.col("day").isNotNull())
     if first is not None:
         df = df.where(F.col("day") >= F.lit(as_date(first)))
     if last is not None:

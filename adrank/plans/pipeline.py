@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date, cutoff_instant, day_text_prefilter, parse_log_day
-from adrank.operators.cleaning import active_ids, keep_active, quarantine_reason
+from adrank.operators.cleaning import active_ids, is_landed, keep_active, quarantine_reason
 from adrank.plans.rankings import DEFAULT_K, daily_ad_counts, daily_view_counts, model_rows, rank_ctr, rank_views
 from adrank.schemas import MODEL_CTR, MODEL_RANKING, MODEL_VIEWS, MODELS
 from adrank.sources.history_store import HistoryStore
@@ -30,7 +30,10 @@ def prepare_log(log: DataFrame, advertisers: DataFrame, day: str | dt.date, has_
     the staged input of the day, and the rankings decide what counts.
     """
     d = as_date(day)
-    rows = log.where(day_text_prefilter(d)).withColumn("date", parse_log_day("date")).where(F.col("date") == F.lit(d))
+    if is_landed(log):
+        rows = log.where(F.col("day") == F.lit(d)).withColumnRenamed("day", "date")
+    else:
+        rows = log.where(day_text_prefilter(d)).withColumn("date", parse_log_day("date")).where(F.col("date") == F.lit(d))
     cols = ["advertiser_id", "product_id"] + (["type"] if has_type else []) + ["date"]
     return keep_active(rows.select(*cols), active_ids(advertisers))
 

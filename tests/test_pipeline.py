@@ -113,3 +113,17 @@ def test_clean_history_has_one_row_per_key(spark, t):
     assert keys.distinct().count() == typed_history(t.top_20(), t.top_20_ctr()).select(
         "model", "advertiser_id", "product_id", "rec_date"
     ).distinct().count()
+
+
+def test_landed_logs_give_the_same_rankings_and_prune_days(spark, t, tmp_path):
+    from adrank.plans.ingest import ingest_log
+
+    views = ingest_log(t.product_views(), str(tmp_path / "v"), str(tmp_path / "vq"))
+    ads = ingest_log(t.ad_events(), str(tmp_path / "a"), str(tmp_path / "aq"), has_type=True)
+    raw = rankings.rankings_for_days(t.product_views(), t.ad_events(), t.advertisers(), "2025-11-10", "2025-11-14")
+    landed = rankings.rankings_for_days(views, ads, t.advertisers(), "2025-11-10", "2025-11-14")
+    assert_same_rows(landed.collect(), raw.collect(), "landed")
+    plan = rankings.top_products(views, t.advertisers(), "2025-11-14")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+    staged = pipeline.prepare_log(views, t.advertisers(), "2025-11-14").collect()
+    assert as_bag(staged) == as_bag(pipeline.prepare_log(t.product_views(), t.advertisers(), "2025-11-14").collect())
