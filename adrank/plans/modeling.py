@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.dates import as_date
 from adrank.operators.beta_binomial import fit_priors
 from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows, keep_active, with_day
 from adrank.operators.counting import count_ad_events, count_views
@@ -161,17 +162,26 @@ def learned_click_model(
 
 
 def view_demand_forecast(
-    views: DataFrame, advertisers: DataFrame, history_days: int = 14, half_life_days: float = 3.0
+    views: DataFrame,
+    advertisers: DataFrame,
+    as_of: str | dt.date | None = None,
+    history_days: int = 14,
+    half_life_days: float = 3.0,
 ) -> DataFrame:
-    """Next-day views per active advertiser and product, forecast from recent days.
+    """Views per active advertiser and product forecast for the day after ``as_of``.
 
-    The forecast for the day after the latest logged day is an exponentially
-    weighted mean of the last ``history_days`` daily counts, a missing day
-    counting as zero views, so a product's recent trend weighs most. One
+    The forecast is an exponentially weighted mean of the ``history_days``
+    daily counts up to ``as_of`` (default: the latest logged day), a missing
+    day counting as zero views, so a product's recent trend weighs most. One
     aggregation; no per-product state or driver loop.
     """
-    daily = daily_view_counts(views, advertisers)
-    last = daily.select(F.max("day")).scalar()
+    if as_of is None:
+        daily = daily_view_counts(views, advertisers)
+        last = daily.select(F.max("day")).scalar()
+    else:
+        end = as_date(as_of)
+        daily = daily_view_counts(views, advertisers, end - dt.timedelta(days=history_days - 1), end)
+        last = F.lit(end)
     decay = 0.5 ** (1.0 / half_life_days)
     norm = sum(decay**j for j in range(history_days))
     age = F.datediff(last, F.col("day"))

@@ -29,7 +29,6 @@ from adrank.schemas import MODEL_CTR, MODEL_VIEWS
 DEFAULT_K = 20
 
 
-
 def view_order():
     """Views descending, then product id ascending."""
     return [F.col("views").desc(), F.col("product_id").asc()]

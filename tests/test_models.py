@@ -145,3 +145,17 @@ def test_forecast_is_a_weighted_mean_of_recent_days(spark, t):
     assert got.where("views_forecast < 0").count() == 0
     last = rankings.daily_view_counts(t.product_views(), t.advertisers()).agg(F.max("day")).first()[0]
     assert {r.forecast_date for r in got.select("forecast_date").distinct().collect()} == {last + dt.timedelta(days=1)}
+
+
+def test_forecast_beats_repeating_the_last_day(spark, t):
+    as_of = dt.date(2025, 11, 20)
+    target = as_of + dt.timedelta(days=1)
+    fc = {(r.advertiser_id, r.product_id): r.views_forecast for r in modeling.view_demand_forecast(t.product_views(), t.advertisers(), as_of).collect()}
+    daily = rankings.daily_view_counts(t.product_views(), t.advertisers(), as_of, target).collect()
+    last = {(r.advertiser_id, r.product_id): r.views for r in daily if r.day == as_of}
+    actual = {(r.advertiser_id, r.product_id): r.views for r in daily if r.day == target}
+    keys = set(fc) | set(actual)
+    # The forecast estimates the expected count, so it is scored by squared error.
+    mse_model = sum((fc.get(k, 0.0) - actual.get(k, 0)) ** 2 for k in keys) / len(keys)
+    mse_naive = sum((last.get(k, 0) - actual.get(k, 0)) ** 2 for k in keys) / len(keys)
+    assert mse_model < mse_naive
