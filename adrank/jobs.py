@@ -551,6 +551,14 @@ def view_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.view_demand_forecast(t.product_views(), t.advertisers())
 
 
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, first_target: str = "2025-11-16", last_target: str = SPAN_LAST
+) -> DataFrame:
+    """Held-out error of the next-day view forecast per advertiser, against repeating the last day."""
+    t = _t(spark, data_dir)
+    return modeling.forecast_accuracy(t.product_views(), t.advertisers(), first_target, last_target)
+
+
 # --------------------------------------------------------------------------- streams
 
 

@@ -194,3 +194,57 @@ def view_demand_forecast(
         F.date_add(F.lit(last), 1).alias("forecast_date"),
         "views_forecast",
     )
+
+
+def forecast_accuracy(
+    views: DataFrame,
+    advertisers: DataFrame,
+    first_target: str | dt.date,
+    last_target: str | dt.date,
+    history_days: int = 14,
+    half_life_days: float = 3.0,
+) -> DataFrame:
+    """Held-out error of the view forecast, per advertiser, over the target days.
+
+    For every target day X in ``[first_target, last_target]`` the forecast is
+    made from the days before X only (as ``view_demand_forecast`` with
+    ``as_of = X - 1``) and compared with the views actually counted on X. The
+    naive forecast "same as the day before" is scored alongside. Each daily
+    count is fanned out to the ``history_days`` target days it informs, so all
+    targets are scored in one aggregation (``sequence`` counts down when its
+    start passes its end, hence the explicit bound on the target).
+    """
+    lo, hi = as_date(first_target), as_date(last_target)
+    decay = 0.5 ** (1.0 / half_life_days)
+    norm = sum(decay**j for j in range(history_days))
+    daily = daily_view_counts(views, advertisers, lo - dt.timedelta(days=history_days), hi)
+    keys = ["target", "advertiser_id", "product_id"]
+    spread = daily.select(
+        "advertiser_id",
+        "product_id",
+        "views",
+        "day",
+        F.explode(
+            F.sequence(F.greatest(F.date_add("day", 1), F.lit(lo)), F.least(F.date_add("day", history_days), F.lit(hi)))
+        ).alias("target"),
+    ).where((F.col("day") < F.col("target")) & F.col("target").between(F.lit(lo), F.lit(hi)))
+    forecast = spread.groupBy(*keys).agg(
+        (F.sum(F.col("views") * F.pow(F.lit(decay), F.datediff("target", "day") - 1)) / F.lit(norm)).alias("forecast"),
+        F.sum(F.when(F.datediff("target", "day") == 1, F.col("views")).otherwise(0)).alias("naive"),
+    )
+    actual = daily.where(F.col("day") >= F.lit(lo)).select(
+        F.col("day").alias("target"), "advertiser_id", "product_id", F.col("views").alias("actual")
+    )
+    scored = forecast.join(actual, keys, "full").select(
+        "advertiser_id",
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+        F.coalesce("naive", F.lit(0)).cast("double").alias("naive"),
+        F.coalesce("actual", F.lit(0)).cast("double").alias("actual"),
+    )
+    return scored.groupBy("advertiser_id").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
+        F.sqrt(F.avg(F.pow(F.col("forecast") - F.col("actual"), 2))).alias("rmse"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+        F.sqrt(F.avg(F.pow(F.col("naive") - F.col("actual"), 2))).alias("naive_rmse"),
+    )

@@ -159,3 +159,17 @@ def test_forecast_beats_repeating_the_last_day(spark, t):
     mse_model = sum((fc.get(k, 0.0) - actual.get(k, 0)) ** 2 for k in keys) / len(keys)
     mse_naive = sum((last.get(k, 0) - actual.get(k, 0)) ** 2 for k in keys) / len(keys)
     assert mse_model < mse_naive
+
+
+def test_forecast_accuracy_matches_single_day_forecasts(spark, t):
+    acc = {r.advertiser_id: r for r in modeling.forecast_accuracy(t.product_views(), t.advertisers(), "2025-11-21", "2025-11-22").collect()}
+    errors = {}
+    for target in (dt.date(2025, 11, 21), dt.date(2025, 11, 22)):
+        fc = {(r.advertiser_id, r.product_id): r.views_forecast for r in modeling.view_demand_forecast(t.product_views(), t.advertisers(), target - dt.timedelta(days=1)).collect()}
+        actual = {(r.advertiser_id, r.product_id): r.views for r in rankings.daily_view_counts(t.product_views(), t.advertisers(), target, target).collect()}
+        for k in set(fc) | set(actual):
+            errors.setdefault(k[0], []).append(abs(fc.get(k, 0.0) - actual.get(k, 0)))
+    assert set(acc) == set(errors)
+    for adv, errs in errors.items():
+        assert acc[adv].scored == len(errs)
+        assert math.isclose(acc[adv].mae, sum(errs) / len(errs), rel_tol=1e-9, abs_tol=1e-12)
