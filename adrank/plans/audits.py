@@ -27,33 +27,30 @@ from adrank.schemas import AD_EVENTS, CLICK, IMPRESSION, MODEL_CTR, MODEL_VIEWS,
 def log_quality_report(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Per log, counts of the defects validation must catch.
 
-    ``repeated`` is rows minus distinct rows over all columns; ``inactive``
-    counts rows with an id that is not exactly on the allow-list.
+    One pass per log: rows are first grouped on all columns (``n`` copies of
+    each distinct row), which gives ``repeated`` = rows minus distinct rows;
+    every other count is a sum of ``n`` over the distinct rows with that
+    defect. ``inactive`` counts rows whose id is not exactly on the allow-list.
     """
-    active = active_ids(advertisers).withColumn("_listed", F.lit(True))
+    listed = active_ids(advertisers).withColumn("listed", F.lit(True))
 
     def one(log: DataFrame, name: str, cols: list[str], has_type: bool) -> DataFrame:
-        marked = log.join(active, "advertiser_id", "left")
-        unknown = (
-            F.count_if(F.col("type").isNull() | ~F.col("type").isin(IMPRESSION, CLICK))
-            if has_type
-            else F.lit(0).cast("long")
+        distinct_rows = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).join(listed, "advertiser_id", "left")
+
+        def rows_where(cond):
+            return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+        unknown = F.col("type").isNull() | ~F.col("type").isin(IMPRESSION, CLICK) if has_type else F.lit(False)
+        return distinct_rows.agg(
+            F.lit(name).alias("log"),
+            rows_where(F.lit(True)).alias("rows"),
+            rows_where(parse_log_day("date").isNull()).alias("no_day"),
+            rows_where(F.col("advertiser_id").isNull()).alias("null_advertiser"),
+            rows_where(F.col("product_id").isNull()).alias("null_product"),
+            rows_where(unknown).alias("unknown_type"),
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated"),
+            rows_where(F.col("advertiser_id").isNotNull() & F.col("listed").isNull()).alias("inactive"),
         )
-        counts = marked.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(parse_log_day("date").isNull()).alias("no_day"),
-            F.count_if(F.col("advertiser_id").isNull()).alias("null_advertiser"),
-            F.count_if(F.col("product_id").isNull()).alias("null_product"),
-            unknown.alias("unknown_type"),
-            F.count_if(F.col("advertiser_id").isNotNull() & F.col("_listed").isNull()).alias("inactive"),
-        )
-        distinct_rows = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        repeated = distinct_rows.agg(F.sum(F.col("n") - 1).alias("repeated"))
-        # Two one-row aggregates side by side: stack and fold instead of joining.
-        cols_out = ["rows", "no_day", "null_advertiser", "null_product", "unknown_type", "repeated", "inactive"]
-        a = counts.select(*[F.col(c).cast("long").alias(c) if c in counts.columns else F.lit(None).cast("long").alias(c) for c in cols_out])
-        b = repeated.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) if c in repeated.columns else F.lit(None).cast("long").alias(c) for c in cols_out])
-        return a.unionByName(b).agg(*[F.max(c).alias(c) for c in cols_out]).select(F.lit(name).alias("log"), *cols_out)
 
     return one(views, "product_views", PRODUCT_VIEWS.fieldNames(), False).unionByName(
         one(ads, "ad_events", AD_EVENTS.fieldNames(), True)
