@@ -15,6 +15,7 @@ import pytest
 from adrank import jobs
 from adrank.plans import rankings, reports
 from adrank.schemas import AD_EVENTS, ADVERTISERS, PRODUCT_VIEWS, STORED_TOP_20, STORED_TOP_20_CTR
+from adrank.sources.tables import Tables
 
 UTC = dt.timezone.utc
 
@@ -130,7 +131,7 @@ def test_cumulative_each_day_matches_single_days(spark, folder):
 
 
 def test_recommendations_lookup(spark, folder):
-    t = jobs._t(spark, folder)
+    t = Tables(spark, folder)
     got = {(r.model, r.advertiser_id): r.products for r in reports.recommendations(t.top_20(), t.top_20_ctr(), "2024-03-02").collect()}
     assert got[("top_20", "A")] == ["p8", "p1"]
     assert got[("top_20_ctr", "A")] == ["p3", "p1"]
@@ -142,7 +143,7 @@ def test_recommendations_lookup(spark, folder):
 
 
 def test_history_requires_both_models(spark, folder):
-    t = jobs._t(spark, folder)
+    t = Tables(spark, folder)
     both = reports.recommendation_history(t.top_20(), t.top_20_ctr(), "2024-03-02")
     assert {r.advertiser_id for r in both.collect()} == {"A"}
     got = {(r.model, r.rec_date.isoformat()): r.products for r in both.collect()}
@@ -166,14 +167,14 @@ def test_statistics_sections(spark, folder):
 
 
 def test_window_boundaries(spark, folder):
-    t = jobs._t(spark, folder)
+    t = Tables(spark, folder)
     inside = reports.combined_rankings(t.top_20(), t.top_20_ctr(), "2024-03-07").where("rec_date = DATE'2024-03-01'")
     outside = reports.combined_rankings(t.top_20(), t.top_20_ctr(), "2024-03-08").where("rec_date = DATE'2024-03-01'")
     assert inside.count() > 0 and outside.count() == 0
 
 
 def test_input_order_does_not_matter(spark, folder):
-    t = jobs._t(spark, folder)
+    t = Tables(spark, folder)
     shuffled = t.product_views().repartition(7).orderBy("logged_at", ascending=False)
     a = rankings.top_products(t.product_views(), t.advertisers(), "2024-03-01", 2)
     b = rankings.top_products(shuffled, t.advertisers(), "2024-03-01", 2)
@@ -198,7 +199,7 @@ def test_validation_counts(spark, folder):
 def test_landing_splits_every_row_once(spark, folder, tmp_path):
     from adrank.plans.ingest import ingest_log
 
-    t = jobs._t(spark, folder)
+    t = Tables(spark, folder)
     landed = ingest_log(t.product_views(), str(tmp_path / "valid"), str(tmp_path / "bad"))
     bad = spark.read.parquet(str(tmp_path / "bad"))
     landed_rows = landed.count()
@@ -209,7 +210,7 @@ def test_landing_splits_every_row_once(spark, folder, tmp_path):
 
 
 def test_history_nested_by_date(spark, folder):
-    t = jobs._t(spark, folder)
+    t = Tables(spark, folder)
     flat = reports.recommendation_history(t.top_20(), t.top_20_ctr(), "2024-03-02")
     nested = {(r.advertiser_id, r.model): r.lists for r in reports.history_by_date(flat).collect()}
     assert nested[("A", "top_20")] == {"2024-03-01": ["p3"], "2024-03-02": ["p8", "p1"]}
