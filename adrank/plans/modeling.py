@@ -123,6 +123,7 @@ def learned_click_model(
     train_last: str | dt.date,
     test_first: str | dt.date,
     test_last: str | dt.date,
+    min_prior_strength: float = 20.0,
 ) -> DataFrame:
     """Click probability per product learned from days up to ``train_last``, scored on test days.
 
@@ -132,6 +133,11 @@ def learned_click_model(
     training gets the prior mean, and an advertiser without a prior gets its
     training click share (or the overall share). Test rows are only counted,
     never used for fitting.
+
+    The prior keeps its fitted mean but is given at least
+    ``min_prior_strength`` pseudo-events: on sparse data the likelihood can
+    push alpha + beta towards zero, and a product seen once would then be
+    predicted at 0 or 1.
     """
     train = _clicks_and_trials(ads, advertisers, None, train_last)
     test = _clicks_and_trials(ads, advertisers, test_first, test_last).select(
@@ -140,7 +146,13 @@ def learned_click_model(
         F.col("trials").alias("test_events"),
         F.col("clicks").alias("test_clicks"),
     )
-    priors = fit_priors(train)
+    strength = F.col("alpha") + F.col("beta")
+    floor = F.greatest(strength, F.lit(float(min_prior_strength)))
+    priors = fit_priors(train).select(
+        "advertiser_id",
+        (F.col("alpha") / strength * floor).alias("alpha"),
+        (F.col("beta") / strength * floor).alias("beta"),
+    )
     adv_share = train.groupBy("advertiser_id").agg((F.sum("clicks") / F.sum("trials")).alias("adv_share"))
     overall = train.select(F.sum("clicks") / F.sum("trials")).scalar()
     joined = (

@@ -64,8 +64,10 @@ def test_smoothed_ctr_matches_a_per_advertiser_fit(spark, t):
             assert math.isclose(r.score, s, rel_tol=1e-4)
 
 
-def test_learned_click_model_beats_advertiser_share(spark, t):
-    pred = jobs.learned_click_model(spark, SF).collect()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_learned_click_model_beats_advertiser_share(spark, scale):
+    t = Tables(spark, data_dir(scale))
+    pred = jobs.learned_click_model(spark, data_dir(scale)).collect()
     train = (
         rankings.daily_ad_counts(t.ad_events(), t.advertisers(), None, "2025-11-14")
         .groupBy("advertiser_id")
