@@ -3,6 +3,7 @@
 from adrank.functions.dates import (
     as_date,
     before_cutoff,
+    calendar_days,
     cutoff_instant,
     day_text_prefilter,
     day_text_range_prefilter,
@@ -15,6 +16,7 @@ from adrank.functions.rates import ctr_ratio, ctr_share
 __all__ = [
     "as_date",
     "before_cutoff",
+    "calendar_days",
     "ctr_ratio",
     "ctr_share",
     "cutoff_instant",

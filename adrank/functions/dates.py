@@ -112,6 +112,15 @@ def cutoff_timestamp(day: str | Column = "day") -> Column:
     return F.timestamp_micros(micros)
 
 
+def calendar_days(start: str | Column, end: str | Column) -> Column:
+    """Array of the days from ``start`` to ``end``, both included; empty when start > end.
+
+    ``sequence`` alone would count down in that case.
+    """
+    s, e = _col(start), _col(end)
+    return F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
+
+
 def utc_date_of(ts: str | Column = "logged_at") -> Column:
     """Calendar date (UTC) of an instant, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import as_date, before_cutoff, parse_log_day, stored_rec_date
+from adrank.functions.dates import as_date, before_cutoff, calendar_days, parse_log_day, stored_rec_date
 from adrank.functions.rates import ctr_ratio, ctr_share
 from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows, with_day
 from adrank.operators.counting import count_ad_events, count_views
@@ -212,8 +212,8 @@ def missing_run_dates(top_20: DataFrame, top_20_ctr: DataFrame) -> DataFrame:
     """Per model, dates strictly between its first and last stored date with no stored row."""
     dates = typed_history(top_20, top_20_ctr).select("model", "rec_date").distinct()
     bounds = dates.groupBy("model").agg(F.min("rec_date").alias("lo"), F.max("rec_date").alias("hi"))
-    calendar = bounds.where(F.datediff("hi", "lo") >= 2).select(
-        "model", F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("rec_date")
+    calendar = bounds.select(
+        "model", F.explode(calendar_days(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("rec_date")
     )
     return calendar.join(dates, ["model", "rec_date"], "left_anti")
 
@@ -312,7 +312,7 @@ def rolling_variety_by_day(top_20: DataFrame, top_20_ctr: DataFrame, days: int =
     spread = triples.select(
         "advertiser_id",
         "product_id",
-        F.explode(F.sequence(F.col("rec_date"), F.least(F.date_add("rec_date", days - 1), last))).alias("as_of"),
+        F.explode(calendar_days(F.col("rec_date"), F.least(F.date_add("rec_date", days - 1), last))).alias("as_of"),
     )
     return spread.groupBy("as_of", "advertiser_id").agg(F.count_distinct("product_id").alias("products"))
 

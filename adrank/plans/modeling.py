@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import as_date
+from adrank.functions.dates import as_date, calendar_days
 from adrank.operators.beta_binomial import fit_priors
 from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows, keep_active, with_day
 from adrank.operators.counting import count_ad_events, count_views
@@ -223,8 +223,7 @@ def forecast_accuracy(
     ``as_of = X - 1``) and compared with the views actually counted on X. The
     naive forecast "same as the day before" is scored alongside. Each daily
     count is fanned out to the ``history_days`` target days it informs, so all
-    targets are scored in one aggregation (``sequence`` counts down when its
-    start passes its end, hence the explicit bound on the target).
+    targets are scored in one aggregation.
     """
     lo, hi = as_date(first_target), as_date(last_target)
     decay = 0.5 ** (1.0 / half_life_days)
@@ -237,9 +236,9 @@ def forecast_accuracy(
         "views",
         "day",
         F.explode(
-            F.sequence(F.greatest(F.date_add("day", 1), F.lit(lo)), F.least(F.date_add("day", history_days), F.lit(hi)))
+            calendar_days(F.greatest(F.date_add("day", 1), F.lit(lo)), F.least(F.date_add("day", history_days), F.lit(hi)))
         ).alias("target"),
-    ).where((F.col("day") < F.col("target")) & F.col("target").between(F.lit(lo), F.lit(hi)))
+    )
     forecast = spread.groupBy(*keys).agg(
         (F.sum(F.col("views") * F.pow(F.lit(decay), F.datediff("target", "day") - 1)) / F.lit(norm)).alias("forecast"),
         F.sum(F.when(F.datediff("target", "day") == 1, F.col("views")).otherwise(0)).alias("naive"),

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import as_date, before_cutoff, cutoff_instant
+from adrank.functions.dates import as_date, before_cutoff, calendar_days, cutoff_instant
 from adrank.functions.rates import ctr as ctr_formula
 from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows
 from adrank.operators.counting import count_ad_events, count_views
@@ -209,7 +209,7 @@ def cumulative_rankings_each_day(
         "product_id",
         "views",
         F.explode(
-            F.sequence(
+            calendar_days(
                 F.greatest(F.col("day"), F.lit(start)),
                 F.coalesce(F.date_sub(F.col("next_day"), 1), F.lit(end)),
             )
