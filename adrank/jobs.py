@@ -451,6 +451,12 @@ def advertiser_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.advertiser_traffic_share(_t(spark, data_dir).product_views())
 
 
+def advertiser_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days inside the logs' span on which an allow-listed advertiser had no counted event."""
+    t = _t(spark, data_dir)
+    return audits.advertiser_activity_gaps(t.product_views(), t.ad_events(), t.advertisers())
+
+
 def new_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active advertiser and day, products viewed for the first time."""
     t = _t(spark, data_dir)

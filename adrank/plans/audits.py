@@ -405,6 +405,7 @@ def late_data_restatement(
 
 
 __all__ = [
+    "advertiser_activity_gaps",
     "advertiser_daily_activity",
     "advertiser_traffic_share",
     "daily_list_churn",
@@ -479,3 +480,26 @@ def ranking_backtest(
             (F.col("clicked") / F.col("listed")).alias("click_hit_rate"),
         )
     )
+
+
+def advertiser_activity_gaps(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """Days inside the logs' span on which an allow-listed advertiser had no counted event.
+
+    A counted event is a view, impression or click with a valid day. The span
+    runs from the first to the last such day over both logs (two scalar
+    subqueries); each listed advertiser's calendar is generated from it and
+    the active days are removed with an anti join, so the work is bounded by
+    advertisers times days.
+    """
+    active = active_ids(advertisers)
+    seen = (
+        with_day(views)
+        .select("day", "advertiser_id")
+        .unionByName(with_day(ad_type_rows(ads)).select("day", "advertiser_id"))
+        .join(active, "advertiser_id", "left_semi")
+        .distinct()
+    )
+    span = with_day(views).select("day").unionByName(with_day(ad_type_rows(ads)).select("day"))
+    first, last = span.select(F.min("day")).scalar(), span.select(F.max("day")).scalar()
+    calendar = active.select("advertiser_id", F.explode(calendar_days(first, last)).alias("day"))
+    return calendar.join(seen, ["advertiser_id", "day"], "left_anti")
