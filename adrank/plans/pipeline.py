@@ -33,7 +33,11 @@ def prepare_log(log: DataFrame, advertisers: DataFrame, day: str | dt.date, has_
     if is_landed(log):
         rows = log.where(F.col("day") == F.lit(d)).withColumnRenamed("day", "date")
     else:
-        rows = log.where(day_text_prefilter(d)).withColumn("date", parse_log_day("date")).where(F.col("date") == F.lit(d))
+        rows = (
+            log.where(day_text_prefilter(d))
+            .withColumn("date", parse_log_day("date"))
+            .where(F.col("date") == F.lit(d))
+        )
     cols = ["advertiser_id", "product_id"] + (["type"] if has_type else []) + ["date"]
     return keep_active(rows.select(*cols), active_ids(advertisers))
 
@@ -64,16 +68,17 @@ def _arrived_during_run_window(day: dt.date):
     return (F.col("logged_at") >= F.lit(lo)) & (F.col("logged_at") < F.lit(hi))
 
 
-def quarantine(
-    views: DataFrame, ads: DataFrame, day: str | dt.date, path: str
-) -> None:
+def quarantine(views: DataFrame, ads: DataFrame, day: str | dt.date, path: str) -> None:
     """Set aside the rows that landed for this run and fail validation, with a reason.
 
     Each raw row lands in exactly one run window, so each invalid row is
     quarantined by exactly one run; the folder of a run is replaced on rerun.
+    Landed logs were validated when they landed and are skipped.
     """
     d = as_date(day)
     for name, log, has_type in (("product_views", views, False), ("ad_events", ads, True)):
+        if is_landed(log):
+            continue
         bad = (
             log.where(_arrived_during_run_window(d))
             .withColumn("reason", quarantine_reason(has_type))
