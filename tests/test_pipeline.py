@@ -127,3 +127,17 @@ def test_landed_logs_give_the_same_rankings_and_prune_days(spark, t, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
     staged = pipeline.prepare_log(views, t.advertisers(), "2025-11-14").collect()
     assert as_bag(staged) == as_bag(pipeline.prepare_log(t.product_views(), t.advertisers(), "2025-11-14").collect())
+
+
+def test_daily_run_on_landed_logs_matches_raw(spark, t, tmp_path):
+    from adrank.plans.ingest import ingest_log
+
+    views = ingest_log(t.product_views(), str(tmp_path / "v"), str(tmp_path / "vq"))
+    ads = ingest_log(t.ad_events(), str(tmp_path / "a"), str(tmp_path / "aq"), has_type=True)
+    raw_store = HistoryStore(spark, str(tmp_path / "raw")).create()
+    landed_store = HistoryStore(spark, str(tmp_path / "landed")).create()
+    raw = pipeline.daily_run(
+        t.product_views(), t.ad_events(), t.advertisers(), "2025-11-14", raw_store, str(tmp_path / "q1")
+    ).collect()
+    landed = pipeline.daily_run(views, ads, t.advertisers(), "2025-11-14", landed_store, str(tmp_path / "q2")).collect()
+    assert as_bag(raw) == as_bag(landed) and len(raw) > 0
