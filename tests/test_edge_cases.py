@@ -230,3 +230,24 @@ def test_csv_reads_both_infinity_spellings(spark, tmp_path):
         f.write("A,p3,1,0,inf,1,2024-03-02\nA,p4,2,0,Infinity,2,2024-03-02\n")
     back = csv_io.read_ranking_csv(spark, str(tmp_path), "top_20_ctr", "2024-03-02").collect()
     assert [r.ctr for r in back] == [float("inf"), float("inf")]
+
+
+def test_daily_run_quarantines_its_invalid_arrivals(spark, folder, tmp_path):
+    from adrank.plans import pipeline
+    from adrank.sources.history_store import HistoryStore
+
+    t = Tables(spark, folder)
+    store = HistoryStore(spark, str(tmp_path / "h")).create()
+    rows = pipeline.daily_run(
+        t.product_views(), t.ad_events(), t.advertisers(), "2024-03-01", store, str(tmp_path / "q"), k=2
+    ).collect()
+    assert sorted((r.model, r.advertiser_id, r.product_id, r.rank) for r in rows) == [
+        ("top_20", "A", "p1", 2),
+        ("top_20", "A", "p8", 1),
+        ("top_20", "B", "001234", 1),
+        ("top_20_ctr", "A", "p1", 2),
+        ("top_20_ctr", "A", "p3", 1),
+    ]
+    bad = spark.read.parquet(str(tmp_path / "q")).where("log = 'product_views'")
+    reasons = {r.reason: r["count"] for r in bad.groupBy("reason").count().collect()}
+    assert reasons == {"invalid_day": 24, "null_product": 5}
