@@ -136,6 +136,14 @@ def _ranked_days(
     return model_rows(parts.get(MODEL_VIEWS), parts.get(MODEL_CTR))
 
 
+def _present_dates(staged: DataFrame) -> dict[str, set[dt.date]]:
+    """Per model, the dates a staged ranking has rows for (at most the span's days)."""
+    out: dict[str, set[dt.date]] = {m: set() for m in MODELS}
+    for r in staged.select("model", "rec_date").distinct().collect():
+        out[r.model].add(r.rec_date)
+    return out
+
+
 def _span(first: str | dt.date, last: str | dt.date) -> list[dt.date]:
     lo, hi = as_date(first), as_date(last)
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
@@ -162,8 +170,9 @@ def backfill(
     ranked = _ranked_days(views, ads, advertisers, {m: days for m in MODELS}, k)
     staged = stage(ranked, staging_path)
     rec_dates = [d + dt.timedelta(days=1) for d in days]
+    present = _present_dates(staged)
     for model in MODELS:
-        store.replace_dates(model, staged, rec_dates)
+        store.replace_dates(model, staged, rec_dates, present[model])
     return store_rows(store, rec_dates[0], rec_dates[-1])
 
 
@@ -204,7 +213,8 @@ def catch_up(
     if ranked is None:
         return views.sparkSession.createDataFrame([], MODEL_RANKING)
     staged = stage(ranked, staging_path)
+    present = _present_dates(staged)
     for model in MODELS:
         if missing[model]:
-            store.replace_dates(model, staged, missing[model])
+            store.replace_dates(model, staged, missing[model], present[model])
     return staged

@@ -106,19 +106,29 @@ class HistoryStore:
         )
         self.spark.catalog.dropTempView(view)
 
-    def replace_dates(self, model: str, rows: DataFrame, rec_dates: Iterable[str | dt.date]) -> None:
+    def replace_dates(
+        self,
+        model: str,
+        rows: DataFrame,
+        rec_dates: Iterable[str | dt.date],
+        present: Iterable[dt.date] | None = None,
+    ) -> None:
         """Replace every date in ``rec_dates`` with the rows of ``rows`` for it.
 
         ``rows`` should be materialised (a written table) so it is computed
         once. Dates with rows are replaced in one dynamic-overwrite insert;
         dates without rows are cleared one by one, which only happens for
-        days without qualifying events.
+        days without qualifying events. ``present``, when the caller already
+        knows which dates have rows, saves one pass over ``rows``.
         """
         wanted = sorted({as_date(d) for d in rec_dates})
         if not wanted:
             return
         rows = self.rows_for(model, rows).where(F.col("rec_date").isin(*wanted))
-        present = {r[0] for r in rows.select("rec_date").distinct().collect()}
+        if present is None:
+            present = {r[0] for r in rows.select("rec_date").distinct().collect()}
+        else:
+            present = set(present) & set(wanted)
         if present:
             with overwrite_mode(self.spark, "dynamic"):
                 rows.where(F.col("rec_date").isin(*sorted(present))).write.insertInto(self.table(model), overwrite=True)
