@@ -78,7 +78,9 @@ def prepare_ad_events(spark: SparkSession, data_dir: str, day: str = RUN_DAY) ->
 def ingest_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the view log as typed rows partitioned by day; invalid rows go to quarantine."""
     work = fresh_work_dir(spark, "ingest")
-    return ingest.ingest_log(_t(spark, data_dir).product_views(), f"{work}/product_views", f"{work}/quarantine/product_views")
+    return ingest.ingest_log(
+        _t(spark, data_dir).product_views(), f"{work}/product_views", f"{work}/quarantine/product_views"
+    )
 
 
 def ingest_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +247,9 @@ def publish_rankings_jdbc(spark: SparkSession, data_dir: str, day: str = RUN_DAY
     return publish_to(spark, t, url, day, k)
 
 
-def publish_to(spark: SparkSession, t: Tables, url: str, day: str = RUN_DAY, k: int = K, properties: dict | None = None) -> DataFrame:
+def publish_to(
+    spark: SparkSession, t: Tables, url: str, day: str = RUN_DAY, k: int = K, properties: dict | None = None
+) -> DataFrame:
     """Publish the day's rankings to the serving tables at ``url`` and read back the day's rows."""
     rec = _next(day)
     views = rankings.top_products(t.product_views(), t.advertisers(), day, k)
@@ -389,13 +393,17 @@ def product_variety(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days
     return reports.product_variety(t.top_20(), t.top_20_ctr(), as_of, days)
 
 
-def most_varied_advertisers(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+def most_varied_advertisers(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N
+) -> DataFrame:
     """The n advertisers with the most distinct recommended products."""
     t = _t(spark, data_dir)
     return reports.most_varied_advertisers(t.top_20(), t.top_20_ctr(), as_of, days, n)
 
 
-def least_varied_advertisers(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+def least_varied_advertisers(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N
+) -> DataFrame:
     """The n advertisers with the fewest distinct recommended products."""
     t = _t(spark, data_dir)
     return reports.least_varied_advertisers(t.top_20(), t.top_20_ctr(), as_of, days, n)
@@ -407,7 +415,9 @@ def stats_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: i
     return reports.stats_report(t.top_20(), t.top_20_ctr(), as_of, days, n)
 
 
-def stats_report_json(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+def stats_report_json(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N
+) -> DataFrame:
     """The statistics document serialised as JSON."""
     t = _t(spark, data_dir)
     return reports.stats_report_json(t.top_20(), t.top_20_ctr(), as_of, days, n)
@@ -544,7 +554,11 @@ def smoothed_ctr_ranking(spark: SparkSession, data_dir: str, k: int = K) -> Data
 
 
 def learned_click_model(
-    spark: SparkSession, data_dir: str, train_last: str = RUN_DAY, test_first: str = TEST_FIRST, test_last: str = SPAN_LAST
+    spark: SparkSession,
+    data_dir: str,
+    train_last: str = RUN_DAY,
+    test_first: str = TEST_FIRST,
+    test_last: str = SPAN_LAST,
 ) -> DataFrame:
     """Click probability learned on earlier days, predicted per product for later days."""
     t = _t(spark, data_dir)

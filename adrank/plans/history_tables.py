@@ -32,7 +32,10 @@ def load_history(store: HistoryStore, history: DataFrame) -> None:
 def partition_rows(store: HistoryStore) -> DataFrame:
     """Rows per (model, rec_date) partition of the store."""
     parts = [
-        store.read(m).groupBy("rec_date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(m).alias("model"), "rec_date", "rows")
+        store.read(m)
+        .groupBy("rec_date")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(m).alias("model"), "rec_date", "rows")
         for m in MODELS
     ]
     return parts[0].unionByName(parts[1])

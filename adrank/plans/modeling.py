@@ -156,7 +156,9 @@ def learned_click_model(
     adv_share = train.groupBy("advertiser_id").agg((F.sum("clicks") / F.sum("trials")).alias("adv_share"))
     overall = train.select(F.sum("clicks") / F.sum("trials")).scalar()
     joined = (
-        test.join(train.select("advertiser_id", "product_id", "clicks", "trials"), ["advertiser_id", "product_id"], "left")
+        test.join(
+            train.select("advertiser_id", "product_id", "clicks", "trials"), ["advertiser_id", "product_id"], "left"
+        )
         .join(priors, "advertiser_id", "left")
         .join(adv_share, "advertiser_id", "left")
     )
@@ -236,7 +238,9 @@ def forecast_accuracy(
         "views",
         "day",
         F.explode(
-            calendar_days(F.greatest(F.date_add("day", 1), F.lit(lo)), F.least(F.date_add("day", history_days), F.lit(hi)))
+            calendar_days(
+                F.greatest(F.date_add("day", 1), F.lit(lo)), F.least(F.date_add("day", history_days), F.lit(hi))
+            )
         ).alias("target"),
     )
     forecast = spread.groupBy(*keys).agg(

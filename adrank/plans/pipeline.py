@@ -176,7 +176,9 @@ def backfill(
     return store_rows(store, rec_dates[0], rec_dates[-1])
 
 
-def missing_dates(store: HistoryStore, first_rec_date: str | dt.date, last_rec_date: str | dt.date) -> dict[str, list[dt.date]]:
+def missing_dates(
+    store: HistoryStore, first_rec_date: str | dt.date, last_rec_date: str | dt.date
+) -> dict[str, list[dt.date]]:
     """Per model, the dates in the range without any stored row (a list bounded by the range)."""
     wanted = _span(first_rec_date, last_rec_date)
     out = {}
