@@ -18,6 +18,7 @@ from adrank.operators.counting import count_ad_events, count_views
 from adrank.operators.history import typed_history
 from adrank.operators.ranking import global_rank
 from adrank.operators.topk import top_k
+from adrank.session import checkpoint_root
 from adrank.plans.rankings import DEFAULT_K, model_rows, rank_ctr, rank_views, rankings_for_days, view_order
 from adrank.schemas import AD_EVENTS, CLICK, IMPRESSION, MODEL_CTR, MODEL_VIEWS, PRODUCT_VIEWS
 
@@ -362,21 +363,32 @@ def late_data_restatement(
 
     Each log is scanned and aggregated once: every count is kept twice, over
     all rows and over the rows that landed before their day's cutoff, and
-    both rankings are taken from the same aggregate.
+    both rankings are taken from the same aggregate. The aggregate is
+    checkpointed (it is far smaller than the logs): otherwise column pruning
+    would give each ranking its own narrower aggregate and scan the logs twice.
     """
+    checkpoint_root(views.sparkSession)
     active = active_ids(advertisers)
     key = ["model", "advertiser_id", "rec_date"]
     on_time = before_cutoff("day", "logged_at")
     day_keys = ["day", "advertiser_id", "product_id"]
 
-    v = counted_rows(views, active, first, last).groupBy(*day_keys).agg(
-        F.count(F.lit(1)).alias("views_all"), F.count_if(on_time).alias("views_seen")
+    v = (
+        counted_rows(views, active, first, last)
+        .groupBy(*day_keys)
+        .agg(F.count(F.lit(1)).alias("views_all"), F.count_if(on_time).alias("views_seen"))
+        .checkpoint()
     )
-    a = counted_rows(ad_type_rows(ads), active, first, last).groupBy(*day_keys).agg(
-        F.count_if(F.col("type") == IMPRESSION).alias("impressions_all"),
-        F.count_if(F.col("type") == CLICK).alias("clicks_all"),
-        F.count_if(on_time & (F.col("type") == IMPRESSION)).alias("impressions_seen"),
-        F.count_if(on_time & (F.col("type") == CLICK)).alias("clicks_seen"),
+    a = (
+        counted_rows(ad_type_rows(ads), active, first, last)
+        .groupBy(*day_keys)
+        .agg(
+            F.count_if(F.col("type") == IMPRESSION).alias("impressions_all"),
+            F.count_if(F.col("type") == CLICK).alias("clicks_all"),
+            F.count_if(on_time & (F.col("type") == IMPRESSION)).alias("impressions_seen"),
+            F.count_if(on_time & (F.col("type") == CLICK)).alias("clicks_seen"),
+        )
+        .checkpoint()
     )
 
     def ranked(which: str) -> DataFrame:
