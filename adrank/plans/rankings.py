@@ -218,11 +218,15 @@ def cumulative_rankings_each_day(
         F.greatest(F.col("day"), F.lit(start)).alias("from_day"),
         F.coalesce(F.date_sub(F.col("next_day"), 1), F.lit(end)).alias("to_day"),
     )
-    finals = running.where(F.col("next_day").isNull()).select("advertiser_id", "product_id", F.col("views").alias("final"))
+    finals = running.where(F.col("next_day").isNull()).select(
+        "advertiser_id", "product_id", F.col("views").alias("final")
+    )
 
     # Lower bound per advertiser and day from the k largest final totals.
     leaders = top_k(finals, ["advertiser_id"], [F.col("final").desc(), F.col("product_id").asc()], k, "lead_rank")
-    leader_days = intervals.join(leaders.select("advertiser_id", "product_id"), ["advertiser_id", "product_id"], "left_semi")
+    leader_days = intervals.join(
+        leaders.select("advertiser_id", "product_id"), ["advertiser_id", "product_id"], "left_semi"
+    )
     per_day = (
         leader_days.select("advertiser_id", "views", F.explode(calendar_days("from_day", "to_day")).alias("as_of"))
         .groupBy("advertiser_id", "as_of")
