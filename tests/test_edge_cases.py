@@ -251,3 +251,16 @@ def test_daily_run_quarantines_its_invalid_arrivals(spark, folder, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "q")).where("log = 'product_views'")
     reasons = {r.reason: r["count"] for r in bad.groupBy("reason").count().collect()}
     assert reasons == {"invalid_day": 24, "null_product": 5}
+
+
+def test_statistics_json_round_trip(spark, folder):
+    import json
+
+    doc = jobs.stats_report(spark, folder, as_of="2024-03-02").collect()[0]
+    text = jobs.stats_report_json(spark, folder, as_of="2024-03-02").collect()[0].document
+    parsed = json.loads(text)
+    assert parsed["advertiser_count"] == doc.advertiser_count
+    assert parsed["advertisers"] == doc.advertisers
+    assert parsed["most_varied"] == [{"advertiser_id": e.advertiser_id, "products": e.products} for e in doc.most_varied]
+    assert parsed["overlap"] == {"2024-03-02": [{"advertiser_id": "A", "matches": 1}]}
+    assert [e["product_id"] for e in parsed["most_recommended"]["A"]] == ["p1", "p3", "p8"]
