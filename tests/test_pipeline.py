@@ -141,3 +141,24 @@ def test_daily_run_on_landed_logs_matches_raw(spark, t, tmp_path):
     ).collect()
     landed = pipeline.daily_run(views, ads, t.advertisers(), "2025-11-14", landed_store, str(tmp_path / "q2")).collect()
     assert as_bag(raw) == as_bag(landed) and len(raw) > 0
+
+
+def test_history_reports_read_the_serving_tables_over_jdbc(spark, t, tmp_path):
+    from adrank.plans import reports
+
+    url = f"jdbc:derby:{tmp_path}/serving2;create=true"
+    jobs.publish_to(spark, t, url, "2025-11-14")
+    jobs.publish_to(spark, t, url, "2025-11-15")
+    dates = ["2025-11-15", "2025-11-16"]
+    top = jdbc_io.read_serving_table(spark, "top_20", url, dates=dates)
+    ctr = jdbc_io.read_serving_table(spark, "top_20_ctr", url, dates=dates)
+    typed = typed_history(top, ctr)
+    assert typed.select("rec_date").distinct().count() == 2
+    over_jdbc = reports.model_overlap(top, ctr, "2025-11-16", 2).collect()
+    views = [rankings.top_products(t.product_views(), t.advertisers(), d) for d in ("2025-11-14", "2025-11-15")]
+    ctrs = [rankings.top_ctr(t.ad_events(), t.advertisers(), d) for d in ("2025-11-14", "2025-11-15")]
+    both = rankings.model_rows(views[0].unionByName(views[1]), ctrs[0].unionByName(ctrs[1]))
+    a = both.where("model = 'top_20'").select("advertiser_id", "product_id", "rec_date")
+    b = both.where("model = 'top_20_ctr'").select("advertiser_id", "product_id", "rec_date")
+    expected = a.join(b, ["advertiser_id", "product_id", "rec_date"]).groupBy("rec_date", "advertiser_id").count()
+    assert as_bag(over_jdbc) == as_bag(expected.collect())
