@@ -162,3 +162,14 @@ def test_history_reports_read_the_serving_tables_over_jdbc(spark, t, tmp_path):
     b = both.where("model = 'top_20_ctr'").select("advertiser_id", "product_id", "rec_date")
     expected = a.join(b, ["advertiser_id", "product_id", "rec_date"]).groupBy("rec_date", "advertiser_id").count()
     assert as_bag(over_jdbc) == as_bag(expected.collect())
+
+
+def test_csv_inputs_give_the_same_rankings(spark, t, tmp_path):
+    for name in ("advertisers", "product_views", "ad_events"):
+        t.read(name).write.option("header", True).csv(str(tmp_path / f"{name}.csv"))
+    csv = Tables(spark, str(tmp_path), fmt="csv")
+    got = rankings.rankings_for_days(csv.product_views(), csv.ad_events(), csv.advertisers(), "2025-11-10", "2025-11-14")
+    want = rankings.rankings_for_days(t.product_views(), t.ad_events(), t.advertisers(), "2025-11-10", "2025-11-14")
+    assert_same_rows(got.collect(), want.collect(), "csv inputs")
+    # Numeric-looking product ids stay text with the declared schema.
+    assert csv.product_views().schema["product_id"].dataType.simpleString() == "string"
