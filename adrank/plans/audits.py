@@ -19,7 +19,16 @@ from adrank.operators.history import typed_history
 from adrank.operators.ranking import global_rank
 from adrank.operators.topk import top_k
 from adrank.session import checkpoint_root
-from adrank.plans.rankings import DEFAULT_K, model_rows, rank_ctr, rank_views, rankings_for_days, view_order
+from adrank.plans.rankings import (
+    DEFAULT_K,
+    daily_ad_counts,
+    daily_view_counts,
+    model_rows,
+    rank_ctr,
+    rank_views,
+    rankings_for_days,
+    view_order,
+)
 from adrank.schemas import AD_EVENTS, CLICK, IMPRESSION, MODEL_CTR, MODEL_VIEWS, PRODUCT_VIEWS
 
 # --------------------------------------------------------------------------- log audits
@@ -451,25 +460,23 @@ def ranking_backtest(
 
     For every list the daily runs of ``[first, last]`` produce: how many of
     its products were viewed, and how many were clicked, on the serving date.
-    Outcomes are joined as per-key counts (one row per product and day), so
-    the join never multiplies events.
+    Each log is aggregated once per (day, advertiser, product) over
+    ``[first, last + 1]`` and checkpointed; the rankings read the days up to
+    ``last`` and the outcomes the days from ``first + 1``, so neither log is
+    scanned twice and outcomes join as one row per product and day.
     """
-    active = active_ids(advertisers)
-    served = rankings_for_days(views, ads, advertisers, first, last, k).select(
-        "model", "advertiser_id", "product_id", "rec_date"
-    )
-    lo, hi = as_date(first) + dt.timedelta(days=1), as_date(last) + dt.timedelta(days=1)
-    viewed = (
-        counted_rows(views, active, lo, hi)
-        .select(F.col("day").alias("rec_date"), "advertiser_id", "product_id")
-        .distinct()
-        .withColumn("was_viewed", F.lit(True))
+    checkpoint_root(views.sparkSession)
+    lo, hi = as_date(first), as_date(last)
+    v = daily_view_counts(views, advertisers, lo, hi + dt.timedelta(days=1)).checkpoint()
+    a = daily_ad_counts(ads, advertisers, lo, hi + dt.timedelta(days=1)).checkpoint()
+    served = model_rows(
+        rank_views(v.where(F.col("day") <= F.lit(hi)), k), rank_ctr(a.where(F.col("day") <= F.lit(hi)), k)
+    ).select("model", "advertiser_id", "product_id", "rec_date")
+    viewed = v.where(F.col("day") > F.lit(lo)).select(
+        F.col("day").alias("rec_date"), "advertiser_id", "product_id", F.lit(True).alias("was_viewed")
     )
-    clicked = (
-        counted_rows(ads.where(F.col("type") == CLICK), active, lo, hi)
-        .select(F.col("day").alias("rec_date"), "advertiser_id", "product_id")
-        .distinct()
-        .withColumn("was_clicked", F.lit(True))
+    clicked = a.where((F.col("day") > F.lit(lo)) & (F.col("clicks") > 0)).select(
+        F.col("day").alias("rec_date"), "advertiser_id", "product_id", F.lit(True).alias("was_clicked")
     )
     keys = ["rec_date", "advertiser_id", "product_id"]
     return (
