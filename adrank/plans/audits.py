@@ -425,29 +425,6 @@ def late_data_restatement(
     ).where(F.col("cutoff_products") != F.col("full_products"))
 
 
-__all__ = [
-    "advertiser_activity_gaps",
-    "advertiser_daily_activity",
-    "advertiser_traffic_share",
-    "daily_list_churn",
-    "history_duplicate_audit",
-    "idle_active_advertisers",
-    "inactive_advertiser_traffic",
-    "late_arrival_summary",
-    "late_data_restatement",
-    "log_quality_report",
-    "missing_run_dates",
-    "model_list_jaccard",
-    "new_products_by_day",
-    "product_ctr_both_formulas",
-    "published_vs_recomputed",
-    "recommendation_streaks",
-    "rolling_variety_by_day",
-    "ranking_backtest",
-    "top_list_view_share",
-]
-
-
 def ranking_backtest(
     views: DataFrame,
     ads: DataFrame,
@@ -504,21 +481,46 @@ def ranking_backtest(
 def advertiser_activity_gaps(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Days inside the logs' span on which an allow-listed advertiser had no counted event.
 
-    A counted event is a view, impression or click with a valid day. The span
-    runs from the first to the last such day over both logs (two scalar
-    subqueries); each listed advertiser's calendar is generated from it and
-    the active days are removed with an anti join, so the work is bounded by
-    advertisers times days.
+    A counted event is a view, impression or click with a valid day. Both
+    logs are reduced once to their distinct (day, advertiser) pairs, which are
+    checkpointed (they are tiny next to the logs) and give both the span (two
+    scalar subqueries) and the active days. Each listed advertiser's calendar
+    is generated from the span and the active days are removed with an anti
+    join, so the work is bounded by advertisers times days.
     """
+    checkpoint_root(views.sparkSession)
     active = active_ids(advertisers)
-    seen = (
+    events = (
         with_day(views)
         .select("day", "advertiser_id")
         .unionByName(with_day(ad_type_rows(ads)).select("day", "advertiser_id"))
-        .join(active, "advertiser_id", "left_semi")
         .distinct()
+        .checkpoint()
     )
-    span = with_day(views).select("day").unionByName(with_day(ad_type_rows(ads)).select("day"))
-    first, last = span.select(F.min("day")).scalar(), span.select(F.max("day")).scalar()
+    seen = events.join(active, "advertiser_id", "left_semi")
+    first, last = events.select(F.min("day")).scalar(), events.select(F.max("day")).scalar()
     calendar = active.select("advertiser_id", F.explode(calendar_days(first, last)).alias("day"))
     return calendar.join(seen, ["advertiser_id", "day"], "left_anti")
+
+
+__all__ = [
+    "advertiser_activity_gaps",
+    "advertiser_daily_activity",
+    "advertiser_traffic_share",
+    "daily_list_churn",
+    "history_duplicate_audit",
+    "idle_active_advertisers",
+    "inactive_advertiser_traffic",
+    "late_arrival_summary",
+    "late_data_restatement",
+    "log_quality_report",
+    "missing_run_dates",
+    "model_list_jaccard",
+    "new_products_by_day",
+    "product_ctr_both_formulas",
+    "published_vs_recomputed",
+    "recommendation_streaks",
+    "rolling_variety_by_day",
+    "ranking_backtest",
+    "top_list_view_share",
+]
