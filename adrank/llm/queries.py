@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm import exact, packing, simhash
-from adrank.llm.tables import table
+from adrank.llm import classifier, exact, mixing, packing, personal, quality_rules, simhash, urls
+from adrank.llm.tables import staged, table
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,66 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+#: Weights of the sources in the mix, dealt in turn to the sources in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix of sources takes, repeats counted."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", mixing.words(F.col("text")).alias("size"))
+    docs = staged(docs, "sizes")
+    taken = mixing.with_copies(docs, mixing.source_rates(docs, mixing.by_code_point(SOURCE_WEIGHTS)))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+#: Sites whose language is wanted or not; the longest that fits decides.
+SITES = [
+    urls.Rule("com/", "allow", 1),
+    urls.Rule("example.com/en/", "block", 1),
+    urls.Rule("www.example.com/en/", "allow", 1),
+    urls.Rule("net/es/", "block", 1),
+    urls.Rule("net/fr/", "block", 1),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by the site rules or else by what kind of page it looks like."""
+    found = urls.judged(table(spark, data_dir, "pages").select("page_id", "url"), SITES + urls.WITHOUT_TEXT)
+    return found.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("pattern")).alias("rule"), "verdict")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = table(spark, data_dir, "documents").select("doc_id", personal.personal_data(F.col("text")).alias("found"))
+    base = ["email", "ip", "card", "phone"]
+    return found.select(
+        "doc_id",
+        *(F.size(personal.of_kinds(F.col("found"), [kind])).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(personal.written(personal.of_kinds(F.col("found"), base)), 256).alias("base_sha256"),
+        personal.written(F.col("found")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that quality rules need for each document, and whether it and its source pass them."""
+    return quality_rules.judged(table(spark, data_dir, "documents").select("doc_id", F.col("source").alias("host"), "text"))
+
+
+def quality_network(spark: SparkSession, data_dir: str) -> classifier.Network:
+    """A network fitted to the labelled documents, without those held out."""
+    labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return classifier.fitted(table(spark, data_dir, "documents"), labels)
+
+
+def held_out() -> Column:
+    """A third of all documents, by their ids, which no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good text."""
+    score = classifier.quality(F.col("text"), quality_network(spark, data_dir))
+    found = table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
