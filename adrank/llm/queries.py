@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm import classifier, exact, mixing, packing, personal, quality_rules, simhash, urls
+from adrank.llm import chats, classifier, exact, mixing, packing, passages, personal, quality_rules, simhash, urls
 from adrank.llm.tables import staged, table
 
 
@@ -20,7 +20,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document its SimHash and the group of near duplicates that it belongs to."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), words=4, max_bits=4)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def byte_ranks(tokenizer_dir: str | None = None) -> str:
@@ -98,3 +98,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = classifier.quality(F.col("text"), quality_network(spark, data_dir))
     found = table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged conversations in the chat format, without those that others continue."""
+    return chats.maximal_conversations(table(spark, data_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold passages that other documents hold too."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.llm.components import connected_components
-from adrank.llm.tables import staged
+from adrank.llm.tables import located, staged, without
 
 SEED = 42
 #: Variants that a task holds in memory at once.
@@ -145,18 +145,28 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs (doc_id, text)``.
+    """``(doc_id, fingerprint, component_id, group, place)`` for every row of ``docs (doc_id, text)``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits; ``component_id``
     is the smallest doc_id that a document reaches over such links, itself included (null if it
-    reaches none but null ids). Texts without words share fingerprint 0. Equal fingerprints are
-    compared once, however many documents have them. An empty table gives an empty result.
+    reaches none but null ids), and ``group`` the smallest fingerprint. Texts without words share
+    fingerprint 0. Equal fingerprints are compared once, however many documents have them.
     """
-    rows = staged(docs.select("doc_id", fingerprint(F.col("text"), words).alias("print")), "simhash")
+    docs, place = located(docs)
+    rows = staged(docs.select("doc_id", place.alias("place"), fingerprint(F.col("text"), words).alias("print")), "simhash")
     firsts = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(firsts.select("print"), max_bits))
-    linked = firsts.join(roots, firsts["print"] == roots["node"]).select("print", "root", "first_id")
-    ids = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = linked.join(ids, "root").select("print", "component_id")
-    known = firsts.join(linked, "print", "left").select("print", F.coalesce("component_id", "first_id").alias("component_id"))
-    return rows.join(known, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    roots = connected_components(near_links(firsts.select("print"), max_bits)).withColumnRenamed("node", "print")
+    known = firsts.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    ids = known.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rows.join(known.join(ids, "root"), "print").select(
+        "doc_id", F.col("print").alias("fingerprint"), "component_id", F.col("root").alias("group"), "place"
+    )
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that with the smallest doc_id, null last."""
+    docs, place = located(docs)
+    rows = staged(near_duplicates(docs, words, max_bits), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place"))
+    stay = rows.groupBy("group").agg(first.alias("first")).select("first.place")
+    return without(docs, place, rows.select("place").join(stay, "place", "left_anti"))

@@ -37,3 +37,9 @@ def located(docs: DataFrame) -> tuple[DataFrame, Column]:
     except AnalysisException:
         docs = staged(docs, "located")
     return docs, place
+
+
+def without(docs: DataFrame, place: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``place``, as given by ``located``, is in ``dropped (place)``."""
+    rows = docs.select(place.alias("place"), F.struct(*docs.columns).alias("row"))
+    return rows.join(dropped, "place", "left_anti").select("row.*")
