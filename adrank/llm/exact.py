@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adrank.llm.tables import located, staged
+from adrank.llm.tables import located, staged, without
 from adrank.session import fresh_work_dir
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -24,6 +24,7 @@ STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition's store reserves several MB of disk
 }
 
 
@@ -112,5 +113,4 @@ def duplicate_groups(docs: DataFrame, digest: Callable[[Column], Column] = lambd
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, whole and with all its columns."""
     docs, place = located(docs)
-    kept = duplicate_groups(docs).where("kept").select(F.col("place").alias("_place"))
-    return docs.withColumn("_place", place).join(kept, "_place", "left_semi").drop("_place")
+    return without(docs, place, duplicate_groups(docs).where("not kept").select("place"))
