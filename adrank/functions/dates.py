@@ -16,8 +16,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes of the day text: an ISO date, optionally with a time of day.
-DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+# Accepted shapes of the day text: an ISO date, optionally with a time of day. Nothing
+# may follow, not even the line break that $ would let pass.
+DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?(?![\s\S])"
 
 # Hour of the day after D at which the daily run for D starts (UTC).
 RUN_HOUR_UTC = 1

@@ -587,8 +587,8 @@ def _stream_counts(spark: SparkSession, data_dir: str, has_type: bool) -> DataFr
     work = fresh_work_dir(spark, "stream_counts")
     name = "ad_events" if has_type else "product_views"
     stream_counts.run_daily_counts(
-        spark, t.root, t.advertisers(), f"{work}/counts", f"{work}/late", f"{work}/checkpoint",
-        has_type=has_type, file_glob=f"{name}.parquet",
+        spark, t.path(name), t.advertisers(), f"{work}/counts", f"{work}/late", f"{work}/checkpoint",
+        has_type=has_type,
     )
     return stream_counts.read_counts(spark, f"{work}/counts", has_type)
 
@@ -610,7 +610,7 @@ def stream_daily_rankings(spark: SparkSession, data_dir: str, k: int = K) -> Dat
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "stream_rankings")
     q = stream_rankings.start_stream_rankings(
-        spark, t.root, t.advertisers(), f"{work}/history", f"{work}/checkpoint", k, file_glob="product_views.parquet"
+        spark, t.path("product_views"), t.advertisers(), f"{work}/history", f"{work}/checkpoint", k
     )
     q.awaitTermination()
     return stream_rankings.read_stream_rankings(spark, f"{work}/history")
@@ -621,7 +621,7 @@ def stream_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "stream_ingest")
     q = stream_ingest.start_stream_ingest(
-        spark, t.root, f"{work}/valid", f"{work}/quarantine", f"{work}/checkpoint", file_glob="product_views.parquet"
+        spark, t.path("product_views"), f"{work}/valid", f"{work}/quarantine", f"{work}/checkpoint"
     )
     q.awaitTermination()
     return stream_ingest.read_stream_landed(spark, f"{work}/valid")

@@ -104,6 +104,12 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
     if (c == t).all():
         # Only clicks: the mirror image, beta -> 0.
         return 1.0, math.exp(LOG_MIN)
+    pooled = float(np.dot(w, c) / np.dot(w, t))
+    # Slope of the likelihood where the prior is a single rate. If it doesn't rise from there,
+    # the rates vary no more than chance allows, and every product gets the pooled rate.
+    spread = c * (c - 1) / pooled + (t - c) * (t - c - 1) / (1 - pooled) - t * (t - 1)
+    if np.dot(w, spread) <= 1e-9 * np.dot(w, t * t):
+        return pooled * math.exp(LOG_MAX), (1 - pooled) * math.exp(LOG_MAX)
     p = c / t
     mean = float(np.dot(w, p) / w.sum())
     mean = min(max(mean, 1e-6), 1 - 1e-6)
@@ -131,7 +137,7 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
         # Chain rule to the log scale.
         g = np.array([ga * a, gb * b])
         h = np.array([[haa * a * a + ga * a, hab * a * b], [hab * a * b, hbb * b * b + gb * b]])
-        if np.max(np.abs(g)) < 1e-9 * max(1.0, abs(f0)):
+        if np.max(np.abs(g)) < 1e-13 * max(1.0, abs(f0)):
             break
         step = None
         if h[0, 0] < 0 and np.linalg.det(h) > 0:
@@ -150,11 +156,9 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
         if not improved:
             break
         moved = np.max(np.abs(cand - x))
-        x, f_prev, f0 = cand, f0, f1
-        # Stop when the likelihood no longer improves: along a flat ridge or at
-        # a boundary, further steps change the shrunk rates by far less than
-        # their own precision.
-        if moved < 1e-10 or abs(f0 - f_prev) <= 1e-12 * max(1.0, abs(f0)):
+        x, f0 = cand, f1
+        # A flat likelihood stops rising long before the parameters settle.
+        if moved < 1e-9:
             break
     return math.exp(x[0]), math.exp(x[1])
 
@@ -169,6 +173,7 @@ PRIOR_SCHEMA = "advertiser_id string, alpha double, beta double"
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     if int(pdf["products"].sum()) < 2:
         return pd.DataFrame({"advertiser_id": [], "alpha": [], "beta": []})
+    pdf = pdf.sort_values(["clicks", "trials"])  # sums don't depend on the rows' order then
     alpha, beta = fit_beta_binomial(pdf["clicks"].to_numpy(), pdf["trials"].to_numpy(), pdf["products"].to_numpy())
     return pd.DataFrame({"advertiser_id": [pdf["advertiser_id"].iloc[0]], "alpha": [alpha], "beta": [beta]})
 

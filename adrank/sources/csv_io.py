@@ -16,6 +16,9 @@ from adrank.schemas import CTR_RANKING, MODEL_CTR, MODEL_VIEWS, VIEW_RANKING
 
 RANKING_SCHEMAS = {MODEL_VIEWS: VIEW_RANKING, MODEL_CTR: CTR_RANKING}
 
+# Written and read alike, so that ids keep outer spaces, quotes, backslashes and line breaks.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
 
 def ranking_csv_path(root: str, model: str, rec_date: str | dt.date) -> str:
     return f"{root.rstrip('/')}/{model}/rec_date={as_date(rec_date).isoformat()}"
@@ -34,7 +37,7 @@ def write_ranking_csv(ranking: DataFrame, root: str, model: str, rec_date: str |
         ranking.select(*cols)
         .orderBy("advertiser_id", "rank")
         .write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, **EXACT_TEXT)
         .csv(path)
     )
     return path
@@ -48,8 +51,7 @@ def read_ranking_csv(spark: SparkSession, root: str, model: str, rec_date: str |
     """
     return (
         spark.read.schema(RANKING_SCHEMAS[model])
-        .option("header", True)
-        .option("mode", "FAILFAST")
+        .options(header=True, multiLine=True, mode="FAILFAST", **EXACT_TEXT)
         .option("positiveInf", "inf")
         .option("negativeInf", "-inf")
         .csv(ranking_csv_path(root, model, rec_date))

@@ -92,7 +92,7 @@ class HistoryStore:
     def insert_dates(self, model: str, rows: DataFrame) -> None:
         """Replace every date present in ``rows`` with those rows; other dates stay."""
         with overwrite_mode(self.spark, "dynamic"):
-            self.rows_for(model, rows).write.insertInto(self.table(model), overwrite=True)
+            self.rows_for(model, rows).hint("rebalance", "rec_date").write.insertInto(self.table(model), overwrite=True)
 
     def replace_date(self, model: str, rows: DataFrame, rec_date: str | dt.date) -> None:
         """Replace one date of a model with ``rows`` (which may be empty)."""
@@ -131,7 +131,8 @@ class HistoryStore:
             present = set(present) & set(wanted)
         if present:
             with overwrite_mode(self.spark, "dynamic"):
-                rows.where(F.col("rec_date").isin(*sorted(present))).write.insertInto(self.table(model), overwrite=True)
+                dated = rows.where(F.col("rec_date").isin(*sorted(present)))
+                dated.hint("rebalance", "rec_date").write.insertInto(self.table(model), overwrite=True)
         empty = self.spark.createDataFrame([], rows.schema)
         for d in wanted:
             if d not in present:

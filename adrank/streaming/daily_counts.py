@@ -9,22 +9,19 @@ store, codegen), grouped by (close time, day, advertiser, product). To make
 the watermark follow *arrival* rather than the day being counted, the query
 unions two branches of the same source, each with its own watermark:
 
-* the counted rows, with event time = their day's close time and a watermark
-  so loose that it never binds;
+* the counted rows, with event time = their day's close time;
 * a "clock" branch carrying every arriving row's ``logged_at`` as event time
   (watermark: ``ARRIVAL_SLACK``), whose rows are then filtered out.
 
-With the ``max`` multiple-watermark policy the query's watermark is the
-arrival clock, so a (day, advertiser, product) group is appended exactly
-once, when arrival time passes the day's close. A row carrying a valid but
-far-future day cannot push the watermark ahead and drop other days' rows.
+The query's watermark is the smaller of both. A day's close lies after the
+arrival of the rows that count for it, so that is the arrival clock, and a (day,
+advertiser, product) group is appended exactly once, when arrival time passes
+the day's close. A row carrying a valid but far-future day moves only the larger
+one and drops nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +32,6 @@ from adrank.schemas import AD_EVENTS, CLICK, IMPRESSION, PRODUCT_VIEWS
 # How far arrival order may be out of order before the watermark drops a row.
 ARRIVAL_SLACK = "1 hour"
 
-# The counted branch's own watermark delay; it only has to exceed any distance
-# between a day's close and the arrival clock, so it never decides anything.
-NEVER_BINDS = "3650 days"
-
 # An instant no real row carries (about 146,000 years before 1970), used to
 # drop the clock branch's rows after its watermark has seen them.
 _BEFORE_ANY_ROW = -(2**62)
@@ -49,22 +42,20 @@ AD_COUNT_SCHEMA = "day date, advertiser_id string, product_id string, impression
 
 def read_log_stream(
     spark: SparkSession,
-    folder: str,
+    source: str,
     has_type: bool = False,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """Log files landing in ``folder`` read as a stream with the declared schema, oldest first.
+    """A log read as a stream with the declared schema, oldest files first.
 
-    ``file_glob`` restricts the stream to matching file names (for a folder
-    that holds other tables too).
+    ``source`` is a folder that files land in, or a single file. A stream takes
+    only folders by name, but either as a pattern, so the last letter is written as one.
     """
     reader = spark.readStream.schema(AD_EVENTS if has_type else PRODUCT_VIEWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def _counted(stream: DataFrame, advertisers: DataFrame, has_type: bool) -> DataFrame:
@@ -85,18 +76,14 @@ def _values(has_type: bool) -> list:
 
 
 def closed_day_counts(stream: DataFrame, advertisers: DataFrame, has_type: bool = False) -> DataFrame:
-    """Streaming counts per (day, advertiser, product), appended once each when the day closes.
-
-    The query must run with ``spark.sql.streaming.multipleWatermarkPolicy``
-    set to ``max`` (``start_daily_counts`` does this).
-    """
+    """Streaming counts per (day, advertiser, product), appended once each when the day closes."""
     keys = ["day", "advertiser_id", "product_id"]
     value_cols = ["impressions", "clicks"] if has_type else ["views"]
     counted = (
         _counted(stream, advertisers, has_type)
         .where(before_cutoff("day", "logged_at"))
         .select(cutoff_timestamp("day").alias("close_at"), *keys, *_values(has_type))
-        .withWatermark("close_at", NEVER_BINDS)
+        .withWatermark("close_at", "0 seconds")
     )
     clock = (
         stream.select(
@@ -131,7 +118,6 @@ def start_daily_counts(
     checkpoint: str,
     has_type: bool = False,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     trigger: dict | None = None,
 ):
     """Start the two queries (closed-day counts, late rows); returns both handles.
@@ -142,18 +128,17 @@ def start_daily_counts(
     """
     trig = trigger or {"availableNow": True}
     counts = closed_day_counts(
-        read_log_stream(spark, source, has_type, max_files_per_trigger, file_glob), advertisers, has_type
+        read_log_stream(spark, source, has_type, max_files_per_trigger), advertisers, has_type
+    )
+    late = late_rows(read_log_stream(spark, source, has_type, max_files_per_trigger), advertisers, has_type)
+    q1 = (
+        counts.writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", f"{checkpoint}/counts")
+        .outputMode("append")
+        .trigger(**trig)
+        .start()
     )
-    late = late_rows(read_log_stream(spark, source, has_type, max_files_per_trigger, file_glob), advertisers, has_type)
-    with arrival_watermark(spark):
-        q1 = (
-            counts.writeStream.format("parquet")
-            .option("path", sink)
-            .option("checkpointLocation", f"{checkpoint}/counts")
-            .outputMode("append")
-            .trigger(**trig)
-            .start()
-        )
     q2 = (
         late.writeStream.format("parquet")
         .option("path", late_sink)
@@ -165,22 +150,6 @@ def start_daily_counts(
     return q1, q2
 
 
-@contextmanager
-def arrival_watermark(spark: SparkSession) -> Iterator[None]:
-    """Start queries under the ``max`` watermark policy (kept in each query's checkpoint).
-
-    A query copies the session's settings when it starts, so the caller's
-    setting is restored right after.
-    """
-    key = "spark.sql.streaming.multipleWatermarkPolicy"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "max")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def run_daily_counts(*args, **kwargs) -> None:
     """Run the counting queries over everything available now, then stop."""
     for q in start_daily_counts(*args, **kwargs):

@@ -24,11 +24,10 @@ def start_stream_ingest(
     checkpoint: str,
     has_type: bool = False,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     trigger: dict | None = None,
 ):
     """Start the landing stream; returns the query handle."""
-    stream = read_log_stream(spark, source, has_type, max_files_per_trigger, file_glob)
+    stream = read_log_stream(spark, source, has_type, max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

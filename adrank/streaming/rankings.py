@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank.plans.rankings import DEFAULT_K, rank_views
-from adrank.streaming.daily_counts import arrival_watermark, closed_day_counts, read_log_stream
+from adrank.streaming.daily_counts import closed_day_counts, read_log_stream
 from adrank.schemas import VIEW_RANKING
 
 
@@ -25,11 +25,10 @@ def start_stream_rankings(
     checkpoint: str,
     k: int = DEFAULT_K,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     trigger: dict | None = None,
 ):
     """Start the ranking stream; returns the query handle."""
-    counts = closed_day_counts(read_log_stream(spark, source, False, max_files_per_trigger, file_glob), advertisers)
+    counts = closed_day_counts(read_log_stream(spark, source, False, max_files_per_trigger), advertisers)
 
     def write_closed_days(batch: DataFrame, batch_id: int) -> None:
         ranked = rank_views(batch, k)
@@ -40,14 +39,13 @@ def start_stream_rankings(
             .parquet(history)
         )
 
-    with arrival_watermark(spark):
-        return (
-            counts.writeStream.foreachBatch(write_closed_days)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+    return (
+        counts.writeStream.foreachBatch(write_closed_days)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
 
 
 def read_stream_rankings(spark: SparkSession, history: str) -> DataFrame:
