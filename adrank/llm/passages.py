@@ -90,26 +90,31 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_lines(docs: DataFrame, place: Column, lines: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar lines among ``lines (id, at, bands)`` that share a band.
+    """Links ``(a, b)`` between similar lines among ``lines (id, n, at, bands)`` that share a band.
 
-    Each line is compared with the first of its band. Those that aren't like it are compared with
-    all others of the band: lines that are like the first are connected by it already.
+    A band's lines are compared with its most frequent one, not with each other: all that are like it
+    are connected by it. Those that aren't like it do the same among themselves, until a round links
+    nothing. So the work grows with the lines, also where very many are variants of one.
     """
-    keys = lines.select("id", F.posexplode("bands").alias("band", "key"))
-    firsts = keys.groupBy("band", "key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    shared = staged(keys.join(firsts, ["band", "key"]).select("band", "key", "id", "first"), "bands")
-    wanted = lines.join(shared.select("id").distinct(), "id").select("id", "at.*")
+    keys = lines.select("id", "n", F.posexplode("bands").alias("band", "key"))
+    several = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    rest = staged(keys.join(several, ["band", "key"]), "bands")
+    wanted = lines.join(rest.select("id").distinct(), "id").select("id", "at.*")
     texts = staged(
         docs.select(place.alias("place"), "text")
         .join(wanted, "place")
         .select("id", F.expr("substring(text, start + 1, end - start)").alias("text")),
         "lines",
     )
-    pairs = shared.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    alike = staged(_alike(pairs.distinct(), texts), "alike")
-    unlike = shared.where("id <> first").join(alike.toDF("id", "first"), ["id", "first"], "left_anti")
-    others = shared.select("band", "key", F.col("id").alias("b")).join(unlike.select("band", "key", F.col("id").alias("a")), ["band", "key"])
-    return alike.union(_alike(others.where("a <> b").select("a", "b").distinct(), texts))
+    links = None
+    while links is None or not found.isEmpty():
+        first = F.max(F.struct("n", "id"))["id"].alias("first")
+        rest = rest.join(rest.groupBy("band", "key").agg(first), ["band", "key"]).where("id <> first")
+        pairs = rest.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+        found = staged(_alike(pairs, texts), "alike")
+        links = found if links is None else links.union(found)
+        rest = staged(rest.join(found.toDF("id", "first"), ["id", "first"], "left_anti").drop("first"), "bands")
+    return links
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -146,7 +151,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, start int, end int, id long, place struct<file:long,row:long>, bands array<long>"
     rows = staged(docs.select(F.col("doc_id").cast("long"), place.alias("place"), "text").mapInArrow(found, schema), "paragraphs")
     lines = rows.where("bands IS NOT NULL").groupBy("id").agg(
-        F.min(F.struct("place", "start", "end")).alias("at"), F.first("bands").alias("bands")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "start", "end")).alias("at"), F.first("bands").alias("bands")
     )
     roots = staged(connected_components(near_lines(docs, place, lines)).withColumnRenamed("node", "id"), "roots")
     owners = rows.groupBy("id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
