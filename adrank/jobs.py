@@ -345,6 +345,17 @@ def recommendation_history(spark: SparkSession, data_dir: str, as_of: str = AS_O
     return reports.recommendation_history(t.top_20(), t.top_20_ctr(), as_of, days)
 
 
+def advertiser_history_documents(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, advertiser: str | None = None
+) -> DataFrame:
+    """Every advertiser's last week of lists as one JSON document each, written and read back; or one advertiser's."""
+    t = _t(spark, data_dir)
+    documents = reports.history_documents(t.top_20(), t.top_20_ctr(), as_of, days, advertiser)
+    path = f"{fresh_work_dir(spark, 'history_documents')}/documents"
+    documents.write.json(path)
+    return spark.read.schema(documents.schema).json(path)
+
+
 def ranking_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored daily list as an ordered product array."""
     t = _t(spark, data_dir)
