@@ -59,11 +59,10 @@ def judged(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataF
     tokens = sites.select(
         "_site", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split("_site", "[^A-Za-z0-9]+")))).alias("token")
     )
-    listed = spark.createDataFrame(
-        [(*rule, rule.regex(), rule.tokens()) for rule in rules],
-        "pattern string, verdict string, rank int, regex string, tokens array<string>",
-    )
-    literal = listed.withColumn("token", F.explode("tokens")).drop("tokens")
+    entries = [(*rule, rule.regex(), token) for rule in rules for token in rule.tokens()]
+    names = ("pattern", "verdict", "rank", "regex", "token")
+    listed = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, entry))) for entry in entries))
+    literal = spark.range(1).select(F.inline(listed))
     seen = tokens.join(literal.select("token").distinct(), "token").groupBy("token").agg(F.count(F.lit(1)).alias("seen"))
     index = (
         literal.join(seen, "token", "left")
