@@ -1,9 +1,10 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
 A paragraph is a line of a text. As passages are also pasted into the middle of lines, a stretch of
-a fixed number of words counts as one too. It begins at an anchor, a word whose hash is the smallest
-around; that depends on nothing but the words near it, so a pasted passage has the same stretches
-wherever it stands. Stretches are compared for equality, lines for similarity too.
+a fixed number of words counts as one too. It begins at an anchor: of any 25 places in a row, the one
+with the smallest hash. That depends on nothing but the words there, so a pasted passage of 49 words
+or more has a stretch in common with every other copy, wherever it stands. Stretches are compared for
+equality, lines for similarity too.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.llm.components import connected_components
@@ -22,8 +23,6 @@ from adrank.llm.tables import located, staged
 SHINGLE = 5
 #: A line has at least so many words; a stretch has exactly so many.
 LEAST = 25
-#: Words on each side among which an anchor's hash is the smallest.
-AROUND = 4
 #: 8 bands of 3 hashes find 99.7 % of the pairs of similarity 0.8, and more of the closer ones.
 BANDS, ROWS = 8, 3
 ALIKE = 0.8
@@ -43,6 +42,15 @@ def bands(found: np.ndarray) -> list[int]:
     return [xxhash.xxh64_intdigest(row.tobytes(), k) - (1 << 63) for k, row in enumerate(least)]
 
 
+def anchors(words: list[bytes]) -> np.ndarray:
+    """Where stretches begin: the place with the smallest hash of three words, among any LEAST places in a row."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    places = len(words) - LEAST + 1
+    mixed = sum(hashes[k : k + places] * _FACTORS[k] for k in range(3))
+    near = np.lib.stride_tricks.sliding_window_view(mixed, min(LEAST, places))
+    return np.unique(near.argmin(axis=1) + np.arange(len(near)))
+
+
 def paragraphs(text: str) -> Iterator[tuple[int, int, int, list[int] | None]]:
     """``(start, end, id, bands)`` in code points, end exclusive; stretches have no bands. Equal words have equal ids."""
     raw = text.encode()
@@ -59,13 +67,12 @@ def paragraphs(text: str) -> Iterator[tuple[int, int, int, list[int] | None]]:
         if b - a >= LEAST:
             key = xxhash.xxh64_intdigest(b" ".join(words[a:b])) - (1 << 63)
             yield starts[a], ends[b - 1], key, bands(shingles(words[a:b]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    edge = np.zeros(AROUND, np.uint64)  # no anchor depends on where the text ends
-    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, hashes, edge]), 2 * AROUND + 1)
-    anchors = np.flatnonzero(near.argmin(axis=1) == AROUND)
-    for a in anchors[anchors <= len(words) - LEAST].tolist():
+    last = None
+    for a in anchors(words).tolist():
         key = xxhash.xxh64_intdigest(b" ".join(words[a : a + LEAST])) - (1 << 63)
-        yield starts[a], ends[a + LEAST - 1], key, None
+        if last is None or key != last[0] or a >= last[1] + LEAST:  # a repeated word or phrase overlaps itself
+            last = key, a
+            yield starts[a], ends[a + LEAST - 1], key, None
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -83,6 +90,26 @@ def jaccard(a: Column, b: Column) -> Column:
     return of(a, b)
 
 
+def rare_shingles(lines: DataFrame) -> DataFrame:
+    """``lines (id, text, ...)`` with ``key``, one row for each of a line's rarest shingles that others have too.
+
+    So many that two lines of similarity ALIKE have one of them in common, whatever else they share.
+    """
+
+    @F.arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py().encode().split()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+    rows = staged(lines.select("id", F.explode(hashed(F.col("text"))).alias("key")), "shingles")
+    rows = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("often")), "key")
+    line = Window.partitionBy("id")
+    rows = rows.select(
+        "*", F.count(F.lit(1)).over(line).alias("size"), F.row_number().over(line.orderBy("often", "key")).alias("place")
+    )
+    rare = rows.where((F.col("place") <= F.col("size") * (1 - ALIKE) + 1 + 1e-9) & (F.col("often") > 1))
+    return lines.drop("text").join(rare.select("id", "key"), "id")
+
+
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
@@ -92,29 +119,37 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_lines(docs: DataFrame, place: Column, lines: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between similar lines among ``lines (id, n, at, bands)`` that share a band.
 
-    A band's lines are compared with its most frequent one, not with each other: all that are like it
-    are connected by it. Those that aren't like it do the same among themselves, until a round links
-    nothing. So the work grows with the lines, also where very many are variants of one.
+    At first each line is compared with the most frequent one of all its bands, which connects the
+    variants of a line however many they are. Bands that still hold lines of several kinds are mostly
+    full of lines around one frequent phrase. Their lines meet again by their rarest shingles, each
+    time with the most frequent line that has the shingle, until a round links nothing. Lines are
+    never compared pair by pair, so a line may stay apart that is like none of those that it met.
     """
-    keys = lines.select("id", "n", F.posexplode("bands").alias("band", "key"))
-    several = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
-    rest = staged(keys.join(several, ["band", "key"]), "bands")
-    wanted = lines.join(rest.select("id").distinct(), "id").select("id", "at.*")
+    keys = staged(lines.select("id", "n", F.posexplode("bands").alias("band", "key")), "keys")
+    several = keys.groupBy("band", "key").agg(F.max(F.struct("n", "id")).alias("first"), F.count(F.lit(1)).alias("size"))
+    shared = staged(keys.join(several.where("size > 1").drop("size"), ["band", "key"]), "bands")
+    wanted = lines.join(shared.select("id").distinct(), "id").select("id", "at.*")
     texts = staged(
         docs.select(place.alias("place"), "text")
         .join(wanted, "place")
         .select("id", F.expr("substring(text, start + 1, end - start)").alias("text")),
         "lines",
     )
-    links = None
-    while links is None or not found.isEmpty():
-        first = F.max(F.struct("n", "id"))["id"].alias("first")
-        rest = rest.join(rest.groupBy("band", "key").agg(first), ["band", "key"]).where("id <> first")
-        pairs = rest.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    best = shared.groupBy("id").agg(F.max("first")["id"].alias("first")).where("id <> first")
+    links = staged(_alike(best.toDF("a", "b"), texts), "alike")
+    shared = shared.join(links.toDF("id", "like"), "id", "left").withColumn("like", F.coalesce("like", "id"))
+    mixed = shared.groupBy("band", "key").agg(F.min("like").alias("low"), F.max("like").alias("high")).where("low <> high")
+    mixed = shared.join(mixed, ["band", "key"]).select("id", "n", "like").distinct()
+    rest = staged(rare_shingles(mixed.join(texts, "id")), "rare")
+    while True:
+        first = rest.groupBy("key").agg(F.max(F.struct("n", "id", "like")).alias("first"))
+        rest = staged(rest.join(first, "key").where("id <> first.id AND like <> first.like"), "rare")
+        pairs = rest.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
         found = staged(_alike(pairs, texts), "alike")
-        links = found if links is None else links.union(found)
-        rest = staged(rest.join(found.toDF("id", "first"), ["id", "first"], "left_anti").drop("first"), "bands")
-    return links
+        if found.isEmpty():
+            return links
+        links = links.union(found)
+        rest = rest.withColumn("b", F.col("first.id")).join(found.toDF("id", "b"), ["id", "b"], "left_anti").drop("b", "first")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
