@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import as_date
 from adrank.operators.cleaning import active_ids
 from adrank.operators.history import typed_history
-from adrank.plans import audits, history_tables, ingest, modeling, pipeline, rankings, reports
+from adrank.plans import audits, history_tables, ingest, modeling, pipeline, rankings, reports, traffic
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS
 from adrank.session import fresh_work_dir
 from adrank.sources import csv_io, jdbc_io
@@ -590,6 +590,22 @@ def forecast_accuracy(
     return modeling.forecast_accuracy(t.product_views(), t.advertisers(), first_target, last_target)
 
 
+def traffic_anomalies(
+    spark: SparkSession, data_dir: str, first: str = "2025-10-15", last: str = SPAN_LAST
+) -> DataFrame:
+    """Days on which an active advertiser's views, impressions or clicks leave their usual level."""
+    t = _t(spark, data_dir)
+    return traffic.traffic_anomalies(t.product_views(), t.ad_events(), t.advertisers(), first, last)
+
+
+def compare_ranking_windows(
+    spark: SparkSession, data_dir: str, first: str = "2025-10-29", last: str = SPAN_LAST
+) -> DataFrame:
+    """Next-day views and clicks of lists built from one day, a week, four weeks or all history."""
+    t = _t(spark, data_dir)
+    return traffic.compare_ranking_windows(t.product_views(), t.ad_events(), t.advertisers(), first, last)
+
+
 # --------------------------------------------------------------------------- streams
 
 

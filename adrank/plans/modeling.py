@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import as_date, calendar_days
+from adrank.functions.dates import as_date, calendar_days, utc_date_of
 from adrank.operators.beta_binomial import fit_priors
 from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows, keep_active, with_day
 from adrank.operators.counting import count_ad_events, count_views
@@ -185,17 +185,18 @@ def view_demand_forecast(
     """Views per active advertiser and product forecast for the day after ``as_of``.
 
     The forecast is an exponentially weighted mean of the ``history_days``
-    daily counts up to ``as_of`` (default: the latest logged day), a missing
-    day counting as zero views, so a product's recent trend weighs most. One
+    daily counts up to ``as_of`` (default: the latest logged day, leaving out
+    rows that are dated after they arrived), a missing day counting as zero views, so a product's recent trend weighs most. One
     aggregation; no per-product state or driver loop.
     """
     if as_of is None:
-        daily = daily_view_counts(views, advertisers)
-        last = daily.select(F.max("day")).scalar()
-    else:
-        end = as_date(as_of)
-        daily = daily_view_counts(views, advertisers, end - dt.timedelta(days=history_days - 1), end)
-        last = F.lit(end)
+        arrived = F.col("day") <= utc_date_of("logged_at")
+        as_of = counted_rows(views, active_ids(advertisers), extra=arrived).agg(F.max("day")).first()[0]
+    if as_of is None:
+        as_of = "1970-01-01"  # no rows, so nothing to forecast either
+    end = as_date(as_of)
+    daily = daily_view_counts(views, advertisers, end - dt.timedelta(days=history_days - 1), end)
+    last = F.lit(end)
     decay = 0.5 ** (1.0 / half_life_days)
     norm = sum(decay**j for j in range(history_days))
     age = F.datediff(last, F.col("day"))
