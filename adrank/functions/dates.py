@@ -125,3 +125,8 @@ def calendar_days(start: str | Column, end: str | Column) -> Column:
 def utc_date_of(ts: str | Column = "logged_at") -> Column:
     """Calendar date (UTC) of an instant, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def drop_day(ts: str | Column = "logged_at") -> Column:
+    """The day whose run is the first to see a row that landed at ``ts``: its run starts the next day at 01:00 UTC."""
+    return F.date_from_unix_date(F.floor((F.unix_micros(_col(ts)) - MICROS_PER_HOUR) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -22,7 +22,18 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import as_date
 from adrank.operators.cleaning import active_ids
 from adrank.operators.history import typed_history
-from adrank.plans import audits, history_tables, ingest, modeling, pipeline, rankings, reports, traffic
+from adrank.plans import (
+    audits,
+    click_ranking,
+    history_tables,
+    ingest,
+    modeling,
+    pipeline,
+    rankings,
+    reports,
+    service,
+    traffic,
+)
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS
 from adrank.session import fresh_work_dir
 from adrank.sources import csv_io, jdbc_io
@@ -190,6 +201,18 @@ def catch_up_missing_days(
     )
 
 
+def replay_daily_service(
+    spark: SparkSession, data_dir: str, first: str = SPAN_FIRST, last: str = SPAN_LAST, k: int = K
+) -> DataFrame:
+    """Land, rank and store each day as its run saw it, then report each run's last seven days from that history."""
+    t = _t(spark, data_dir)
+    work = fresh_work_dir(spark, "service")
+    store = HistoryStore(spark, f"{work}/history").create()
+    logs = t.product_views(), t.ad_events(), t.advertisers()
+    service.run_days(*logs, first, last, store, f"{work}/landed", f"{work}/staging", k=k)
+    return service.weekly_reports(store, _next(first), _next(last))
+
+
 def late_data_restatement(
     spark: SparkSession, data_dir: str, first: str = SPAN_FIRST, last: str = SPAN_LAST, k: int = K
 ) -> DataFrame:
@@ -576,6 +599,22 @@ def learned_click_model(
     return modeling.learned_click_model(t.ad_events(), t.advertisers(), train_last, test_first, test_last)
 
 
+def next_day_click_ranking(
+    spark: SparkSession, data_dir: str, first: str = "2025-11-16", last: str = SPAN_LAST, k: int = K
+) -> DataFrame:
+    """Daily lists of the products expected to draw the most clicks, with the clicks that they drew."""
+    t = _t(spark, data_dir)
+    return click_ranking.next_day_click_ranking(t.product_views(), t.ad_events(), t.advertisers(), first, last, k)
+
+
+def compare_click_rankings(
+    spark: SparkSession, data_dir: str, first: str = "2025-11-16", last: str = SPAN_LAST, k: int = K
+) -> DataFrame:
+    """Clicks drawn by the learned daily lists beside those of both simple models."""
+    t = _t(spark, data_dir)
+    return click_ranking.compare_click_rankings(t.product_views(), t.ad_events(), t.advertisers(), first, last, k)
+
+
 def view_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day views per active advertiser and product."""
     t = _t(spark, data_dir)
@@ -613,10 +652,10 @@ def _stream_counts(spark: SparkSession, data_dir: str, has_type: bool) -> DataFr
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "stream_counts")
     name = "ad_events" if has_type else "product_views"
-    stream_counts.run_daily_counts(
-        spark, t.path(name), t.advertisers(), f"{work}/counts", f"{work}/late", f"{work}/checkpoint",
-        has_type=has_type,
-    )
+    args = spark, t.path(name), t.advertisers(), f"{work}/counts", f"{work}/late", f"{work}/checkpoint", has_type
+    stream_counts.run_daily_counts(*args)
+    stream_counts.end_input(spark, f"{work}/checkpoint")
+    stream_counts.run_daily_counts(*args)
     return stream_counts.read_counts(spark, f"{work}/counts", has_type)
 
 
@@ -636,10 +675,10 @@ def stream_daily_rankings(spark: SparkSession, data_dir: str, k: int = K) -> Dat
     """Each closed day's most-viewed top k per active advertiser, written from a stream."""
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "stream_rankings")
-    q = stream_rankings.start_stream_rankings(
-        spark, t.path("product_views"), t.advertisers(), f"{work}/history", f"{work}/checkpoint", k
-    )
-    q.awaitTermination()
+    args = spark, t.path("product_views"), t.advertisers(), f"{work}/history", f"{work}/checkpoint", k
+    stream_rankings.start_stream_rankings(*args).awaitTermination()
+    stream_counts.end_input(spark, f"{work}/checkpoint")
+    stream_rankings.start_stream_rankings(*args).awaitTermination()
     return stream_rankings.read_stream_rankings(spark, f"{work}/history")
 
 

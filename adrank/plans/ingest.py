@@ -10,9 +10,12 @@ one side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.dates import as_date, cutoff_instant, drop_day
 from adrank.operators.cleaning import split_valid
 
 
@@ -44,6 +47,34 @@ def ingest_log(
     return read_landed(log.sparkSession, valid_path, has_type)
 
 
+def land_runs(
+    log: DataFrame,
+    valid_path: str,
+    quarantine_path: str,
+    last: str | dt.date,
+    since: str | dt.date | None = None,
+    has_type: bool = False,
+) -> DataFrame:
+    """Land the rows that the runs for the days ``since`` to ``last`` see first, one drop per run.
+
+    Without ``since`` everything that landed before the run for ``last`` is taken. A drop that is
+    delivered again replaces itself. Returns all rows landed so far.
+    """
+    rows = log.where(F.col("logged_at") < F.lit(cutoff_instant(last)))
+    if since is not None:
+        rows = rows.where(F.col("logged_at") >= F.lit(cutoff_instant(as_date(since) - dt.timedelta(days=1))))
+    for part, path in zip(split_valid(rows, has_type), (valid_path, quarantine_path)):
+        (
+            part.withColumn("drop", drop_day())
+            .hint("rebalance", "drop")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("drop")
+            .parquet(path)
+        )
+    return read_landed(log.sparkSession, valid_path, has_type)
+
+
 def read_landed(spark, valid_path: str, has_type: bool = False) -> DataFrame:
     """A landed log with its columns in the documented order."""
     cols = ["advertiser_id", "product_id"] + (["type"] if has_type else []) + ["day", "logged_at"]

@@ -168,12 +168,16 @@ def backfill(
     """
     days = _span(first, last)
     ranked = _ranked_days(views, ads, advertisers, {m: days for m in MODELS}, k)
-    staged = stage(ranked, staging_path)
-    rec_dates = [d + dt.timedelta(days=1) for d in days]
+    store_all(store, stage(ranked, staging_path), first, last)
+    return store_rows(store, days[0] + dt.timedelta(days=1), days[-1] + dt.timedelta(days=1))
+
+
+def store_all(store: HistoryStore, staged: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
+    """Replace the lists of both models for every run day in ``[first, last]`` with those in ``staged``."""
+    rec_dates = [d + dt.timedelta(days=1) for d in _span(first, last)]
     present = _present_dates(staged)
     for model in MODELS:
         store.replace_dates(model, staged, rec_dates, present[model])
-    return store_rows(store, rec_dates[0], rec_dates[-1])
 
 
 def missing_dates(

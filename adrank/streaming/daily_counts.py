@@ -18,6 +18,10 @@ arrival of the rows that count for it, so that is the arrival clock, and a (day,
 advertiser, product) group is appended exactly once, when arrival time passes
 the day's close. A row carrying a valid but far-future day moves only the larger
 one and drops nothing.
+
+The last days stay open as long as rows may still come. When a log is complete,
+``end_input`` says so: a mark, read by both branches, moves both watermarks past
+every day, so the next run appends what is left.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ ARRIVAL_SLACK = "1 hour"
 # An instant no real row carries (about 146,000 years before 1970), used to
 # drop the clock branch's rows after its watermark has seen them.
 _BEFORE_ANY_ROW = -(2**62)
+# As far after 1970: the arrival time of the mark that ends the input.
+_AFTER_ANY_ROW = 2**62
 
 VIEW_COUNT_SCHEMA = "day date, advertiser_id string, product_id string, views long"
 AD_COUNT_SCHEMA = "day date, advertiser_id string, product_id string, impressions long, clicks long"
@@ -75,24 +81,45 @@ def _values(has_type: bool) -> list:
     return [F.lit(1).cast("long").alias("views")]
 
 
-def closed_day_counts(stream: DataFrame, advertisers: DataFrame, has_type: bool = False) -> DataFrame:
+def end_input(spark: SparkSession, checkpoint: str) -> None:
+    """Say that the log is complete, so that the next run on ``checkpoint`` closes every day."""
+    ended = spark.range(1).select(F.timestamp_micros(F.lit(_AFTER_ANY_ROW)).alias("close_at"))
+    ended.write.mode("append").parquet(f"{checkpoint}/ended")
+
+
+def _end_marks(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The marks that ``end_input`` leaves, as a stream; none at first."""
+    path = f"{checkpoint}/ended"
+    spark.createDataFrame([], "close_at timestamp").write.mode("ignore").parquet(path)
+    return spark.readStream.schema("close_at timestamp").parquet(path)
+
+
+def closed_day_counts(stream: DataFrame, advertisers: DataFrame, checkpoint: str, has_type: bool = False) -> DataFrame:
     """Streaming counts per (day, advertiser, product), appended once each when the day closes."""
     keys = ["day", "advertiser_id", "product_id"]
     value_cols = ["impressions", "clicks"] if has_type else ["views"]
+    marks = _end_marks(stream.sparkSession, checkpoint)
+
+    def timed(rows: DataFrame) -> DataFrame:
+        """Rows that are there for their ``close_at`` only."""
+        return rows.select(
+            "close_at",
+            F.lit(None).cast("date").alias("day"),
+            F.lit(None).cast("string").alias("advertiser_id"),
+            F.lit(None).cast("string").alias("product_id"),
+            *[F.lit(0).cast("long").alias(c) for c in value_cols],
+        )
+
     counted = (
         _counted(stream, advertisers, has_type)
         .where(before_cutoff("day", "logged_at"))
         .select(cutoff_timestamp("day").alias("close_at"), *keys, *_values(has_type))
+        .unionByName(timed(marks))
         .withWatermark("close_at", "0 seconds")
+        .where(F.unix_micros("close_at") < F.lit(_AFTER_ANY_ROW))
     )
     clock = (
-        stream.select(
-            F.col("logged_at").alias("close_at"),
-            F.lit(None).cast("date").alias("day"),
-            F.lit(None).cast("string").alias("advertiser_id"),
-            F.lit(None).cast("string").alias("product_id"),
-            *[F.lit(0).cast("long").alias(c) for c in value_cols],
-        )
+        timed(stream.select(F.col("logged_at").alias("close_at")).unionByName(marks))
         .withWatermark("close_at", ARRIVAL_SLACK)
         .where(F.unix_micros("close_at") < F.lit(_BEFORE_ANY_ROW))
     )
@@ -128,7 +155,7 @@ def start_daily_counts(
     """
     trig = trigger or {"availableNow": True}
     counts = closed_day_counts(
-        read_log_stream(spark, source, has_type, max_files_per_trigger), advertisers, has_type
+        read_log_stream(spark, source, has_type, max_files_per_trigger), advertisers, checkpoint, has_type
     )
     late = late_rows(read_log_stream(spark, source, has_type, max_files_per_trigger), advertisers, has_type)
     q1 = (

@@ -28,7 +28,7 @@ def start_stream_rankings(
     trigger: dict | None = None,
 ):
     """Start the ranking stream; returns the query handle."""
-    counts = closed_day_counts(read_log_stream(spark, source, False, max_files_per_trigger), advertisers)
+    counts = closed_day_counts(read_log_stream(spark, source, False, max_files_per_trigger), advertisers, checkpoint)
 
     def write_closed_days(batch: DataFrame, batch_id: int) -> None:
         ranked = rank_views(batch, k)

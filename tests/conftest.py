@@ -55,12 +55,12 @@ def _norm(v):
         if math.isinf(v) or math.isnan(v):
             return ("f", str(v))
         return ("f", float(f"{v:.9g}"))
+    if hasattr(v, "asDict"):  # a struct, which DuckDB returns as a dict
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -82,6 +82,23 @@ def test_counts_close_on_arrival_and_route_late_rows(spark, tmp_path):
     assert again == got
 
 
+def test_the_last_days_close_when_the_input_has_ended(spark, tmp_path):
+    rows = BATCHES[0] + BATCHES[1]
+    spark.createDataFrame(rows, PRODUCT_VIEWS).write.parquet(str(tmp_path / "log"))
+    allow = spark.createDataFrame([("A",), ("B",)], ADVERTISERS)
+    args = (spark, str(tmp_path / "log"), allow, *(str(tmp_path / p) for p in ("counts", "late", "ckpt")))
+
+    def days():
+        return sorted((r.day.isoformat(), r.product_id, r.views) for r in daily_counts.read_counts(spark, args[3]).collect())
+
+    daily_counts.run_daily_counts(*args)
+    closed = [("2025-03-01", "p1", 3), ("2025-03-01", "p2", 1)]
+    assert days() == closed
+    daily_counts.end_input(spark, args[5])
+    daily_counts.run_daily_counts(*args)
+    assert days() == closed + [("2025-03-02", "p1", 1), ("2025-03-02", "p3", 1), ("2025-03-20", "p7", 1)]
+
+
 def test_rankings_and_landing_streams(spark, tmp_path):
     source = tmp_path / "landing"
     source.mkdir()
