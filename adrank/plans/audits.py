@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import as_date, before_cutoff, calendar_days, parse_log_day, stored_rec_date
+from adrank.functions.dates import as_date, before_cutoff, calendar_days, parse_log_day, stored_rec_date, utc_date_of
 from adrank.functions.rates import ctr_ratio, ctr_share
 from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows, with_day
 from adrank.operators.counting import count_ad_events, count_views
@@ -486,19 +486,24 @@ def advertiser_activity_gaps(views: DataFrame, ads: DataFrame, advertisers: Data
     checkpointed (they are tiny next to the logs) and give both the span (two
     scalar subqueries) and the active days. Each listed advertiser's calendar
     is generated from the span and the active days are removed with an anti
-    join, so the work is bounded by advertisers times days.
+    join, so the work is bounded by advertisers times days. A day before any
+    row landed, or one that only rows dated after their arrival have, does not
+    stretch the span.
     """
     checkpoint_root(views.sparkSession)
     active = active_ids(advertisers)
+    arrival = utc_date_of("logged_at").alias("arrival")
     events = (
         with_day(views)
-        .select("day", "advertiser_id")
-        .unionByName(with_day(ad_type_rows(ads)).select("day", "advertiser_id"))
-        .distinct()
+        .select("day", "advertiser_id", arrival)
+        .unionByName(with_day(ad_type_rows(ads)).select("day", "advertiser_id", arrival))
+        .groupBy("day", "advertiser_id")
+        .agg(F.min("arrival").alias("earliest"), F.max("arrival").alias("latest"))
         .checkpoint()
     )
     seen = events.join(active, "advertiser_id", "left_semi")
-    first, last = events.select(F.min("day")).scalar(), events.select(F.max("day")).scalar()
+    first = events.select(F.greatest(F.min("day"), F.min("earliest"))).scalar()
+    last = events.where("day <= latest").select(F.max("day")).scalar()
     calendar = active.select("advertiser_id", F.explode(calendar_days(first, last)).alias("day"))
     return calendar.join(seen, ["advertiser_id", "day"], "left_anti")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date, calendar_days, utc_date_of
@@ -22,6 +22,7 @@ from adrank.operators.counting import count_ad_events, count_views
 from adrank.operators.topk import top_k
 from adrank.plans.rankings import DEFAULT_K, daily_view_counts, view_order
 from adrank.schemas import CLICK
+from adrank.session import checkpoint_root
 
 
 def product_variety_by_day(views: DataFrame, advertisers: DataFrame) -> DataFrame:
@@ -117,61 +118,73 @@ def smoothed_ctr_ranking(ads: DataFrame, advertisers: DataFrame, k: int = DEFAUL
     return ranked.select("advertiser_id", "product_id", "clicks", "trials", "alpha", "beta", "score", "rank")
 
 
+def _known(train: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The products of ``wanted`` with the clicks and trials that they and their advertisers have in ``train``."""
+    priors = fit_priors(train).select("advertiser_id", (F.col("alpha") + F.col("beta")).alias("strength"))
+    advertisers = train.groupBy("advertiser_id").agg(F.sum("clicks").alias("all_clicks"), F.sum("trials").alias("all_trials"))
+    overall = train.select(F.sum("clicks") / F.sum("trials")).scalar()
+    found = wanted.join(train, ["advertiser_id", "product_id"], "left")
+    found = found.join(advertisers, "advertiser_id", "left").join(priors, "advertiser_id", "left")
+    found = found.fillna(0, ["clicks", "trials", "all_clicks", "all_trials"])
+    return found.withColumn("overall", F.coalesce(overall, F.lit(0.0)))
+
+
+def _click_probability(least: float) -> Column:
+    """A product's click share drawn toward its advertiser's, and that toward the overall one.
+
+    Each is drawn with the weight of ``least`` events, or of the fitted prior if that is stronger.
+    """
+    share = (F.col("all_clicks") + least * F.col("overall")) / (F.col("all_trials") + least)
+    strength = F.greatest("strength", F.lit(least))
+    return (F.col("clicks") + strength * share) / (F.col("trials") + strength)
+
+
 def learned_click_model(
     ads: DataFrame,
     advertisers: DataFrame,
     train_last: str | dt.date,
     test_first: str | dt.date,
     test_last: str | dt.date,
-    min_prior_strength: float = 20.0,
+    strengths: tuple[float, ...] = (5.0, 20.0, 80.0, 320.0, 1280.0),
+    held_days: int = 14,
 ) -> DataFrame:
     """Click probability per product learned from days up to ``train_last``, scored on test days.
 
-    The model is hierarchical: each advertiser's products share a beta prior
-    fitted on training events, a product's probability is its posterior mean
-    ``(clicks + alpha) / (trials + alpha + beta)``, a product unseen in
-    training gets the prior mean, and an advertiser without a prior gets its
-    training click share (or the overall share). Test rows are only counted,
-    never used for fitting.
-
-    The prior keeps its fitted mean but is given at least
-    ``min_prior_strength`` pseudo-events: on sparse data the likelihood can
-    push alpha + beta towards zero, and a product seen once would then be
-    predicted at 0 or 1.
+    The model is hierarchical: products share a beta prior with those of their advertiser, and
+    advertisers are drawn toward the overall share, so one without any click is not predicted at 0.
+    How strongly is the one of ``strengths`` that predicts the last ``held_days`` training days best
+    from those before. Test rows are only counted.
     """
-    train = _clicks_and_trials(ads, advertisers, None, train_last)
-    test = _clicks_and_trials(ads, advertisers, test_first, test_last).select(
-        "advertiser_id",
-        "product_id",
-        F.col("trials").alias("test_events"),
-        F.col("clicks").alias("test_clicks"),
+    checkpoint_root(ads.sparkSession)
+    split = F.lit(as_date(train_last) - dt.timedelta(days=held_days))
+    part = (
+        F.when(F.col("day") <= split, "early")
+        .when(F.col("day") <= F.lit(as_date(train_last)), "held")
+        .when(F.col("day") >= F.lit(as_date(test_first)), "test")
     )
-    strength = F.col("alpha") + F.col("beta")
-    floor = F.greatest(strength, F.lit(float(min_prior_strength)))
-    priors = fit_priors(train).select(
-        "advertiser_id",
-        (F.col("alpha") / strength * floor).alias("alpha"),
-        (F.col("beta") / strength * floor).alias("beta"),
+    rows = counted_rows(ad_type_rows(ads), active_ids(advertisers), None, test_last).withColumn("part", part)
+    product = ["advertiser_id", "product_id"]
+    counts = (
+        count_ad_events(rows.where("part IS NOT NULL"), ["part", *product])
+        .select("part", *product, "clicks", (F.col("clicks") + F.col("impressions")).alias("trials"))
+        .checkpoint()
     )
-    adv_share = train.groupBy("advertiser_id").agg((F.sum("clicks") / F.sum("trials")).alias("adv_share"))
-    overall = train.select(F.sum("clicks") / F.sum("trials")).scalar()
-    joined = (
-        test.join(
-            train.select("advertiser_id", "product_id", "clicks", "trials"), ["advertiser_id", "product_id"], "left"
+
+    def counted(name: str) -> DataFrame:
+        return counts.where(F.col("part") == name).select(
+            *product, F.col("trials").cast("long").alias("test_events"), F.col("clicks").cast("long").alias("test_clicks")
         )
-        .join(priors, "advertiser_id", "left")
-        .join(adv_share, "advertiser_id", "left")
-    )
-    posterior = (F.coalesce("clicks", F.lit(0)) + F.col("alpha")) / (
-        F.coalesce("trials", F.lit(0)) + F.col("alpha") + F.col("beta")
-    )
-    p = F.coalesce(posterior, F.col("adv_share"), overall, F.lit(0.0))
-    return joined.select(
-        "advertiser_id",
-        "product_id",
-        F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).cast("double").alias("p_click"),
-        F.col("test_events").cast("long").alias("test_events"),
-        F.col("test_clicks").cast("long").alias("test_clicks"),
+
+    def log_loss(p: Column) -> Column:
+        p = F.greatest(F.least(p, F.lit(1 - 1e-9)), F.lit(1e-9))
+        return -F.sum(F.col("test_clicks") * F.ln(p) + (F.col("test_events") - F.col("test_clicks")) * F.ln(1 - p))
+
+    held = _known(counts.where("part = 'early'").drop("part"), counted("held"))
+    losses = held.agg(*(log_loss(_click_probability(s)) for s in strengths)).first()
+    best = min(zip(losses, strengths))[1] if losses[0] is not None else strengths[0]
+    train = counts.where("part <> 'test'").groupBy(*product).agg(F.sum("clicks").alias("clicks"), F.sum("trials").alias("trials"))
+    return _known(train, counted("test")).select(
+        *product, _click_probability(best).alias("p_click"), "test_events", "test_clicks"
     )
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from adrank.plans import modeling, traffic
+from adrank.plans import audits, modeling, traffic
 from adrank.schemas import AD_EVENTS, PRODUCT_VIEWS
 
 DAY = dt.date(2025, 3, 1)
@@ -49,3 +49,21 @@ def test_forecast_ignores_a_row_dated_after_it_arrived(spark, allowed):
     found = modeling.view_demand_forecast(views, allowed).collect()
     assert [(r.product_id, r.forecast_date) for r in found] == [("p", DAY + dt.timedelta(2))]
     assert modeling.view_demand_forecast(views.limit(0), allowed).isEmpty()
+
+
+def test_misdated_rows_do_not_stretch_the_calendar_of_gaps(spark, allowed):
+    views = spark.createDataFrame([view(0), view(2), view(-600_000, logged=1), view(9999, logged=1)], PRODUCT_VIEWS)
+    found = audits.advertiser_activity_gaps(views, spark.createDataFrame([], AD_EVENTS), allowed)
+    assert [tuple(r) for r in found.collect()] == [("A", DAY + dt.timedelta(1))]
+
+
+def test_an_advertiser_without_clicks_is_not_predicted_at_zero(spark):
+    at = dt.datetime(2025, 3, 1, 12)
+    shown = [("A", p, "impression", "2025-03-01", at) for p in "pq" * 20]
+    other = [("B", p, kind, "2025-03-01", at) for p in "pq" for kind in ["click"] + ["impression"] * 9]
+    later = [("A", "p", "click", "2025-03-02", at), ("C", "p", "impression", "2025-03-02", at)]
+    ads = spark.createDataFrame(shown + other + later, AD_EVENTS)
+    allow = spark.createDataFrame([("A",), ("B",), ("C",)], "advertiser_id string")
+    found = modeling.learned_click_model(ads, allow, DAY, DAY + dt.timedelta(1), DAY + dt.timedelta(1)).collect()
+    p = {r.advertiser_id: r.p_click for r in found}
+    assert 0 < p["A"] < p["C"] == pytest.approx(2 / 60)
