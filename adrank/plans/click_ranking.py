@@ -48,8 +48,8 @@ def next_day_click_ranking(
 
     A list uses only rows of earlier days that had landed by 01:00 UTC of its day. Expected clicks are
     a linear function of a product's past views, impressions and clicks, recent ones weighing more. It
-    is fitted to the clicks of the ``train_days`` days before ``first``, as known when the first list
-    is made. ``clicks`` are those that the product drew on the day of the list.
+    is fitted to the clicks of the first half of the ``train_days`` days before ``first``, and scaled
+    to what its lists would have drawn in the second half, all as known when the first list is made. ``clicks`` are those that the product drew on the day of the list.
     """
     lo, hi = as_date(first), as_date(last)
     start = lo - dt.timedelta(days=train_days)
@@ -73,17 +73,24 @@ def next_day_click_ranking(
         drawn = known.where("clicks > 0").groupBy(*PRODUCT, F.col("day").alias("target")).agg(F.sum("clicks").alias("clicks"))
         return rows.join(drawn, [*PRODUCT, "target"], "left").fillna(0, ["clicks"])
 
+    def listed(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("expected_clicks", F.greatest(expected, F.lit(0.0))).drop("features")
+        return top_k(rows, ["target", "advertiser_id"], [F.col("expected_clicks").desc(), F.col("product_id").asc()], k)
+
     known = with_clicks(past.where(F.col("target") < F.lit(lo)), counts.where(F.col("seen") < F.lit(lo)))
-    expected = F.lit(0.0)
-    if not known.isEmpty():
-        model = LinearRegression(labelCol="clicks", fitIntercept=False, regParam=1e-4, elasticNetParam=0.0, solver="normal").fit(known)
+    held = F.lit(lo - dt.timedelta(days=train_days // 2))
+    expected, scale, early = F.lit(0.0), 1.0, known.where(F.col("target") < held)
+    if not early.isEmpty():
+        model = LinearRegression(labelCol="clicks", fitIntercept=False, regParam=1e-4, elasticNetParam=0.0, solver="normal").fit(early)
         values = vector_to_array("features")
         expected = sum((values[i] * float(w) for i, w in enumerate(model.coefficients)), F.lit(0.0))
-    scored = past.where(F.col("target") >= F.lit(lo)).select(
-        *PRODUCT, "target", F.greatest(expected, F.lit(0.0)).alias("expected_clicks")
+        # The products at the top of a list are there partly by luck, so they draw less than expected.
+        drawn = listed(known.where(F.col("target") >= held)).select(F.try_divide(F.sum("clicks"), F.sum("expected_clicks")))
+        scale = drawn.first()[0] or 1.0
+    lists = listed(past.where(F.col("target") >= F.lit(lo)))
+    return with_clicks(lists, counts).select(
+        *PRODUCT, "rank", (F.col("expected_clicks") * scale).alias("expected_clicks"), "clicks", F.col("target").alias("rec_date")
     )
-    lists = top_k(scored, ["target", "advertiser_id"], [F.col("expected_clicks").desc(), F.col("product_id").asc()], k)
-    return with_clicks(lists, counts).select(*PRODUCT, "rank", "expected_clicks", "clicks", F.col("target").alias("rec_date"))
 
 
 def compare_click_rankings(

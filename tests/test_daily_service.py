@@ -61,3 +61,9 @@ def test_click_ranking_of_empty_logs_is_empty(spark):
     t = Tables(spark, data_dir("sf0.001"))
     logs = t.product_views().limit(0), t.ad_events().limit(0)
     assert click_ranking.next_day_click_ranking(*logs, t.advertisers(), DAYS[0], DAYS[1]).isEmpty()
+
+
+def test_expected_clicks_are_close_to_those_drawn(spark):
+    rows = jobs.next_day_click_ranking(spark, data_dir("sf0.1"))
+    expected, drawn = rows.agg(F.sum("expected_clicks"), F.sum("clicks")).first()
+    assert abs(expected - drawn) <= 0.3 * drawn
