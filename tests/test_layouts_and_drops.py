@@ -11,8 +11,8 @@ from adrank import jobs
 from adrank.functions.dates import parse_log_day
 from adrank.plans import reports
 from adrank.plans.ingest import ingest_log
-from adrank.schemas import PRODUCT_VIEWS, VIEW_RANKING
-from adrank.sources import csv_io
+from adrank.schemas import MODEL_VIEWS, PRODUCT_VIEWS, VIEW_RANKING
+from adrank.sources import csv_io, jdbc_io
 
 UTC = dt.timezone.utc
 
@@ -30,7 +30,7 @@ def test_streams_take_tables_of_any_layout(spark, tmp_path, files):
     views.repartition(files).write.parquet(str(tmp_path / "product_views.parquet"))
     spark.createDataFrame([("A",)], "advertiser_id string").write.parquet(str(tmp_path / "advertisers.parquet"))
     counts = jobs.stream_daily_view_counts(spark, str(tmp_path))
-    assert counts.where("day < '2025-03-08'").count() == 14 and counts.agg(F.max("views")).first()[0] == 1
+    assert counts.count() == len(ROWS) and counts.agg(F.max("views")).first()[0] == 1
     assert jobs.stream_ingest_quarantine(spark, str(tmp_path)).count() == len(ROWS)
 
 
@@ -71,3 +71,11 @@ def test_history_documents(spark):
     found = reports.history_documents(top_20, ctr, "2025-11-09").collect()
     assert [tuple(r) for r in found] == [("A", {"2025-11-09": ["p2", "p1"]}, {"2025-11-03": ["p3"]})]
     assert reports.history_documents(top_20, ctr, "2025-11-09", advertiser="B").count() == 0
+
+
+def test_ids_too_long_for_the_serving_table_are_left_out(spark, tmp_path):
+    rows = [("A", product, 3, 1, dt.date(2025, 3, 2)) for product in ("p" * 50, "q" * 51)]
+    ranking = spark.createDataFrame(rows, "advertiser_id string, product_id string, views long, rank int, rec_date date")
+    url = f"jdbc:derby:{tmp_path}/serving;create=true"
+    jdbc_io.append_ranking(ranking, MODEL_VIEWS, url)
+    assert [r.product_id for r in jdbc_io.read_serving_table(spark, MODEL_VIEWS, url).collect()] == ["p" * 50]
