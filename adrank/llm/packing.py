@@ -32,20 +32,24 @@ LEAST_CUT = 16
 
 
 class Tokens:
-    """Ids of a text as 16-bit integers. Words recur, so their ids are remembered."""
+    """Ids of a text as 16-bit integers. Words recur, so their ids are remembered.
 
-    def __init__(self, ranks: str):
+    ``added`` are the vocabulary's tokens that stand for themselves, whatever is around them.
+    """
+
+    def __init__(self, ranks: str, added: dict[str, int]):
         pairs = (line.split() for line in ranks.splitlines())
         self.coder = tiktoken.Encoding(
-            "byte_bpe", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+            "byte_bpe", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=added
         )
+        self.added = list(added)
         self.known: dict[str, bytes] = {}
 
     def coded(self, text: str) -> bytes:
-        return np.array(self.coder.encode_ordinary(text), dtype="<u2").tobytes()
+        return np.array(self.coder.encode(text, allowed_special="all"), dtype="<u2").tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if INSIDE.search(text):
+        if INSIDE.search(text) or any(token in text for token in self.added):
             return self.coded(text)
         first, *words = text.split(" ")
         known, out = self.known, [self.coded(first)]
@@ -120,11 +124,11 @@ def pack(sizes: list[int], length: int) -> list[list[tuple[int, int, int]]]:
     return packed
 
 
-def packed_sequences(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def packed_sequences(docs: DataFrame, ranks: str, added: dict[str, int], length: int = 2048, end_id: int = 1) -> DataFrame:
     """The pieces of packed sequences: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
 
     ``ranks`` is the text of a byte-level vocabulary file (a base64 token and its id a line, ids
-    under 65536). A document is its text's ids and then ``end_id``; a null text is empty. ``start``
+    under 65536), ``added`` the ids of the tokens that it has besides. A document is its text's ids and then ``end_id``; a null text is empty. ``start``
     is the piece's place in its document, ``offset`` its place in its sequence, ``ids`` its tokens
     as unsigned little-endian 32-bit integers. Rows with the same doc_id are documents of their own.
     Sequences of less than ``length`` tokens are to be padded, unless they are as long as a power of two.
@@ -133,7 +137,7 @@ def packed_sequences(docs: DataFrame, ranks: str, length: int = 2048, end_id: in
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = Tokens(vocabulary.value), np.array([end_id], "<u2").tobytes()
+        tokens, end = Tokens(vocabulary.value, added), np.array([end_id], "<u2").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text, group in zip(*(batch.column(c) for c in ("doc_id", "text", "group"))):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,15 @@ def byte_ranks(tokenizer_dir: str | None = None) -> str:
         return f.read()
 
 
+def added_tokens(tokenizer_dir: str | None = None) -> dict[str, int]:
+    """The tokens that the vocabulary has besides those of ``byte_ranks``, with their ids."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = packing.packed_sequences(table(spark, data_dir, "documents"), byte_ranks())
+    pieces = packing.packed_sequences(table(spark, data_dir, "documents"), byte_ranks(), added_tokens())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

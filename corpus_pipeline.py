@@ -35,7 +35,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens, as pieces of documents."""
-    return packing.packed_sequences(docs, queries.byte_ranks())
+    return packing.packed_sequences(docs, queries.byte_ranks(), queries.added_tokens())
 
 
 STAGES = [

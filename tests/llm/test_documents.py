@@ -31,6 +31,7 @@ def rows() -> list[tuple]:
         (104, long + " ", "s1", "x", 1),
         (105, long.replace("fox", "cat", 1), "é", "x", 1),
         (106, "Tab\there\n\n and   there x \n ", "s2", "x", 1),
+        (108, "end <|endoftext|> next\n <|endoftext|>two<|endoftext|>  <|endoftext", "s2", "x", 1),
         (107, "mail a@b.com_c@d.org or +1 (212) 555-0100, 4111 1111 1111 1111, 10.0.0.255 and 1.2.3.999", "s2", "x", 1),
     ]
     return plain + odd
@@ -106,10 +107,9 @@ def test_packing(docs, repeated):
     import os
 
     coder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     pieces = defaultdict(list)
     sequences = defaultdict(list)
-    for r in packing.packed_sequences(docs, queries.byte_ranks(), length=256).collect():
+    for r in packing.packed_sequences(docs, queries.byte_ranks(), queries.added_tokens(), length=256).collect():
         ids = np.frombuffer(r.ids, "<u4").tolist()
         assert len(ids) == r.length
         pieces[r.doc_id].append((r.start, ids))
@@ -124,7 +124,7 @@ def test_packing(docs, repeated):
             at += length
         sizes.append(at)
     assert max(sizes) <= 256 and all(256 - s < packing.LEAST_CUT or s & (s - 1) == 0 for s in sizes)
-    assert packing.packed_sequences(repeated, queries.byte_ranks()).count() >= 5
+    assert packing.packed_sequences(repeated, queries.byte_ranks(), queries.added_tokens()).count() >= 5
 
 
 def test_mix_reaches_its_targets(spark):
