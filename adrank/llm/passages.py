@@ -10,6 +10,8 @@ equality, lines for similarity too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ LEAST = 25
 #: 8 bands of 3 hashes find 99.7 % of the pairs of similarity 0.8, and more of the closer ones.
 BANDS, ROWS = 8, 3
 ALIKE = 0.8
+#: Lines that are compared with each other at once.
+HELD = 4096
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -91,23 +95,77 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def rare_shingles(lines: DataFrame) -> DataFrame:
-    """``lines (id, text, ...)`` with ``key``, one row for each of a line's rarest shingles that others have too.
+    """``lines (id, text, like)`` as ``(key, id, like, found, parts)``, one row for each of a line's rarest shingles.
 
     So many that two lines of similarity ALIKE have one of them in common, whatever else they share.
+    ``found`` are all shingles of the line. Keys whose lines all have the same ``like`` are left out.
+    ``parts`` is into how many parts the key's lines are to be dealt.
     """
 
     @F.arrow_udf("array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t.as_py().encode().split()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
-    rows = staged(lines.select("id", F.explode(hashed(F.col("text"))).alias("key")), "shingles")
-    rows = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("often")), "key")
-    line = Window.partitionBy("id")
-    rows = rows.select(
-        "*", F.count(F.lit(1)).over(line).alias("size"), F.row_number().over(line.orderBy("often", "key")).alias("place")
-    )
-    rare = rows.where((F.col("place") <= F.col("size") * (1 - ALIKE) + 1 + 1e-9) & (F.col("often") > 1))
-    return lines.drop("text").join(rare.select("id", "key"), "id")
+    lines = staged(lines.select("id", "like", hashed(F.col("text")).alias("found")), "shingles")
+    rows = lines.select("id", "like", F.size("found").alias("size"), F.explode("found").alias("key"))
+    often = rows.groupBy("key").agg(F.count(F.lit(1)).alias("often"))
+    order = Window.partitionBy("id").orderBy("often", "key")
+    rows = rows.join(often, "key").withColumn("place", F.row_number().over(order))
+    rare = staged(rows.where((F.col("place") <= F.col("size") * (1 - ALIKE) + 1 + 1e-9) & (F.col("often") > 1)).select("key", "id", "like"), "rare")
+    mixed = rare.groupBy("key").agg(F.min("like").alias("low"), F.max("like").alias("high"), F.ceil(F.count(F.lit(1)) / HELD).alias("parts"))
+    return rare.drop("like").join(mixed.where("low <> high").select("key", "parts"), "key").join(lines, "id")
+
+
+def linked(ids: np.ndarray, like: np.ndarray, found: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect all lines of similarity ALIKE; lines with the same ``like`` are connected already.
+
+    Each line is compared with all that it isn't connected with yet, the smallest component first.
+    """
+    kind = np.unique(like, return_inverse=True)[1]
+    sizes = np.array([len(f) for f in found])
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(np.concatenate(found), return_inverse=True)
+    left = np.ones(len(ids), bool)
+    while np.count_nonzero(often := np.bincount(kind[left])) > 1:
+        own = np.where(often > 0, often, len(ids) + 1).argmin()
+        at = np.flatnonzero(left & (kind == own))[0]
+        has = np.zeros(len(values), np.int64)
+        has[codes[starts[at] : starts[at] + sizes[at]]] = 1
+        both = np.add.reduceat(has[codes], starts)
+        near = np.flatnonzero(left & (kind != own) & (both / (sizes + sizes[at] - both) >= ALIKE))
+        kinds, first = np.unique(kind[near], return_index=True)
+        yield from ((int(ids[at]), int(ids[k])) for k in near[first])
+        kind[np.isin(kind, kinds)] = own
+        left[at] = False
+
+
+def linked_by_key(rows: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` among the lines of each key of ``rows``, as given by ``rare_shingles``.
+
+    The lines of a very frequent key are dealt into parts, and any two parts meet in a group of their own.
+    """
+    part, other = F.pmod(F.xxhash64("id"), "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    rows = rows.select("key", "id", "like", "found", part.alias("part"), other.alias("other"))
+    rows = rows.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "like", "found")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (
+            (row, line)
+            for batch in batches
+            for row, *line in zip(
+                zip(*(batch.column(c).to_pylist() for c in ("key", "low", "high"))),
+                batch.column("id").to_pylist(),
+                batch.column("like").to_pylist(),
+                (f.values.to_numpy() for f in batch.column("found")),
+            )
+        )
+        for _, group in groupby(lines, itemgetter(0)):
+            ids, like, found = zip(*(line for _, line in group))
+            if pairs := list(linked(np.array(ids), np.array(like), found)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pairs)], names=["a", "b"])
+
+    group = ["key", "low", "high"]
+    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(links, "a long, b long").distinct()
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -117,13 +175,12 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_lines(docs: DataFrame, place: Column, lines: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between similar lines among ``lines (id, n, at, bands)`` that share a band.
+    """Links ``(a, b)`` that connect all similar lines among ``lines (id, n, at, bands)`` that share a band.
 
     At first each line is compared with the most frequent one of all its bands, which connects the
     variants of a line however many they are. Bands that still hold lines of several kinds are mostly
-    full of lines around one frequent phrase. Their lines meet again by their rarest shingles, each
-    time with the most frequent line that has the shingle, until a round links nothing. Lines are
-    never compared pair by pair, so a line may stay apart that is like none of those that it met.
+    full of lines around one frequent phrase. Their lines meet again by their rarest shingles, where
+    each is compared with all that it isn't connected with.
     """
     keys = staged(lines.select("id", "n", F.posexplode("bands").alias("band", "key")), "keys")
     several = keys.groupBy("band", "key").agg(F.max(F.struct("n", "id")).alias("first"), F.count(F.lit(1)).alias("size"))
@@ -139,17 +196,8 @@ def near_lines(docs: DataFrame, place: Column, lines: DataFrame) -> DataFrame:
     links = staged(_alike(best.toDF("a", "b"), texts), "alike")
     shared = shared.join(links.toDF("id", "like"), "id", "left").withColumn("like", F.coalesce("like", "id"))
     mixed = shared.groupBy("band", "key").agg(F.min("like").alias("low"), F.max("like").alias("high")).where("low <> high")
-    mixed = shared.join(mixed, ["band", "key"]).select("id", "n", "like").distinct()
-    rest = staged(rare_shingles(mixed.join(texts, "id")), "rare")
-    while True:
-        first = rest.groupBy("key").agg(F.max(F.struct("n", "id", "like")).alias("first"))
-        rest = staged(rest.join(first, "key").where("id <> first.id AND like <> first.like"), "rare")
-        pairs = rest.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
-        found = staged(_alike(pairs, texts), "alike")
-        if found.isEmpty():
-            return links
-        links = links.union(found)
-        rest = rest.withColumn("b", F.col("first.id")).join(found.toDF("id", "b"), ["id", "b"], "left_anti").drop("b", "first")
+    mixed = shared.join(mixed, ["band", "key"]).select("id", "like").distinct()
+    return links.union(staged(linked_by_key(rare_shingles(mixed.join(texts, "id"))), "linked"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -213,6 +213,27 @@ def test_repeated_passages(spark):
     assert all(texts[r.doc_id][r.start : r.end] in passage for r in found if r.doc_id < 2)
 
 
+@pytest.mark.parametrize("held", [passages.HELD, 3])
+def test_similar_lines_meet_whatever_else_they_are_like(spark, monkeypatch, held):
+    """B is like A, a frequent line, and like C, which A is not like; many lines end as A does. Also with keys in parts."""
+    monkeypatch.setattr(passages, "HELD", held)
+    draw = np.random.default_rng(5)
+    fresh = lambda n: [f"w{i}" for i in draw.integers(0, 10**6, n)]
+    start, closing = fresh(40), fresh(9)
+    a, b, c = start + closing, start + closing[:4], start[:-1]
+    b, c = b[2:], c[2:]
+    lines = [a, b, c] + [fresh(30) + closing for _ in range(20)]
+    sets = [passages.shingles(" ".join(x).encode().split()) for x in lines]
+    like = lambda x, y: len(np.intersect1d(x, y)) / len(np.union1d(x, y)) >= passages.ALIKE
+    assert like(sets[0], sets[1]) and like(sets[1], sets[2]) and not like(sets[0], sets[2])
+    # All share a band, and A is the most frequent line of it.
+    rows = [(k, " ".join(x), 9 if k == 0 else 1, [7]) for k, x in enumerate(lines)]
+    docs = spark.createDataFrame(rows, "id long, text string, n long, bands array<long>")
+    at = F.struct(F.col("id").alias("place"), F.lit(0).alias("start"), F.length("text").alias("end")).alias("at")
+    found = passages.near_lines(docs, F.col("id"), docs.select("id", "n", at, "bands")).collect()
+    assert {frozenset(r) for r in found} == {frozenset((0, 1)), frozenset((1, 2))}
+
+
 def test_held_out_documents(docs):
     found = docs.select("doc_id", queries.held_out().alias("out")).collect()
     assert {r.doc_id: r.out for r in found} == {r[0]: zlib.crc32(str(r[0]).encode()) % 3 == 1 for r in rows()}
