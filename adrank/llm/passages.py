@@ -4,11 +4,13 @@ A paragraph is a line of a text. As passages are also pasted into the middle of
 a fixed number of words counts as one too. It begins at an anchor: of any 25 places in a row, the one
 with the smallest hash. That depends on nothing but the words there, so a pasted passage of 49 words
 or more has a stretch in common with every other copy, wherever it stands. Stretches are compared for
-equality, lines for similarity too.
+equality, lines for similarity too. Stretches at the ends of a passage are then extended to its ends.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.llm.components import connected_components
-from adrank.llm.tables import located, staged
+from adrank.llm.tables import WORD, located, staged
 
 SHINGLE = 5
 #: A line has at least so many words; a stretch has exactly so many.
@@ -30,6 +32,8 @@ BANDS, ROWS = 8, 3
 ALIKE = 0.8
 #: Lines that are compared with each other at once.
 HELD = 4096
+#: Words around a stretch that may belong to its passage: as many lie before the next stretch, also where words repeat.
+AROUND = 2 * LEAST
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -200,6 +204,83 @@ def near_lines(docs: DataFrame, place: Column, lines: DataFrame) -> DataFrame:
     return links.union(staged(linked_by_key(rare_shingles(mixed.join(texts, "id"))), "linked"))
 
 
+def shared(text: str, other: str, before: bool) -> int:
+    """How many characters of ``text`` hold the words that it has in common with ``other``, from the start or, if ``before``, from the end."""
+    spans, others = [m.span() for m in re.finditer(WORD, text)], re.findall(WORD, other)
+    if before:
+        spans, others = spans[::-1], others[::-1]
+    length = 0
+    for (a, b), word in zip(spans, others):
+        if text[a:b] != word:
+            break
+        length = len(text) - a if before else b
+    return length
+
+
+def with_surroundings(docs: DataFrame, place: Column, stretches: DataFrame) -> DataFrame:
+    """``stretches (place, doc_id, start, end, id, keep_id)`` with the text ``before`` and ``after`` each, AROUND words long."""
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
+                text, spans = text.as_py(), spans.values
+                words = [m.span() for m in re.finditer(WORD, text)]
+                starts = [a for a, _ in words]
+                before, after = [], []
+                for start, end in zip(spans.field("start").to_pylist(), spans.field("end").to_pylist()):
+                    first, last = bisect_left(starts, start), bisect_left(starts, end)
+                    before.append(text[starts[max(0, first - AROUND)] : start])
+                    after.append(text[end : words[min(len(words), last + AROUND) - 1][1]])
+                columns = [spans.field(c) for c in ("doc_id", "start", "end", "id", "keep_id")]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(before, pa.string()), pa.array(after, pa.string())],
+                    names=["doc_id", "start", "end", "id", "keep_id", "before", "after"],
+                )
+
+    spans = stretches.groupBy("place").agg(F.collect_list(F.struct("doc_id", "start", "end", "id", "keep_id")).alias("spans"))
+    rows = docs.select(place.alias("place"), "text").join(spans, "place").select("text", "spans")
+    return rows.mapInArrow(around, "doc_id long, start int, end int, id long, keep_id long, before string, after string")
+
+
+def extended(docs: DataFrame, place: Column, found: DataFrame) -> DataFrame:
+    """``found (place, doc_id, start, end, id, keep_id, line)`` with its stretches extended to the ends of their passages.
+
+    A stretch grows by the words around it that the document that keeps the passage has there too, and
+    there by those that any other has. Stretches between others of their passage stay as they are.
+    """
+
+    @F.arrow_udf("int")
+    def length(text: pa.Array, other: pa.Array, before: pa.Array) -> pa.Array:
+        return pa.array([shared(*row) for row in zip(text.to_pylist(), other.to_pylist(), before.to_pylist())], pa.int32())
+
+    order = Window.partitionBy("place", "keep_id").orderBy("start", "end")
+    inside = (F.lag("end").over(order) >= F.col("start") - 1) & (F.lead("start").over(order) <= F.col("end") + 1)
+    ends = found.where("NOT line").select("id", F.coalesce(inside, F.lit(False)).alias("inside")).where("NOT inside")
+    ends = staged(ends.select("id").distinct(), "ends")
+    some = staged(with_surroundings(docs, place, found.where("NOT line").join(ends, "id", "left_semi")), "surroundings")
+    texts = some.select("id", (F.col("doc_id") == F.col("keep_id")).alias("home"), "before", "after").distinct()
+    kept = texts.where("home").select("id", F.struct("home", "before", "after").alias("a"))
+    others = texts.where("NOT home").select("id", F.struct("home", "before", "after").alias("b"))
+    pairs = kept.join(others, "id").select("id", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
+    grown = pairs.select(
+        "id",
+        "pair.a.*",
+        length(F.col("pair.a.before"), F.col("pair.b.before"), F.lit(True)).alias("left"),
+        length(F.col("pair.a.after"), F.col("pair.b.after"), F.lit(False)).alias("right"),
+    )
+    key = ["id", "home", "before", "after"]
+    grown = grown.groupBy(*key).agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    longer = some.withColumn("home", F.col("doc_id") == F.col("keep_id")).join(grown, key, "left")
+    longer = longer.select(
+        "doc_id",
+        (F.col("start") - F.coalesce("left", F.lit(0))).alias("start"),
+        (F.col("end") + F.coalesce("right", F.lit(0))).alias("end"),
+        "keep_id",
+    )
+    whole = found.where("line").unionByName(found.where("NOT line").join(ends, "id", "left_anti"))
+    return whole.select("doc_id", "start", "end", "keep_id").union(longer)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Paragraphs of ``docs (doc_id, text)`` that occur in several documents: ``(doc_id, start, end, keep_id, removed)``.
 
@@ -217,15 +298,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 rows = [(i, *p) for i, text in enumerate(part.column("text")) for p in paragraphs(text.as_py() or "")]
                 row, start, end, key, keys = zip(*rows) if rows else [()] * 5
                 row = pa.array(row, pa.int64())
-                whole = pa.array([k is None for k in keys], pa.bool_())
-                at = part.column("place").take(pa.compute.if_else(whole, None, row))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(row),
                         pa.array(start, pa.int32()),
                         pa.array(end, pa.int32()),
                         pa.array(key, pa.int64()),
-                        at,
+                        part.column("place").take(row),
                         pa.array(keys, pa.list_(pa.int64())),
                     ],
                     names=["doc_id", "start", "end", "id", "place", "bands"],
@@ -241,8 +320,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     several = owners.join(roots, "id", "left").where("low <> high OR root IS NOT NULL")
     several = staged(several.withColumn("root", F.coalesce("root", "id")), "several")
     keep = several.groupBy("root").agg(F.min("low").alias("keep_id"), F.max("high").alias("high")).where("keep_id <> high")
-    return (
-        rows.select("doc_id", "start", "end", "id")
-        .join(several.join(keep, "root").select("id", "keep_id"), "id")
-        .select("doc_id", "start", "end", "keep_id", (F.col("doc_id") != F.col("keep_id")).alias("removed"))
-    )
+    found = rows.select("place", "doc_id", "start", "end", "id", F.col("bands").isNotNull().alias("line"))
+    found = staged(found.join(several.join(keep, "root").select("id", "keep_id"), "id"), "repeated")
+    return extended(docs, place, found).withColumn("removed", F.col("doc_id") != F.col("keep_id"))

@@ -213,6 +213,21 @@ def test_repeated_passages(spark):
     assert all(texts[r.doc_id][r.start : r.end] in passage for r in found if r.doc_id < 2)
 
 
+def test_passages_are_covered_to_their_ends(spark):
+    """Each copy of a pasted passage, whatever white space it has, and nothing around it."""
+    draw = np.random.default_rng(11)
+    fresh = lambda n: " ".join(f"é{i}" for i in draw.integers(0, 10**9, n))
+    pasted = [fresh(n) for n in (49, 50, 60, 75, 200)] + [" ".join(["again"] * 90)]
+    texts = [f"{fresh(40)} {p} {fresh(30)}" for p in pasted] + [f"{fresh(70)}\t{p.replace(' ', '  ')}\n{fresh(60)}" for p in pasted]
+    texts += [pasted[2]]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        covered = {k for r in found if r.doc_id == i for k in range(r.start, r.end)}
+        words = [m.group() for m in re.finditer(r"\S+", text) if covered.issuperset(range(*m.span()))]
+        assert words == (pasted * 2 + [pasted[2]])[i].split()
+        assert {r.keep_id for r in found if r.doc_id == i} == {i % 6 if i < 12 else 2}
+
+
 @pytest.mark.parametrize("held", [passages.HELD, 3])
 def test_similar_lines_meet_whatever_else_they_are_like(spark, monkeypatch, held):
     """B is like A, a frequent line, and like C, which A is not like; many lines end as A does. Also with keys in parts."""
