@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +48,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _state(stars: DataFrame) -> tuple:
     """Count and order-free hash of the links: equal when a pass has changed nothing."""
     return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first())
+
+
+def smallest_linked(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``size`` positions the smallest that it is linked with."""
+    root = np.arange(size)
+    for a, b in pairs:
+        while (apart := root[a] != root[b]).any():
+            a, b = a[apart], b[apart]
+            high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
+            np.minimum.at(root, high, low)
+            while (root != root[root]).any():
+                root = root[root]
+    return root

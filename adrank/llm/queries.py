@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm import chats, classifier, exact, mixing, packing, passages, personal, quality_rules, simhash, urls
-from adrank.llm.tables import staged, table
+from adrank.llm import (
+    chats,
+    classifier,
+    exact,
+    mixing,
+    packing,
+    passages,
+    periodic,
+    personal,
+    prefix_trie,
+    quality_rules,
+    simhash,
+    urls,
+    vectors,
+)
+from adrank.llm.tables import SPACE, located, staged, table
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +132,83 @@ def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold passages that other documents hold too."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """For each document how many periodic runs it has, the longest one, and digests of all runs and of the text without repeats."""
+    docs, place = located(docs)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACE, " "))
+    rows = docs.select("doc_id", place.alias("place"), F.sha2(words, 256).alias("plain_sha256"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("left"), (-r.period).alias("short"))))
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = periodic.periodic_texts(docs).select(
+        "place",
+        F.size("runs").cast("long").alias("n_runs"),
+        longest.alias("longest"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    length, start, period = F.col("longest.length"), -F.col("longest.left"), -F.col("longest.short")
+    return rows.join(found, "place", "left").select(
+        "doc_id",
+        F.coalesce("n_runs", F.lit(0).cast("long")).alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.coalesce("runs_sha256", F.sha2(F.lit(""), 256)).alias("runs_sha256"),
+        F.coalesce("collapsed_sha256", "plain_sha256").alias("collapsed_sha256"),
+    )
+
+
+#: Ids that are written out at once for a digest.
+IDS = 4096
+
+
+def _digests(ends: DataFrame) -> DataFrame:
+    """``(end_id, ids_sha256)``: a digest of each group's ids in ``ends (conv_id, end_id)``, in order and comma-joined.
+
+    Groups can be large: stretches of their ids are written side by side, and one task then only
+    reads them in order.
+    """
+    ids = F.array_join(F.transform(F.sort_array(F.collect_list("conv_id")), lambda i: i.cast("string")), ",")
+    stretches = ends.groupBy("end_id", F.floor(F.col("conv_id") / IDS).alias("at")).agg(ids.alias("ids"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, digest = None, None
+        for batch in batches:
+            done = []
+            for end_id, ids in zip(batch["end_id"].to_pylist(), batch["ids"].to_pylist()):
+                if end_id != now:
+                    done += [(now, digest.hexdigest())] if digest else []
+                    now, digest = end_id, hashlib.sha256(ids.encode())
+                else:
+                    digest.update(b"," + ids.encode())
+            yield pa.RecordBatch.from_pylist([{"end_id": i, "ids_sha256": d} for i, d in done], schema)
+        if digest:
+            yield pa.RecordBatch.from_pylist([{"end_id": now, "ids_sha256": digest.hexdigest()}], schema)
+
+    schema = pa.schema({"end_id": pa.int64(), "ids_sha256": pa.string()})
+    ordered = stretches.repartition("end_id").sortWithinPartitions("end_id", "at").select("end_id", "ids")
+    return ordered.mapInArrow(hashed, "end_id long, ids_sha256 string")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each beginning that conversations have, how many share it, what keeping it once saves, and a digest of those that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+    return trie.nodes.join(_digests(trie.ends), "end_id", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding how many others are nearly equal to it, and the group of near duplicates that it belongs to."""
+    found = vectors.near_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.components import connected_components
+from adrank.llm.components import connected_components, smallest_linked
 from adrank.llm.tables import located, staged, without
 
 SEED = 42
@@ -102,19 +102,6 @@ def _emitted(prints: np.ndarray, left: np.ndarray, bits: int, balls: dict) -> It
             yield owners[some][:-1][same], owners[some][1:][same]
 
 
-def _merged(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``size`` positions the smallest that it is linked with."""
-    root = np.arange(size)
-    for a, b in pairs:
-        while (apart := root[a] != root[b]).any():
-            a, b = a[apart], b[apart]
-            high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
-    return root
-
-
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints of ``prints (print)`` within ``max_bits`` bits of each other.
 
@@ -137,7 +124,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows["print"].to_numpy()
         pairs = _emitted(own.view(np.uint64), rows["left"].to_numpy(), 64 - lead, {})
-        root = _merged(len(own), pairs)
+        root = smallest_linked(len(own), pairs)
         some = np.flatnonzero(root != np.arange(len(own)))
         return pd.DataFrame({"a": own[some], "b": own[root[some]]})
 
