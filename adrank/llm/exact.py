@@ -23,7 +23,8 @@ BATCH = 1 << 34
 STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "10s",  # after which stores of ended streams free their memory
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition's store reserves several MB of disk
 }
 

@@ -25,8 +25,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 INSIDE = re.compile(r"\s (?!\S)")
 #: Words whose ids a task remembers.
 REMEMBERED = 300_000
-#: Documents in a group, on average.
-GROUP = 1024
+#: Bytes of text in a group, on average.
+GROUP = 1 << 21
+#: Bytes that a document counts besides its text.
+ROW = 64
+#: Documents that a task encodes before it passes their ids on.
+BATCH = 256
 #: Room that isn't worth cutting a document for.
 LEAST_CUT = 16
 
@@ -128,17 +132,18 @@ def packed_sequences(docs: DataFrame, ranks: str, added: dict[str, int], length:
     """The pieces of packed sequences: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
 
     ``ranks`` is the text of a byte-level vocabulary file (a base64 token and its id a line, ids
-    under 65536), ``added`` the ids of the tokens that it has besides. A document is its text's ids and then ``end_id``; a null text is empty. ``start``
-    is the piece's place in its document, ``offset`` its place in its sequence, ``ids`` its tokens
-    as unsigned little-endian 32-bit integers. Rows with the same doc_id are documents of their own.
+    under 65536), ``added`` the ids of the tokens that it has besides. A document is its text's ids
+    and then ``end_id``; a null text is empty. ``start`` is the piece's place in its document,
+    ``offset`` its place in its sequence, ``ids`` its tokens as unsigned little-endian 32-bit integers. Rows with the same doc_id are documents of their own.
     Sequences of less than ``length`` tokens are to be padded, unless they are as long as a power of two.
     """
-    groups = max(1, -(-docs.count() // GROUP))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW)).first()[0]
+    groups = max(1, -(-(size or 0) // GROUP))
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end = Tokens(vocabulary.value, added), np.array([end_id], "<u2").tobytes()
-        for batch in batches:
+        for batch in (b.slice(k, BATCH) for b in batches for k in range(0, b.num_rows, BATCH)):
             rows = []
             for doc_id, text, group in zip(*(batch.column(c) for c in ("doc_id", "text", "group"))):
                 ids = tokens(text.as_py() or "") + end

@@ -24,8 +24,8 @@ from adrank.llm.components import connected_components, smallest_linked
 from adrank.llm.tables import located, staged, without
 
 SEED = 42
-#: Variants that a task holds in memory at once.
-HELD = 1 << 21
+#: Variants that a bucket has on average at most, and those that a task holds in memory at once.
+BUCKET, HELD = 1 << 21, 1 << 19
 #: Shingles whose bits are counted at once.
 BLOCK = 1 << 14
 
@@ -62,12 +62,13 @@ def _flips(bits: int, most: int) -> np.ndarray:
     return np.array([sum(1 << b for b in c) for n in range(most + 1) for c in combinations(range(bits), n)], np.uint64)
 
 
-def _emitted(prints: np.ndarray, left: np.ndarray, bits: int, balls: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of positions in ``prints`` that emit the same variant.
+def _emitted(prints: np.ndarray, left: np.ndarray, bits: int, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of positions in ``prints`` that emit the same variant and differ in ``max_bits`` bits at most.
 
     ``left``: bits that each print may still flip among its last ``bits`` bits. If the variants are
     more than a task should hold, they are taken in two halves by their next bit, and so on.
     """
+    balls: dict[tuple[int, int], np.ndarray] = {}
     stack = [(np.arange(len(prints)), left, bits)]
     while stack:
         at, left, bits = stack.pop()
@@ -99,7 +100,9 @@ def _emitted(prints: np.ndarray, left: np.ndarray, bits: int, balls: dict) -> It
             some = np.flatnonzero(seen[variants & np.uint64(0xFFFF)])
             some = some[np.argsort(variants[some], kind="stable")]
             same = variants[some][1:] == variants[some][:-1]
-            yield owners[some][:-1][same], owners[some][1:][same]
+            a, b = owners[some][:-1][same], owners[some][1:][same]
+            near = np.bitwise_count(prints[a] ^ prints[b]) <= max_bits
+            yield a[near], b[near]
 
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -107,13 +110,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` must be distinct and ``max_bits`` even: then both sides of a pair flip half the bits
     at most, and all that emit one variant are within ``max_bits`` of each other, so a chain through
-    them replaces their pairs. Each link's distance is checked.
+    them replaces their pairs. The distance of each colliding pair is checked before it joins two
+    fingerprints; the links returned lead to the smallest of those joined, which can be further off.
     """
     if max_bits % 2 or max_bits < 2:
         raise ValueError("max_bits must be even and positive")
     half = max_bits // 2
     ball = sum(math.comb(64, n) for n in range(half + 1))
-    lead = min(32, max(0, math.ceil(math.log2(max(1, prints.count() * ball / HELD)))))
+    lead = min(32, max(0, math.ceil(math.log2(max(1, prints.count() * ball / BUCKET)))))
     moves = [F.struct(F.lit(int(m)).cast("long").alias("flip"), F.lit(half - int(m).bit_count()).alias("left")) for m in _flips(lead, half)]
     buckets = prints.select("print", F.explode(F.array(*moves)).alias("move")).select(
         "print",
@@ -123,7 +127,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows["print"].to_numpy()
-        pairs = _emitted(own.view(np.uint64), rows["left"].to_numpy(), 64 - lead, {})
+        pairs = _emitted(own.view(np.uint64), rows["left"].to_numpy(), 64 - lead, max_bits)
         root = smallest_linked(len(own), pairs)
         some = np.flatnonzero(root != np.arange(len(own)))
         return pd.DataFrame({"a": own[some], "b": own[root[some]]})

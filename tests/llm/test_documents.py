@@ -87,10 +87,16 @@ def test_near_links_connect_what_is_near(spark):
 
     expected = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= 4]
     found = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "print long"), 4).collect()
-    assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= 64 for a, b in found)
     assert components(found) == components(expected)
 
 
+def test_colliding_pairs_are_verified():
+    """Of fingerprints that emit more variants than the distance allows, only near ones are paired."""
+    prints = np.array([0, 0b1, 0b1111, 0b11111, 0b111111111], np.uint64)
+    pairs = {(int(a), int(b)) for i, j in simhash._emitted(prints, np.full(5, 3), 12, 4) for a, b in zip(i, j)}
+    assert pairs and all((int(prints[a]) ^ int(prints[b])).bit_count() <= 4 for a, b in pairs)
+
+
 def test_simhash(docs, repeated):
     shingles = ["a b c d", "b c d a", "c d a b", "d a b c", "a b c d"]
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
