@@ -13,7 +13,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -158,27 +157,27 @@ def packed_sequences(docs: DataFrame, ranks: str, added: dict[str, int], length:
         [("doc_id", pa.int64()), ("group", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())]
     )
 
-    def packed(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start", "doc_tokens"], kind="stable", ignore_index=True)
-        sizes = [len(ids) // 2 for ids in rows["ids"]]
-        out = []
-        for number, pieces in enumerate(pack(sizes, length)):
+    def packed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens")])
+        held = [ids.as_py() for ids in rows["ids"]]
+        places, found = [], []
+        for number, pieces in enumerate(pack([len(ids) // 2 for ids in held], length)):
             offset = 0
             for item, start, end in pieces:
-                ids = np.frombuffer(rows.at[item, "ids"], "<u2")[start:end].astype("<u4").tobytes()
-                out.append((item, start, end - start, number, offset, ids))
+                places.append((item, start, end - start, number, offset))
+                found.append(np.frombuffer(held[item], "<u2")[start:end].astype("<u4").tobytes())
                 offset += end - start
-        found = pd.DataFrame(out, columns=["item", "start", "length", "number", "offset", "ids"])
-        own = rows.iloc[found["item"]].reset_index(drop=True)
-        return pd.DataFrame(
+        item, start, size, number, offset = np.array(places, np.int64).reshape(-1, 5).T
+        own = rows.take(pa.array(item))
+        return pa.table(
             {
                 "doc_id": own["doc_id"],
-                "start": own["start"] + found["start"],
-                "length": found["length"],
+                "start": own["start"].to_numpy() + start,
+                "length": size,
                 "doc_tokens": own["doc_tokens"],
-                "sequence_id": own["group"] + groups * found["number"],
-                "offset": found["offset"],
-                "ids": found["ids"],
+                "sequence_id": own["group"].to_numpy() + groups * number,
+                "offset": offset,
+                "ids": pa.array(found, pa.binary()),
             }
         )
 
@@ -190,7 +189,7 @@ def packed_sequences(docs: DataFrame, ranks: str, added: dict[str, int], length:
     return (
         dealt.mapInArrow(tokenised, "doc_id long, group long, start long, doc_tokens long, ids binary")
         .groupBy("group")
-        .applyInPandas(
+        .applyInArrow(
             packed,
             "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
         )

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -125,14 +124,14 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         (F.shiftrightunsigned("print", 64 - lead) if lead else F.lit(0).cast("long")).bitwiseXOR(F.col("move.flip")).alias("bucket"),
     )
 
-    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+    def linked(rows: pa.Table) -> pa.Table:
         own = rows["print"].to_numpy()
         pairs = _emitted(own.view(np.uint64), rows["left"].to_numpy(), 64 - lead, max_bits)
         root = smallest_linked(len(own), pairs)
         some = np.flatnonzero(root != np.arange(len(own)))
-        return pd.DataFrame({"a": own[some], "b": own[root[some]]})
+        return pa.table({"a": own[some], "b": own[root[some]]})
 
-    return buckets.groupBy("bucket").applyInPandas(linked, "a long, b long").distinct()
+    return buckets.groupBy("bucket").applyInArrow(linked, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
