@@ -652,10 +652,9 @@ def _stream_counts(spark: SparkSession, data_dir: str, has_type: bool) -> DataFr
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "stream_counts")
     name = "ad_events" if has_type else "product_views"
-    args = spark, t.path(name), t.advertisers(), f"{work}/counts", f"{work}/late", f"{work}/checkpoint", has_type
-    stream_counts.run_daily_counts(*args)
-    stream_counts.end_input(spark, f"{work}/checkpoint")
-    stream_counts.run_daily_counts(*args)
+    args = t.advertisers(), f"{work}/counts", f"{work}/late", f"{work}/checkpoint", has_type
+    stream_counts.run_daily_counts(spark, t.path(name), *args)
+    stream_counts.end_input(spark, *args)
     return stream_counts.read_counts(spark, f"{work}/counts", has_type)
 
 
@@ -675,10 +674,9 @@ def stream_daily_rankings(spark: SparkSession, data_dir: str, k: int = K) -> Dat
     """Each closed day's most-viewed top k per active advertiser, written from a stream."""
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "stream_rankings")
-    args = spark, t.path("product_views"), t.advertisers(), f"{work}/history", f"{work}/checkpoint", k
-    stream_rankings.start_stream_rankings(*args).awaitTermination()
-    stream_counts.end_input(spark, f"{work}/checkpoint")
-    stream_rankings.start_stream_rankings(*args).awaitTermination()
+    args = t.advertisers(), f"{work}/history", f"{work}/checkpoint", k
+    stream_rankings.start_stream_rankings(spark, t.path("product_views"), *args).awaitTermination()
+    stream_rankings.end_input(spark, *args)
     return stream_rankings.read_stream_rankings(spark, f"{work}/history")
 
 

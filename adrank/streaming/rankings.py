@@ -1,11 +1,8 @@
 """Daily most-viewed rankings written from the counting stream.
 
-The counting stream emits every product of a day in the micro-batch in which
-the arrival watermark passes the day's close, so each micro-batch holds
-complete days. ``foreachBatch`` ranks those days with the
-batch top-k and replaces their ``rec_date`` partitions in the history folder;
-replaying a micro-batch after a restart rewrites the same partitions, so no
-day is ever written twice.
+Each micro-batch emits the days that it closes, complete. They are ranked with
+the batch top-k, and their ``rec_date`` partitions replaced in the history
+folder: a micro-batch that is repeated after a failure writes the same partitions.
 """
 
 from __future__ import annotations
@@ -13,10 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adrank.plans.rankings import DEFAULT_K, rank_views
-from adrank.streaming.daily_counts import closed_day_counts, read_log_stream
+from adrank.streaming.daily_counts import DayCounts, read_log_stream
 from adrank.schemas import VIEW_RANKING
 
 
+def _day_counts(spark: SparkSession, advertisers: DataFrame, checkpoint: str) -> DayCounts:
+    return DayCounts(spark, advertisers, f"{checkpoint}/counts", f"{checkpoint}/late", checkpoint)
+
+
+def _write_ranked(closed: DataFrame, history: str, k: int) -> None:
+    ranked = rank_views(closed, k).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ranked.partitionBy("rec_date").parquet(history)
+
+
 def start_stream_rankings(
     spark: SparkSession,
     source: str,
@@ -28,26 +34,21 @@ def start_stream_rankings(
     trigger: dict | None = None,
 ):
     """Start the ranking stream; returns the query handle."""
-    counts = closed_day_counts(read_log_stream(spark, source, False, max_files_per_trigger), advertisers, checkpoint)
-
-    def write_closed_days(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_views(batch, k)
-        (
-            ranked.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("rec_date")
-            .parquet(history)
-        )
-
+    counts = _day_counts(spark, advertisers, checkpoint)
     return (
-        counts.writeStream.foreachBatch(write_closed_days)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        read_log_stream(spark, source, False, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda rows, batch_id: _write_ranked(counts.take(rows, batch_id), history, k))
+        .option("checkpointLocation", f"{checkpoint}/stream")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def end_input(spark: SparkSession, advertisers: DataFrame, history: str, checkpoint: str, k: int = DEFAULT_K) -> None:
+    """Say that the log is complete: ranks the days that are still open."""
+    _write_ranked(_day_counts(spark, advertisers, checkpoint).end(), history, k)
+
+
 def read_stream_rankings(spark: SparkSession, history: str) -> DataFrame:
     """The rankings written so far, in the documented column order."""
     return spark.read.schema(VIEW_RANKING).parquet(history).select(*VIEW_RANKING.fieldNames())

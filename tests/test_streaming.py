@@ -86,17 +86,48 @@ def test_the_last_days_close_when_the_input_has_ended(spark, tmp_path):
     rows = BATCHES[0] + BATCHES[1]
     spark.createDataFrame(rows, PRODUCT_VIEWS).write.parquet(str(tmp_path / "log"))
     allow = spark.createDataFrame([("A",), ("B",)], ADVERTISERS)
-    args = (spark, str(tmp_path / "log"), allow, *(str(tmp_path / p) for p in ("counts", "late", "ckpt")))
+    args = (allow, *(str(tmp_path / p) for p in ("counts", "late", "ckpt")))
 
     def days():
-        return sorted((r.day.isoformat(), r.product_id, r.views) for r in daily_counts.read_counts(spark, args[3]).collect())
+        return sorted((r.day.isoformat(), r.product_id, r.views) for r in daily_counts.read_counts(spark, args[1]).collect())
 
-    daily_counts.run_daily_counts(*args)
+    daily_counts.run_daily_counts(spark, str(tmp_path / "log"), *args)
     closed = [("2025-03-01", "p1", 3), ("2025-03-01", "p2", 1)]
     assert days() == closed
-    daily_counts.end_input(spark, args[5])
-    daily_counts.run_daily_counts(*args)
-    assert days() == closed + [("2025-03-02", "p1", 1), ("2025-03-02", "p3", 1), ("2025-03-20", "p7", 1)]
+    for _ in range(2):
+        daily_counts.end_input(spark, *args)
+        assert days() == closed + [("2025-03-02", "p1", 1), ("2025-03-02", "p3", 1), ("2025-03-20", "p7", 1)]
+
+
+def test_no_delivery_is_lost(spark, tmp_path):
+    """A row that was logged in time but delivered after its day closed is late; counts and late rows add up to the input."""
+    allow = spark.createDataFrame([("A",), ("B",)], ADVERTISERS)
+    args = (allow, *(str(tmp_path / p) for p in ("counts", "late", "ckpt")))
+    held_back = [("A", "p1", "2025-03-01", at("2025-03-01", 12)), ("A", "p3", "2025-03-02", at("2025-03-02", 12))]
+    after_end = [("A", "p1", "2025-03-30", at("2025-03-30", 12))]
+    for i, rows in enumerate([BATCHES[0], BATCHES[1], held_back, BATCHES[2], after_end]):
+        if rows is after_end:
+            daily_counts.end_input(spark, *args)
+        spark.createDataFrame(rows, PRODUCT_VIEWS).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        daily_counts.run_daily_counts(spark, str(tmp_path / "log"), *args)
+    late = sorted((r.day.isoformat(), r.logged_at.day) for r in daily_counts.read_late(spark, args[2]).collect())
+    assert late == [("2025-03-01", 1), ("2025-03-01", 2), ("2025-03-21", 25), ("2025-03-30", 30)]
+    views = {(r.day.isoformat(), r.product_id): r.views for r in daily_counts.read_counts(spark, args[1]).where("advertiser_id = 'A'").collect()}
+    assert views == {("2025-03-01", "p1"): 3, ("2025-03-01", "p2"): 1, ("2025-03-02", "p3"): 3, ("2025-03-20", "p7"): 1}
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    counts = daily_counts.DayCounts(spark, spark.createDataFrame([("A",)], ADVERTISERS), *(str(tmp_path / p) for p in ("counts", "late", "ckpt")))
+    batches = [spark.createDataFrame(rows, PRODUCT_VIEWS) for rows in BATCHES]
+
+    def outputs():
+        return sorted(map(tuple, daily_counts.read_counts(spark, counts.sink).collect())), daily_counts.read_late(spark, counts.late_sink).count()
+
+    for i, rows in enumerate(batches):
+        counts.take(rows, i)
+        once = outputs()
+        counts.take(rows, i)
+        assert outputs() == once
 
 
 def test_rankings_and_landing_streams(spark, tmp_path):
