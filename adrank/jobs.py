@@ -25,14 +25,19 @@ from adrank.operators.history import typed_history
 from adrank.plans import (
     audits,
     click_ranking,
+    complete_lists,
+    effect,
     history_tables,
     ingest,
     modeling,
     pipeline,
     rankings,
     reports,
+    republish,
     service,
+    summaries,
     traffic,
+    weekly,
 )
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS
 from adrank.session import fresh_work_dir
@@ -267,18 +272,27 @@ def publish_rankings_jdbc(spark: SparkSession, data_dir: str, day: str = RUN_DAY
     if "://" in work and not work.startswith("file:"):
         raise RuntimeError("the embedded database needs a local work folder; pass a JDBC url instead")
     url = f"jdbc:derby:{work.removeprefix('file:')}/serving;create=true"
-    return publish_to(spark, t, url, day, k)
+    return publish_to(spark, t, url, day, k, rejects=f"{work}/rejects")
 
 
 def publish_to(
-    spark: SparkSession, t: Tables, url: str, day: str = RUN_DAY, k: int = K, properties: dict | None = None
+    spark: SparkSession,
+    t: Tables,
+    url: str,
+    day: str = RUN_DAY,
+    k: int = K,
+    properties: dict | None = None,
+    rejects: str | None = None,
 ) -> DataFrame:
-    """Publish the day's rankings to the serving tables at ``url`` and read back the day's rows."""
+    """Publish the day's rankings to the serving tables at ``url`` and read back the day's rows.
+
+    Rows that the serving tables can't hold are appended to the folder ``rejects``.
+    """
     rec = _next(day)
     views = rankings.top_products(t.product_views(), t.advertisers(), day, k)
     ctr = rankings.top_ctr(t.ad_events(), t.advertisers(), day, k)
-    jdbc_io.append_ranking(views, MODEL_VIEWS, url, properties=properties)
-    jdbc_io.append_ranking(ctr, MODEL_CTR, url, properties=properties)
+    jdbc_io.append_ranking(views, MODEL_VIEWS, url, properties=properties, rejects=rejects)
+    jdbc_io.append_ranking(ctr, MODEL_CTR, url, properties=properties, rejects=rejects)
     a = jdbc_io.read_serving_table(spark, MODEL_VIEWS, url, properties=properties, dates=[rec])
     b = jdbc_io.read_serving_table(spark, MODEL_CTR, url, properties=properties, dates=[rec])
     return a.select(
@@ -645,6 +659,73 @@ def compare_ranking_windows(
     return traffic.compare_ranking_windows(t.product_views(), t.ad_events(), t.advertisers(), first, last)
 
 
+# --------------------------------------------------------------------------- kept summaries and lists
+
+
+def _written_by_date(rows: DataFrame, purpose: str, date: str) -> DataFrame:
+    """``rows`` written to a new folder, one partition per date (a rerun into it replaces its dates), and read back."""
+    path = f"{fresh_work_dir(rows.sparkSession, purpose)}/{purpose}"
+    writer = rows.hint("rebalance", date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(date).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def view_summaries_any_span(
+    spark: SparkSession, data_dir: str, first: str = "2025-10-28", last: str = SPAN_LAST, k: int = K
+) -> DataFrame:
+    """Views, distinct and most viewed products of the 7 and 28 days up to each date, from stored daily summaries."""
+    t = _t(spark, data_dir)
+    folder = f"{fresh_work_dir(spark, 'summaries')}/views"
+    summaries.write_view_summaries(t.product_views(), t.advertisers(), folder, None, last)
+    return summaries.views_of_spans(summaries.read_view_summaries(spark, folder), first, last, k=k)
+
+
+def advance_cumulative_rankings(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
+    """Both models over all history through ``day``, from the totals of the day before and one day of the logs."""
+    t = _t(spark, data_dir)
+    folder = f"{fresh_work_dir(spark, 'totals')}/products"
+    logs = t.product_views(), t.ad_events()
+    summaries.start_totals(*logs, folder, as_date(day) - dt.timedelta(days=1))
+    summaries.advance_totals(*logs, folder, day)
+    return summaries.cumulative_rankings(spark, folder, t.advertisers(), day, k)
+
+
+def weekly_advertiser_report(
+    spark: SparkSession, data_dir: str, first: str = "2025-10-18", last: str = SPAN_LAST
+) -> DataFrame:
+    """Each advertiser's traffic per week beside the week before, with the products that gained and lost most views."""
+    t = _t(spark, data_dir)
+    report = weekly.weekly_advertiser_report(t.product_views(), t.ad_events(), t.advertisers(), first, last)
+    return _written_by_date(report, "weekly_report", "week_end")
+
+
+def complete_recommendation_lists(
+    spark: SparkSession, data_dir: str, first: str = REC_FIRST, last: str = REC_LAST, k: int = K
+) -> DataFrame:
+    """Both models' lists for every date, filled up from earlier days where the last one brings too few products."""
+    t = _t(spark, data_dir)
+    lists = complete_lists.complete_lists(t.product_views(), t.ad_events(), t.advertisers(), first, last, k)
+    return _written_by_date(lists, "complete_lists", "rec_date")
+
+
+def republish_late_rankings(
+    spark: SparkSession, data_dir: str, first_run: str = REC_FIRST, last_run: str = "2025-12-20", k: int = K
+) -> DataFrame:
+    """Every version of every list that the daily runs published as late rows arrived."""
+    t = _t(spark, data_dir)
+    history = f"{fresh_work_dir(spark, 'published')}/lists"
+    logs = t.product_views(), t.ad_events(), t.advertisers()
+    republish.publish_runs(*logs, history, first_run, last_run, SPAN_FIRST, SPAN_LAST, k)
+    columns = ["model", "advertiser_id", "rec_date", "published_on", "version", "products"]
+    return republish.read_published(spark, history).select(*columns)
+
+
+def recommendation_effect(spark: SparkSession, data_dir: str, first: str = REC_FIRST, last: str = SPAN_LAST) -> DataFrame:
+    """Whether listed products draw more traffic than equals that just missed the list."""
+    t = _t(spark, data_dir)
+    return effect.recommendation_effect(t.product_views(), t.ad_events(), t.advertisers(), first, last)
+
+
 # --------------------------------------------------------------------------- streams
 
 

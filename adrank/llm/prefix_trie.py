@@ -60,7 +60,7 @@ class _Tree:
         for column, value in (
             (self.turn, turn), (self.low, 0), (self.high, 0), (self.child, 0), (self.parent, parent),
             (self.depth, self.depth[parent] + 1), (self.size, size), (self.n_convs, 0), (self.conv_id, NO_ID), (self.end_id, None),
-        ):
+        ):
             column.append(value)
         return len(self.turn) - 1
 
@@ -241,5 +241,5 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, tokens
         inner.where("parent_key is null").select(*columns)
         .unionByName(inner.where("parent_key is not null").join(above, "parent_key").withColumn("parent_conv_id", F.col("above")).select(*columns))
         .unionByName(merged.join(above, "parent_key", "left").withColumnRenamed("above", "parent_conv_id").select(*columns))
-    )
+    )
     return Trie(nodes, logs.join(sequences.select("turns", "first"), "turns").select("conv_id", F.col("first").alias("end_id")))

@@ -73,9 +73,14 @@ def test_history_documents(spark):
     assert reports.history_documents(top_20, ctr, "2025-11-09", advertiser="B").count() == 0
 
 
-def test_ids_too_long_for_the_serving_table_are_left_out(spark, tmp_path):
+def test_ids_too_long_for_the_serving_table_are_recorded(spark, tmp_path):
     rows = [("A", product, 3, 1, dt.date(2025, 3, 2)) for product in ("p" * 50, "q" * 51)]
     ranking = spark.createDataFrame(rows, "advertiser_id string, product_id string, views long, rank int, rec_date date")
     url = f"jdbc:derby:{tmp_path}/serving;create=true"
-    jdbc_io.append_ranking(ranking, MODEL_VIEWS, url)
-    assert [r.product_id for r in jdbc_io.read_serving_table(spark, MODEL_VIEWS, url).collect()] == ["p" * 50]
+    jdbc_io.append_ranking(ranking, MODEL_VIEWS, url, rejects=str(tmp_path / "rejects"))
+    served = jdbc_io.read_serving_table(spark, MODEL_VIEWS, url).collect()
+    rejected = jdbc_io.read_rejects(spark, str(tmp_path / "rejects"), MODEL_VIEWS).collect()
+    assert [r.product_id for r in served] == ["p" * 50] and [r.product_id for r in rejected] == ["q" * 51]
+    assert sorted(map(tuple, served + rejected)) == sorted(map(tuple, jdbc_io.serving_layout(ranking, MODEL_VIEWS).collect()))
+    with pytest.raises(Exception, match="truncat|length"):
+        jdbc_io.append_ranking(ranking, MODEL_VIEWS, url)
