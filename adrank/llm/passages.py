@@ -1,9 +1,9 @@
 """Passages that repeat across documents, by MinHash banding of paragraphs.
 
 A paragraph is a line of a text. As passages are also pasted into the middle of lines, a stretch of
-a fixed number of words counts as one too. It begins at an anchor: of any 25 places in a row, the one
-with the smallest hash. That depends on nothing but the words there, so a pasted passage of 49 words
-or more has a stretch in common with every other copy, wherever it stands. Stretches are compared for
+a fixed number of words counts as one too. It begins at an anchor: of any WINDOW places in a row, the
+one with the smallest hash. That depends on nothing but the words there, so a pasted passage of
+STRETCH + WINDOW - 1 words (29) or more has a stretch in common with every other copy, wherever it stands. Stretches are compared for
 equality, lines for similarity too. Stretches at the ends of a passage are then extended to its ends.
 """
 
@@ -25,15 +25,17 @@ from adrank.llm.components import connected_components
 from adrank.llm.tables import WORD, located, staged
 
 SHINGLE = 5
-#: A line has at least so many words; a stretch has exactly so many.
-LEAST = 25
+#: A line has at least so many words. Shorter ones are mostly headings, list marks and signatures.
+LINE = 10
+#: A stretch has so many words, and of so many places in a row one begins a stretch.
+STRETCH, WINDOW = 12, 18
 #: 8 bands of 3 hashes find 99.7 % of the pairs of similarity 0.8, and more of the closer ones.
 BANDS, ROWS = 8, 3
 ALIKE = 0.8
 #: Lines that are compared with each other at once.
 HELD = 4096
 #: Words around a stretch that may belong to its passage: as many lie before the next stretch, also where words repeat.
-AROUND = 2 * LEAST
+AROUND = 50
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -51,11 +53,11 @@ def bands(found: np.ndarray) -> list[int]:
 
 
 def anchors(words: list[bytes]) -> np.ndarray:
-    """Where stretches begin: the place with the smallest hash of three words, among any LEAST places in a row."""
+    """Where stretches begin: the place with the smallest hash of three words, among any WINDOW places in a row."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    places = len(words) - LEAST + 1
+    places = len(words) - STRETCH + 1
     mixed = sum(hashes[k : k + places] * _FACTORS[k] for k in range(3))
-    near = np.lib.stride_tricks.sliding_window_view(mixed, min(LEAST, places))
+    near = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, places))
     return np.unique(near.argmin(axis=1) + np.arange(len(near)))
 
 
@@ -63,7 +65,7 @@ def paragraphs(text: str) -> Iterator[tuple[int, int, int, list[int] | None]]:
     """``(start, end, id, bands)`` in code points, end exclusive; stretches have no bands. Equal words have equal ids."""
     raw = text.encode()
     words = raw.split()
-    if len(words) < LEAST:
+    if len(words) < LINE:
         return
     data = np.frombuffer(raw, np.uint8)
     black = np.concatenate([[False], ~((data == 32) | ((data >= 9) & (data <= 13))), [False]])
@@ -72,15 +74,15 @@ def paragraphs(text: str) -> Iterator[tuple[int, int, int, list[int] | None]]:
     starts, ends = points[::2].tolist(), points[1::2].tolist()
     breaks = np.flatnonzero(np.diff(np.cumsum(data == 10)[edges[::2]])) + 1
     for a, b in zip([0, *breaks.tolist()], [*breaks.tolist(), len(words)]):
-        if b - a >= LEAST:
+        if b - a >= LINE:
             key = xxhash.xxh64_intdigest(b" ".join(words[a:b])) - (1 << 63)
             yield starts[a], ends[b - 1], key, bands(shingles(words[a:b]))
     last = None
-    for a in anchors(words).tolist():
-        key = xxhash.xxh64_intdigest(b" ".join(words[a : a + LEAST])) - (1 << 63)
-        if last is None or key != last[0] or a >= last[1] + LEAST:  # a repeated word or phrase overlaps itself
+    for a in anchors(words).tolist() if len(words) >= STRETCH else ():
+        key = xxhash.xxh64_intdigest(b" ".join(words[a : a + STRETCH])) - (1 << 63)
+        if last is None or key != last[0] or a >= last[1] + STRETCH:  # a repeated word or phrase overlaps itself
             last = key, a
-            yield starts[a], ends[a + LEAST - 1], key, None
+            yield starts[a], ends[a + STRETCH - 1], key, None
 
 
 def jaccard(a: Column, b: Column) -> Column:

@@ -85,7 +85,8 @@ SITES = [
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by the site rules or else by what kind of page it looks like."""
-    found = urls.judged(table(spark, data_dir, "pages").select("page_id", "url"), SITES + urls.WITHOUT_TEXT)
+    rules = urls.rule_table(spark, SITES + urls.WITHOUT_TEXT)
+    found = urls.judged(table(spark, data_dir, "pages").select("page_id", "url"), rules)
     return found.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("pattern")).alias("rule"), "verdict")
 
 

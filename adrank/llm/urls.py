@@ -6,11 +6,10 @@ it, and only those run their regular expression.
 
 from __future__ import annotations
 
-import re
 import string
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,13 +23,6 @@ class Rule(NamedTuple):
     verdict: str
     rank: int = 0
 
-    def regex(self) -> str:
-        return r"(?s)^(?:[^/]*\.)?" + ".*".join(re.sub(r"([^\w])", r"\\\1", part) for part in self.pattern.split("*"))
-
-    def tokens(self) -> list[str]:
-        """Alphanumeric runs that any fitting url holds whole; the empty token, which all urls have, if there are none."""
-        return re.findall(r"(?<![*A-Za-z0-9])[A-Za-z0-9]+(?=[^*A-Za-z0-9])", self.pattern) or [""]
-
 
 #: Pages that hold forms, baskets or search results rather than text.
 WITHOUT_TEXT = [
@@ -39,6 +31,16 @@ WITHOUT_TEXT = [
 ]
 
 
+#: Alphanumeric runs of a pattern that any fitting url holds whole.
+TOKEN = r"(?<![*A-Za-z0-9])[A-Za-z0-9]+(?=[^*A-Za-z0-9])"
+
+
+def rule_table(spark: SparkSession, rules: list[Rule]) -> DataFrame:
+    """A short list of rules as a table; longer ones are better read from where they are kept."""
+    rows = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(Rule._fields, rule))) for rule in rules))
+    return spark.range(1).select(F.inline(rows))
+
+
 def with_site(pages: DataFrame) -> DataFrame:
     """``pages (url, ...)`` with ``host``, in lower case, and ``path``; both are empty without a ``://``."""
     url, parts = F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -46,26 +48,31 @@ def with_site(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"host": host, "path": F.regexp_extract(url, parts, 2)})
 
 
-def judged(pages: DataFrame, rules: list[Rule], default: str = "allow") -> DataFrame:
+def judged(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """``pages (url, ...)`` with ``host``, ``path``, ``pattern``, ``rank`` and ``verdict`` of the rule that decides.
 
-    Of the rules that fit, the highest rank decides, then the longest pattern, then a block. Without
-    one, ``pattern`` and ``rank`` are null and the verdict is ``default``. Each distinct host and
-    path is judged once, however many pages share it.
+    ``rules (pattern, verdict, rank)`` is a table of any length. Of the rules that fit, the highest
+    rank decides, then the longest pattern, then a block. Without one, ``pattern`` and ``rank`` are
+    null and the verdict is ``default``. Each distinct host and path is judged once, however many
+    pages share it. Repeated rules count once, and those without a pattern never fit.
     """
-    spark = pages.sparkSession
     pages = with_site(pages).withColumn("_site", F.concat("host", "path"))
     sites = pages.select("_site").distinct()
     tokens = sites.select(
         "_site", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split("_site", "[^A-Za-z0-9]+")))).alias("token")
     )
-    entries = [(*rule, rule.regex(), token) for rule in rules for token in rule.tokens()]
-    names = ("pattern", "verdict", "rank", "regex", "token")
-    listed = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, entry))) for entry in entries))
-    literal = spark.range(1).select(F.inline(listed))
-    seen = tokens.join(literal.select("token").distinct(), "token").groupBy("token").agg(F.count(F.lit(1)).alias("seen"))
+    literal = F.regexp_replace(F.regexp_replace("pattern", r"([^\w*])", r"\\$1"), r"\*", ".*")
+    own = F.regexp_extract_all("pattern", F.lit(TOKEN), F.lit(0))
+    entries = rules.select(
+        "pattern",
+        "verdict",
+        "rank",
+        F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), literal).alias("regex"),
+        F.explode(F.when(F.size(own) > 0, own).otherwise(F.array(F.lit("")))).alias("token"),
+    )
+    seen = tokens.join(entries.select("token").distinct(), "token").groupBy("token").agg(F.count(F.lit(1)).alias("seen"))
     index = (
-        literal.join(seen, "token", "left")
+        entries.join(seen, "token", "left")
         .groupBy("pattern", "verdict", "rank", "regex")
         .agg(F.min_by("token", F.struct(F.coalesce("seen", F.lit(0)), "token")).alias("token"))
     )

@@ -258,3 +258,27 @@ def test_similar_lines_meet_whatever_else_they_are_like(spark, monkeypatch, held
 def test_held_out_documents(docs):
     found = docs.select("doc_id", queries.held_out().alias("out")).collect()
     assert {r.doc_id: r.out for r in found} == {r[0]: zlib.crc32(str(r[0]).encode()) % 3 == 1 for r in rows()}
+
+
+def test_short_repeats_are_found(spark):
+    """Lines of 20 words, passages of 30 words inside lines, and pairs of lines that are just similar enough."""
+    draw = np.random.default_rng(8)
+
+    def some(n: int) -> list[str]:
+        return ["".join(draw.choice(list("abcdefghij"), 6)) for _ in range(n)]
+
+    texts, wanted = [], {"line": [], "passage": [], "similar": []}
+    for _ in range(40):
+        line, passage, similar = some(20), some(30), some(60)
+        changed = similar[:30] + some(1) + similar[31:]  # 51 of 61 shingles in common: similarity 0.84
+        for kind, a, b in (("line", line, line), ("passage", passage, passage), ("similar", similar, changed)):
+            inside = kind == "passage"
+            for words in (a, b):
+                around = [" ".join(some(15)), " ".join(some(15))]
+                texts.append((" " if inside else "\n").join([around[0], " ".join(words), around[1]]))
+            wanted[kind].append((len(texts) - 2, len(texts) - 1))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.keep_id, r.doc_id) for r in passages.repeated_passages(rows).collect() if r.removed}
+    assert found <= {pair for pairs in wanted.values() for pair in pairs}
+    for kind, pairs in wanted.items():
+        assert len(found & set(pairs)) >= 0.9 * len(pairs), kind

@@ -14,7 +14,7 @@ def test_url_rules(spark):
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    found = urls.judged(spark.createDataFrame([(u,) for u in [*pages, None]], "url string"), rules).collect()
+    found = urls.judged(spark.createDataFrame([(u,) for u in [*pages, None]], "url string"), urls.rule_table(spark, rules)).collect()
     assert len(found) == len(pages) + 1
     assert {r.url: (r.host, r.path, r.pattern, r.verdict) for r in found} == pages
 
@@ -27,3 +27,30 @@ def test_only_the_longest_log_of_a_conversation_stays(spark):
     assert {(r.conv_id, r.n_turns, r.n_logs) for r in found} == {(3, 600, 2), (5, 2, 1), (6, 1, 1), (7, 2, 1)}
     parts = [r.text for r in sorted(found, key=lambda r: (r.conv_id, r.part)) if r.conv_id == 3]
     assert len(parts) == 3 and "".join(parts) == "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in long)
+
+
+def test_a_long_list_of_rules(spark):
+    """Fifty thousand rules from a table give what trying the fitting ones by hand gives."""
+    rules = spark.range(50_000).selectExpr(
+        "concat('site', id % 5000, '.com/', if(id % 7 = 0, '*', ''), 'p', id, '/') AS pattern", "if(id % 2 = 0, 'block', 'allow') AS verdict", "0 AS rank"
+    )
+    rules = rules.union(urls.rule_table(spark, [urls.Rule("site3.com/", "block"), urls.Rule("com/", "allow"), urls.Rule("com/", "allow")]))
+    pages = spark.range(20_000).selectExpr("id", "concat('http://www.site', id % 5000, '.com/', if(id % 3 = 0, 'x/', ''), 'p', id, '/a') AS url")
+    found = {r.id: (r.pattern, r.verdict) for r in urls.judged(pages, rules, default="none").collect()}
+    for i in range(20_000):
+        fits = i % 3 != 0 or i % 7 == 0
+        other = ("site3.com/", "block") if i % 5000 == 3 else ("com/", "allow")
+        star = "*" if i % 7 == 0 else ""
+        assert found[i] == ((f"site{i % 5000}.com/{star}p{i}/", "allow" if i % 2 else "block") if fits else other)
+
+
+def test_site_rules_decide_before_others(spark):
+    from adrank.llm import queries
+
+    pages = ["http://net/es/a", "https://a.net/fr/", "http://anet/es/", "http://WWW.example.com/en/x?q", "http://example.com/en/", "http://b.example.com/en", "x", None, "http://shop.org/cart/1", "http://x.com/cart/"]
+    rules = urls.rule_table(spark, queries.SITES + urls.WITHOUT_TEXT)
+    found = {r.url: (r.pattern, r.verdict) for r in urls.judged(spark.createDataFrame([(p,) for p in pages], "url string"), rules).collect()}
+    assert [found[p] for p in pages] == [
+        ("net/es/", "block"), ("net/fr/", "block"), (None, "allow"), ("www.example.com/en/", "allow"), ("example.com/en/", "block"),
+        ("com/", "allow"), (None, "allow"), (None, "allow"), ("*/cart/", "block"), ("com/", "allow"),
+    ]
