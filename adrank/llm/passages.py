@@ -35,7 +35,7 @@ ALIKE = 0.8
 #: Lines that are compared with each other at once.
 HELD = 4096
 #: Words around a stretch that may belong to its passage: as many lie before the next stretch, also where words repeat.
-AROUND = 50
+AROUND = STRETCH + WINDOW
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
