@@ -65,6 +65,20 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _store(spark: SparkSession, history: str | None, work: str) -> HistoryStore:
+    """The history kept in the folder ``history``, or a new one in the job's own folder."""
+    return HistoryStore(spark, history or f"{work}/history").create()
+
+
+def _stored(spark: SparkSession, data_dir: str, history: str | None) -> tuple[DataFrame, DataFrame]:
+    """Both models' stored lists: those that the daily jobs keep in ``history``, or the data folder's serving tables."""
+    if history:
+        store = HistoryStore(spark, history).create()
+        return store.read(MODEL_VIEWS), store.read(MODEL_CTR)
+    t = _t(spark, data_dir)
+    return t.top_20(), t.top_20_ctr()
+
+
 def _next(day) -> dt.date:
     return as_date(day) + dt.timedelta(days=1)
 
@@ -171,36 +185,52 @@ def top_products_at_cutoff(spark: SparkSession, data_dir: str, day: str = RUN_DA
 # --------------------------------------------------------------------------- the daily job and its forms
 
 
-def daily_recommendation_run(spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K) -> DataFrame:
-    """The daily job for ``day``; returns the rows stored for ``day + 1`` in both history tables."""
+def daily_recommendation_run(
+    spark: SparkSession, data_dir: str, day: str = RUN_DAY, k: int = K, history: str | None = None
+) -> DataFrame:
+    """The daily job for ``day``; returns the rows stored for ``day + 1`` in both history tables.
+
+    Give every run the same folder as ``history`` to keep one history; the reports read it from there.
+    """
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "daily_run")
-    store = HistoryStore(spark, f"{work}/history").create()
+    store = _store(spark, history, work)
     return pipeline.daily_run(
         t.product_views(), t.ad_events(), t.advertisers(), day, store, f"{work}/quarantine", k
     )
 
 
 def backfill_rankings(
-    spark: SparkSession, data_dir: str, first: str = SPAN_FIRST, last: str = SPAN_LAST, k: int = K
+    spark: SparkSession,
+    data_dir: str,
+    first: str = SPAN_FIRST,
+    last: str = SPAN_LAST,
+    k: int = K,
+    history: str | None = None,
 ) -> DataFrame:
-    """Both models for every day of the span in one job, stored date by date."""
+    """Both models for every day of the span in one job, stored date by date (in ``history``, if given)."""
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "backfill")
-    store = HistoryStore(spark, f"{work}/history").create()
+    store = _store(spark, history, work)
     return pipeline.backfill(
         t.product_views(), t.ad_events(), t.advertisers(), first, last, store, f"{work}/staging", k
     )
 
 
 def catch_up_missing_days(
-    spark: SparkSession, data_dir: str, first_rec: str = REC_FIRST, last_rec: str = REC_LAST, k: int = K
+    spark: SparkSession,
+    data_dir: str,
+    first_rec: str = REC_FIRST,
+    last_rec: str = REC_LAST,
+    k: int = K,
+    history: str | None = None,
 ) -> DataFrame:
-    """Compute only the dates missing from the stored history (loaded into a typed store first)."""
+    """Compute only the dates missing from ``history``, or from the serving tables (loaded into a typed store first)."""
     t = _t(spark, data_dir)
     work = fresh_work_dir(spark, "catch_up")
-    store = HistoryStore(spark, f"{work}/history").create()
-    history_tables.load_history(store, typed_history(t.top_20(), t.top_20_ctr()))
+    store = _store(spark, history, work)
+    if not history:
+        history_tables.load_history(store, typed_history(t.top_20(), t.top_20_ctr()))
     return pipeline.catch_up(
         t.product_views(), t.ad_events(), t.advertisers(), store, first_rec, last_rec, f"{work}/staging", k
     )
@@ -368,107 +398,111 @@ def rebuild_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- reports
+#
+# Each takes the folder of a kept ``history``; without one it reads the serving tables of the data folder.
 
 
-def recommendations(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def recommendations(spark: SparkSession, data_dir: str, as_of: str = AS_OF, history: str | None = None) -> DataFrame:
     """Each advertiser's list per model on ``as_of``."""
-    t = _t(spark, data_dir)
-    return reports.recommendations(t.top_20(), t.top_20_ctr(), as_of)
+    return reports.recommendations(*_stored(spark, data_dir, history), as_of)
 
 
-def recommendation_history(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+def recommendation_history(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, history: str | None = None
+) -> DataFrame:
     """A week of daily lists per advertiser and model, for advertisers in both models."""
-    t = _t(spark, data_dir)
-    return reports.recommendation_history(t.top_20(), t.top_20_ctr(), as_of, days)
+    return reports.recommendation_history(*_stored(spark, data_dir, history), as_of, days)
 
 
 def advertiser_history_documents(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, advertiser: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = AS_OF,
+    days: int = DAYS,
+    advertiser: str | None = None,
+    history: str | None = None,
 ) -> DataFrame:
     """Every advertiser's last week of lists as one JSON document each, written and read back; or one advertiser's."""
-    t = _t(spark, data_dir)
-    documents = reports.history_documents(t.top_20(), t.top_20_ctr(), as_of, days, advertiser)
+    documents = reports.history_documents(*_stored(spark, data_dir, history), as_of, days, advertiser)
     path = f"{fresh_work_dir(spark, 'history_documents')}/documents"
     documents.write.json(path)
     return spark.read.schema(documents.schema).json(path)
 
 
-def ranking_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_lists(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Every stored daily list as an ordered product array."""
-    t = _t(spark, data_dir)
-    return reports.ranking_lists(t.top_20(), t.top_20_ctr())
+    return reports.ranking_lists(*_stored(spark, data_dir, history))
 
 
-def advertiser_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def advertiser_summary(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Number and sorted list of advertisers in either model at any date."""
-    t = _t(spark, data_dir)
-    return reports.advertiser_summary(t.top_20(), t.top_20_ctr())
+    return reports.advertiser_summary(*_stored(spark, data_dir, history))
 
 
-def advertisers_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def advertisers_per_model(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Which advertisers each model has ever ranked."""
-    t = _t(spark, data_dir)
-    return reports.advertisers_per_model(t.top_20(), t.top_20_ctr())
+    return reports.advertisers_per_model(*_stored(spark, data_dir, history))
 
 
-def combined_rankings(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+def combined_rankings(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, history: str | None = None
+) -> DataFrame:
     """Both models' rows of the week stacked with a model column."""
-    t = _t(spark, data_dir)
-    return reports.combined_rankings(t.top_20(), t.top_20_ctr(), as_of, days)
+    return reports.combined_rankings(*_stored(spark, data_dir, history), as_of, days)
 
 
-def model_overlap(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+def model_overlap(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, history: str | None = None
+) -> DataFrame:
     """Shared recommendations per date and advertiser in the week."""
-    t = _t(spark, data_dir)
-    return reports.model_overlap(t.top_20(), t.top_20_ctr(), as_of, days)
+    return reports.model_overlap(*_stored(spark, data_dir, history), as_of, days)
 
 
-def model_overlap_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_overlap_all_dates(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Shared recommendations per date and advertiser over the whole history."""
-    t = _t(spark, data_dir)
-    return reports.model_overlap_all_dates(t.top_20(), t.top_20_ctr())
+    return reports.model_overlap_all_dates(*_stored(spark, data_dir, history))
 
 
-def most_recommended(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+def most_recommended(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N, history: str | None = None
+) -> DataFrame:
     """Each advertiser's n most often recommended products in the week."""
-    t = _t(spark, data_dir)
-    return reports.most_recommended(t.top_20(), t.top_20_ctr(), as_of, days, n)
+    return reports.most_recommended(*_stored(spark, data_dir, history), as_of, days, n)
 
 
-def product_variety(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+def product_variety(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, history: str | None = None
+) -> DataFrame:
     """Distinct recommended products per advertiser in the week."""
-    t = _t(spark, data_dir)
-    return reports.product_variety(t.top_20(), t.top_20_ctr(), as_of, days)
+    return reports.product_variety(*_stored(spark, data_dir, history), as_of, days)
 
 
 def most_varied_advertisers(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N, history: str | None = None
 ) -> DataFrame:
     """The n advertisers with the most distinct recommended products."""
-    t = _t(spark, data_dir)
-    return reports.most_varied_advertisers(t.top_20(), t.top_20_ctr(), as_of, days, n)
+    return reports.most_varied_advertisers(*_stored(spark, data_dir, history), as_of, days, n)
 
 
 def least_varied_advertisers(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N, history: str | None = None
 ) -> DataFrame:
     """The n advertisers with the fewest distinct recommended products."""
-    t = _t(spark, data_dir)
-    return reports.least_varied_advertisers(t.top_20(), t.top_20_ctr(), as_of, days, n)
+    return reports.least_varied_advertisers(*_stored(spark, data_dir, history), as_of, days, n)
 
 
-def stats_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N) -> DataFrame:
+def stats_report(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N, history: str | None = None
+) -> DataFrame:
     """The statistics document as one row."""
-    t = _t(spark, data_dir)
-    return reports.stats_report(t.top_20(), t.top_20_ctr(), as_of, days, n)
+    return reports.stats_report(*_stored(spark, data_dir, history), as_of, days, n)
 
 
 def stats_report_json(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, days: int = DAYS, n: int = N, history: str | None = None
 ) -> DataFrame:
     """The statistics document serialised as JSON."""
-    t = _t(spark, data_dir)
-    return reports.stats_report_json(t.top_20(), t.top_20_ctr(), as_of, days, n)
+    return reports.stats_report_json(*_stored(spark, data_dir, history), as_of, days, n)
 
 
 # --------------------------------------------------------------------------- audits

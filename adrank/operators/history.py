@@ -18,10 +18,23 @@ from adrank.functions.dates import as_date, day_text_range_prefilter, stored_rec
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS, MODELS
 
 
-def _window(df: DataFrame, first, last) -> DataFrame:
-    if first is None and last is None:
+def _stored(df: DataFrame, first, last) -> DataFrame:
+    """A stored table's columns under the names of the typed history, bounded as far as the scan can prune.
+
+    A table of the history store has them already, and its date is a partition.
+    """
+    if "rec_date" in df.columns:
         return df
-    return df.where(day_text_range_prefilter(first, last, "fecha_recom"))
+    if first is not None or last is not None:
+        df = df.where(day_text_range_prefilter(first, last, "fecha_recom"))
+    names = {
+        "adv_id": "advertiser_id",
+        "cantidad": "views",
+        "click": "clicks",
+        "impression": "impressions",
+        "clickthroughrate": "ctr",
+    }
+    return df.withColumnsRenamed(names).withColumn("rec_date", stored_rec_date("fecha_recom"))
 
 
 def typed_history(
@@ -32,29 +45,29 @@ def typed_history(
 ) -> DataFrame:
     """Both stored tables as ``model, advertiser_id, product_id, views, clicks, impressions, ctr, rec_date``.
 
-    ``ctr`` is the stored 4-byte rate widened to double (+Infinity kept).
-    ``first``/``last`` keep rows whose date lies in that range; the bound is
-    applied to the raw text first so it can prune the scan.
+    Takes the serving tables or those of a ``HistoryStore``. ``ctr`` of a serving table is its
+    4-byte rate widened to double (+Infinity kept). ``first``/``last`` keep rows whose date lies in
+    that range; the bound is applied to the raw text first so it can prune the scan.
     """
-    v = _window(top_20, first, last).select(
+    v = _stored(top_20, first, last).select(
         F.lit(MODEL_VIEWS).alias("model"),
-        F.col("adv_id").alias("advertiser_id"),
+        "advertiser_id",
         "product_id",
-        F.col("cantidad").cast("long").alias("views"),
+        F.col("views").cast("long").alias("views"),
         F.lit(None).cast("long").alias("clicks"),
         F.lit(None).cast("long").alias("impressions"),
         F.lit(None).cast("double").alias("ctr"),
-        stored_rec_date("fecha_recom").alias("rec_date"),
+        "rec_date",
     )
-    c = _window(top_20_ctr, first, last).select(
+    c = _stored(top_20_ctr, first, last).select(
         F.lit(MODEL_CTR).alias("model"),
-        F.col("adv_id").alias("advertiser_id"),
+        "advertiser_id",
         "product_id",
         F.lit(None).cast("long").alias("views"),
-        F.col("click").cast("long").alias("clicks"),
-        F.col("impression").cast("long").alias("impressions"),
-        F.col("clickthroughrate").cast("double").alias("ctr"),
-        stored_rec_date("fecha_recom").alias("rec_date"),
+        F.col("clicks").cast("long").alias("clicks"),
+        F.col("impressions").cast("long").alias("impressions"),
+        F.col("ctr").cast("double").alias("ctr"),
+        "rec_date",
     )
     out = v.unionByName(c)
     if first is not None:

@@ -68,23 +68,27 @@ def _arrived_during_run_window(day: dt.date):
     return (F.col("logged_at") >= F.lit(lo)) & (F.col("logged_at") < F.lit(hi))
 
 
-def quarantine(views: DataFrame, ads: DataFrame, day: str | dt.date, path: str) -> None:
-    """Set aside the rows that landed for this run and fail validation, with a reason.
+def validated(log: DataFrame, name: str, day: str | dt.date, path: str, has_type: bool = False) -> DataFrame:
+    """The rows that the run for ``day`` may rank; those that landed for it and fail validation are set aside.
 
-    Each raw row lands in exactly one run window, so each invalid row is
-    quarantined by exactly one run; the folder of a run is replaced on rerun.
-    Landed logs were validated when they landed and are skipped.
+    The log is read once: what either side needs is staged below ``path``, in a folder that readers
+    of the quarantine skip. Each raw row lands in exactly one run window, so each invalid row is
+    quarantined by exactly one run, with a reason; the folders of a run are replaced on rerun. A
+    landed log was validated when it landed and is returned as it is.
     """
+    if is_landed(log):
+        return log
     d = as_date(day)
-    for name, log, has_type in (("product_views", views, False), ("ad_events", ads, True)):
-        if is_landed(log):
-            continue
-        bad = (
-            log.where(_arrived_during_run_window(d))
-            .withColumn("reason", quarantine_reason(has_type))
-            .where(F.col("reason").isNotNull())
-        )
-        bad.write.mode("overwrite").parquet(f"{path}/log={name}/run_day={d.isoformat()}")
+    arrived, of_day = _arrived_during_run_window(d), day_text_prefilter(d)
+    needed = (
+        log.where(arrived | of_day)  # alone, so that the scan can skip row groups by it
+        .withColumn("reason", F.when(arrived, quarantine_reason(has_type)))
+        .where(F.col("reason").isNotNull() | of_day)
+    )
+    staged = stage(needed, f"{path}/_staged/{name}/{d.isoformat()}")
+    bad = staged.where(F.col("reason").isNotNull())
+    bad.write.mode("overwrite").parquet(f"{path}/log={name}/run_day={d.isoformat()}")
+    return staged.drop("reason")
 
 
 def daily_run(
@@ -104,7 +108,8 @@ def daily_run(
     d = as_date(day)
     rec_date = d + dt.timedelta(days=1)
     if quarantine_path is not None:
-        quarantine(views, ads, d, quarantine_path)
+        views = validated(views, "product_views", d, quarantine_path)
+        ads = validated(ads, "ad_events", d, quarantine_path, has_type=True)
     views_ranked = rank_views(daily_view_counts(views, advertisers, d, d), k)
     ctr_ranked = rank_ctr(daily_ad_counts(ads, advertisers, d, d), k)
     store.replace_date(MODEL_VIEWS, views_ranked, rec_date)

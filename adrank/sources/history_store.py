@@ -4,6 +4,8 @@ Tables are parquet tables registered in the session catalog over a folder,
 so a date is replaced with ``INSERT OVERWRITE ... PARTITION``: a rerun
 replaces the date instead of appending it twice, and an empty result clears
 the date instead of leaving stale rows (a dynamic overwrite would keep them).
+The files of a date are sorted by advertiser, so a lookup of one advertiser
+reads only the row groups and pages whose range holds its id.
 """
 
 from __future__ import annotations
@@ -62,12 +64,19 @@ class HistoryStore:
             raise ValueError(f"unknown model {model!r}; valid names are {', '.join(MODELS)}")
 
     def create(self) -> HistoryStore:
-        """Create both tables (if absent) with declared types, partitioned by ``rec_date``."""
+        """Create both tables (if absent) with declared types, partitioned by ``rec_date``.
+
+        Over a folder that an earlier session filled, its dates are there again.
+        """
         for model in MODELS:
+            known = self.spark.catalog.tableExists(self.table(model))
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table(model)} ({STORE_DDL[model]}) "
                 f"USING parquet PARTITIONED BY (rec_date) LOCATION '{self.location(model)}'"
             )
+            if not known:  # appending nothing makes the folder where there is none
+                self.append(model, self.spark.createDataFrame([], self.read(model).schema))
+            self.spark.catalog.recoverPartitions(self.table(model))
         return self
 
     # ------------------------------------------------------------------ reads
@@ -89,16 +98,23 @@ class HistoryStore:
             rows = rows.withColumn("model", F.lit(model))
         return rows.where(F.col("model") == model).select(*cols)
 
+    @staticmethod
+    def _in_order(rows: DataFrame) -> DataFrame:
+        """Rows in files that each hold a range of advertisers of a date, sorted."""
+        order = "rec_date", "advertiser_id"
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
     def insert_dates(self, model: str, rows: DataFrame) -> None:
         """Replace every date present in ``rows`` with those rows; other dates stay."""
         with overwrite_mode(self.spark, "dynamic"):
-            self.rows_for(model, rows).hint("rebalance", "rec_date").write.insertInto(self.table(model), overwrite=True)
+            self._in_order(self.rows_for(model, rows)).write.insertInto(self.table(model), overwrite=True)
 
     def replace_date(self, model: str, rows: DataFrame, rec_date: str | dt.date) -> None:
         """Replace one date of a model with ``rows`` (which may be empty)."""
         d = as_date(rec_date)
         view = f"{self.table(model)}_incoming"
-        self.rows_for(model, rows).where(F.col("rec_date") == F.lit(d)).createOrReplaceTempView(view)
+        dated = self.rows_for(model, rows).where(F.col("rec_date") == F.lit(d))
+        self._in_order(dated).createOrReplaceTempView(view)
         cols = ", ".join(c for c in STORE_COLUMNS[model] if c != "rec_date")
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.table(model)} PARTITION (rec_date = DATE '{d.isoformat()}') "
@@ -130,9 +146,7 @@ class HistoryStore:
         else:
             present = set(present) & set(wanted)
         if present:
-            with overwrite_mode(self.spark, "dynamic"):
-                dated = rows.where(F.col("rec_date").isin(*sorted(present)))
-                dated.hint("rebalance", "rec_date").write.insertInto(self.table(model), overwrite=True)
+            self.insert_dates(model, rows.where(F.col("rec_date").isin(*sorted(present))))
         empty = self.spark.createDataFrame([], rows.schema)
         for d in wanted:
             if d not in present:
