@@ -43,10 +43,13 @@ class Network:
         at = out.argmax(axis=1)
         return np.take_along_axis(out, at[:, None], axis=1)[:, 0], at
 
+    def responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``strongest`` of all chunks, squashed, with HELD of them at work at once."""
+        found, at = zip(*(self.strongest(rows[k : k + HELD]) for k in range(0, len(rows), HELD)))
+        return np.tanh(np.concatenate(found)), np.concatenate(at)
+
     def score(self, text: str | None) -> float:
-        rows = chunks(text)
-        found = [self.strongest(rows[k : k + HELD])[0] for k in range(0, len(rows), HELD)]
-        found = np.tanh(np.concatenate(found))
+        found, _ = self.responses(chunks(text))
         features = np.concatenate([found.max(axis=0), found.mean(axis=0)])
         return float(1 / (1 + np.exp(-(features @ self.weights + self.bias))))
 
@@ -66,10 +69,7 @@ def fit(texts: list[str | None], labels: list[int], steps: int = 1000, batch: in
         change_weights, change_bias = np.zeros(2 * FILTERS), 0.0
         for i in draw.integers(len(texts), size=batch):
             rows = chunks(texts[i])
-            if len(rows) > HELD:  # a few of a very long text's chunks at each step
-                rows = rows[draw.choice(len(rows), HELD, replace=False)]
-            found, at = net.strongest(rows)
-            found = np.tanh(found)
+            found, at = net.responses(rows)
             top = found.argmax(axis=0)
             features = np.concatenate([found.max(axis=0), found.mean(axis=0)])
             off = (1 / (1 + np.exp(-(features @ net.weights + net.bias))) - labels[i]) / batch
@@ -100,11 +100,21 @@ def quality(text: Column, net: Network) -> Column:
     return scored(text)
 
 
-def fitted(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Network:
+def fitted(docs: DataFrame, labels: DataFrame, most: int = 4000, most_bytes: int = 1 << 28) -> Network:
     """A network fitted to ``docs (doc_id, text)`` with ``labels (doc_id, label)``.
 
-    It learns from ``most`` labelled documents, those whose ids have the smallest hashes.
+    It learns from whole texts: those of ``most`` labelled documents, whose ids have the smallest
+    hashes. They come to the driver in that order, and a text that would bring them over
+    ``most_bytes`` is passed over.
     """
-    some = labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").orderBy("doc_id", "text").collect()
-    return fit([r.text for r in rows], [int(r.label) for r in rows])
+    draw = F.xxhash64("doc_id")
+    some = labels.dropna().orderBy(draw, "doc_id").limit(most)
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").orderBy(draw, "doc_id", "text")
+    held, learned = 0, []
+    for row in rows.toLocalIterator():
+        size = len((row.text or "").encode())
+        if held + size <= most_bytes:
+            held += size
+            learned.append((row.doc_id, row.text or "", int(row.label)))
+    learned.sort()
+    return fit([text for _, text, _ in learned], [label for *_, label in learned])

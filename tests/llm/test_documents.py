@@ -163,6 +163,36 @@ def test_personal_data(docs):
     ]
 
 
+def checksum(number: str) -> int:
+    """The Luhn sum of a string of digits."""
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(number)))
+
+
+def test_base_kinds_of_personal_data(spark):
+    """Random strings of the characters that the patterns turn on, made up for the test, against plain matching."""
+    draw = np.random.default_rng(3)
+    parts = ["a", "b.c", "@", ".", "-", "_", "+", " ", "(", ")", "1", "4", "0", "255", "256", "10.0.0.1", "@x.org", "+49 30", "é", "\n"]
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1112", "6304000000000000000", "5500005555555559"]
+    texts = ["".join(draw.choice(parts + cards[: 2 + i % 3], draw.integers(1, 40))) for i in range(3000)]
+
+    plain = lambda found: re.sub("[^0-9]", "", found)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(p) <= 255 for p in f.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda f: 16 <= len(plain(f)) <= 19 and checksum(plain(f)) % 10 == 0),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda f: 8 <= len(plain(f)) <= 15),
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", personal.written(personal.of_kinds(personal.personal_data(F.col("text")), list(kinds))).alias("spans")
+    )
+    seen = Counter()
+    for r in found.collect():
+        spans = [(k, m) for k, (pattern, valid) in kinds.items() for m in re.finditer(pattern, r.text) if valid(m.group())]
+        seen.update(k for k, _ in spans)
+        assert r.spans == ",".join(f"{k}:{m.start()}:{m.end()}" for k, m in spans), r.text
+    assert min(seen[k] for k in kinds) > 20
+
+
 def test_checksums_and_context(spark):
     """The account number is the standard's own example."""
     lines = [("GB82 WEST 1234 5698 7654 32",), ("GB82 WEST 1234 5698 7654 33",), ("tel 030 1234 5678",), ("no 030 1234 5678",), (None,)]
@@ -185,7 +215,15 @@ def test_quality_measures(docs):
         windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         often = Counter(windows)
         twice = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(5)}
-        assert (r.n_words, r.n_repeat_words) == (len(words), len(twice))
+        lines = [line for line in texts[r.doc_id].split("\n") if line.split()]
+        assert r == (
+            r.doc_id,
+            len(words),
+            len(b"".join(words).decode()),
+            len(re.findall(r"[#*$%&|<>]", texts[r.doc_id])),
+            len(lines) - len(set(lines)),
+            len(twice),
+        )
 
 
 def test_a_bad_host_takes_its_documents_along(spark):
@@ -206,6 +244,31 @@ def test_classifier_on_held_out_texts():
     assert 0 <= net.score(None) <= 1 and 0 <= classifier.fit([], []).score("a") <= 1
 
 
+def test_classifier_sees_every_chunk_of_a_long_text():
+    """Long texts, made up for the test, of which the bad ones have a single bad place."""
+    draw = np.random.default_rng(1)
+    texts, labels = [text(i, 6000).split() for i in range(80)], [i % 2 for i in range(80)]
+    for words, good in zip(texts, labels):
+        if not good:
+            words[draw.integers(len(words))] = "#$%&*|<>" * 8
+    texts = [" ".join(words) for words in texts]
+    net = classifier.fit(texts[:60], labels[:60], steps=80, batch=8, rate=0.02)
+    assert len(classifier.chunks(texts[0])) > 100
+    assert np.mean([(net.score(t) >= 0.5) == y for t, y in zip(texts[60:], labels[60:])]) > 0.95
+
+
+def test_classifier_holds_a_bounded_number_of_bytes(spark, monkeypatch):
+    """Texts that don't fit are passed over, shorter ones after them are not."""
+    learned = []
+    monkeypatch.setattr(classifier, "fit", lambda texts, labels: learned.extend(zip(texts, labels)))
+    docs = spark.createDataFrame([(i, "é" * (500 if i % 5 == 0 else 5)) for i in range(50)] + [(50, None)], "doc_id long, text string")
+    classifier.fitted(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("label")), most_bytes=900)
+    assert Counter(len(t) for t, _ in learned) == {5: 40, 0: 1}
+    learned.clear()
+    classifier.fitted(docs, docs.select("doc_id", F.lit(1).alias("label")), most=20)
+    assert len(learned) == 20
+
+
 def test_repeated_passages(spark):
     """A passage pasted into the middle of a line, and a line with one other word."""
     draw = np.random.default_rng(9)
