@@ -1,4 +1,4 @@
-"""Personal data in texts: patterns propose spans, checksums confirm them, nearby words raise their score."""
+"""Personal data and secrets in texts: patterns propose spans, checksums confirm them, nearby words raise their score."""
 
 from __future__ import annotations
 
@@ -98,6 +98,21 @@ KINDS = [
         0.4,
         "ssn|social security",
     ),
+    Kind(
+        "access_key",
+        "A[KS]IA|gh[oprsu]_|xox[abprs]-|PRIVATE KEY",
+        r"(?<![A-Za-z0-9])(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+"
+        r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----)(?![A-Za-z0-9])",
+        lambda found: F.lit(True),
+    ),
+    Kind(
+        "secret",
+        "[A-Za-z0-9+/_=-]{20}",
+        r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+",
+        lambda found: found.rlike("[A-Za-z]") & found.rlike("(?:[0-9][^0-9]*+){3}"),
+        0.3,
+        "secret|password|passwd|token|credential|bearer|api.?key|access.?key",
+    ),
 ]
 
 

@@ -200,6 +200,23 @@ def test_checksums_and_context(spark):
     assert [r[0].split(":")[0] for r in found] == ["iban", "", "local_phone", "", ""]
 
 
+def test_secrets(spark):
+    """Keys by their form, other random strings only beside words that say what they are. All are made up for the test."""
+    code = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
+    lines = {
+        f"AKIA{'X7' * 8} in a text": ["access_key"],
+        f"ghp_{'a1' * 18}, -----BEGIN RSA PRIVATE KEY-----": ["access_key", "access_key"],
+        f"my ghp_{'a1' * 19}": [],
+        f'TOKEN = "{code}"': ["secret"],
+        f"the commit {code} mends it": [],
+        "a password of averyveryveryverylongword": [],
+        f"api-key: {'x' * 60_000}": [],
+        f"api-key: {'x1' * 30_000}": ["secret"],
+    }
+    found = spark.createDataFrame([(t,) for t in lines], "text string").select("text", personal.personal_data(F.col("text")).alias("found"))
+    assert {r.text: [s.kind for s in r.found] for r in found.collect()} == lines
+
+
 def test_very_many_spans(spark):
     """More spans than one block of running sums, and long runs that no pattern ends."""
     line = "é 10.0.0.1 " * 700 + "a" * 50_000 + "1" * 50_000
