@@ -18,7 +18,7 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,9 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
 
     Newton's method on (log alpha, log beta) with a backtracking line search
     (the log scale keeps both positive); gradient ascent where the Hessian is
-    not negative definite. Starts from the method-of-moments estimate.
+    not negative definite. Starts from the method-of-moments estimate. A parameter
+    whose likelihood still rises at the end of its range stays there, and the other
+    one is fitted alone.
     """
     c = np.asarray(c, dtype=float)
     t = np.asarray(t, dtype=float)
@@ -137,8 +139,12 @@ def fit_beta_binomial(c: np.ndarray, t: np.ndarray, w: np.ndarray, max_iter: int
         # Chain rule to the log scale.
         g = np.array([ga * a, gb * b])
         h = np.array([[haa * a * a + ga * a, hab * a * b], [hab * a * b, hbb * b * b + gb * b]])
+        free = ~(((x <= LOG_MIN) & (g < 0)) | ((x >= LOG_MAX) & (g > 0)))
+        g = np.where(free, g, 0.0)
         if np.max(np.abs(g)) < 1e-13 * max(1.0, abs(f0)):
             break
+        if not free.all():
+            h = np.where(np.outer(free, free), h, -np.eye(2))
         step = None
         if h[0, 0] < 0 and np.linalg.det(h) > 0:
             step = -np.linalg.solve(h, g)
@@ -170,12 +176,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PRIOR_SCHEMA = "advertiser_id string, alpha double, beta double"
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    if int(pdf["products"].sum()) < 2:
-        return pd.DataFrame({"advertiser_id": [], "alpha": [], "beta": []})
-    pdf = pdf.sort_values(["clicks", "trials"])  # sums don't depend on the rows' order then
-    alpha, beta = fit_beta_binomial(pdf["clicks"].to_numpy(), pdf["trials"].to_numpy(), pdf["products"].to_numpy())
-    return pd.DataFrame({"advertiser_id": [pdf["advertiser_id"].iloc[0]], "alpha": [alpha], "beta": [beta]})
+def _fit_group(group: pa.Table) -> pa.Table:
+    # Arrow rather than pandas: pandas may hand a column of text back in several chunks, which Spark refuses.
+    group = group.sort_by([("clicks", "ascending"), ("trials", "ascending")])  # sums don't depend on the rows' order then
+    clicks, trials, products = (group[name].to_numpy() for name in ("clicks", "trials", "products"))
+    fitted = [fit_beta_binomial(clicks, trials, products)] if products.sum() >= 2 else []
+    return pa.table(
+        {
+            "advertiser_id": group["advertiser_id"].slice(0, len(fitted)),
+            "alpha": pa.array([alpha for alpha, _ in fitted], pa.float64()),
+            "beta": pa.array([beta for _, beta in fitted], pa.float64()),
+        }
+    )
 
 
 def fit_priors(per_product: DataFrame) -> DataFrame:
@@ -184,4 +196,4 @@ def fit_priors(per_product: DataFrame) -> DataFrame:
     ``per_product`` holds ``advertiser_id, clicks, trials`` with trials > 0.
     """
     histogram = per_product.groupBy("advertiser_id", "clicks", "trials").agg(F.count(F.lit(1)).alias("products"))
-    return histogram.groupBy("advertiser_id").applyInPandas(_fit_group, PRIOR_SCHEMA)
+    return histogram.groupBy("advertiser_id").applyInArrow(_fit_group, PRIOR_SCHEMA)

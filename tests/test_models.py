@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adrank import jobs
+from adrank.operators import beta_binomial
 from adrank.operators.beta_binomial import fit_beta_binomial, log_likelihood
 from adrank.operators.ranking import global_rank
 from adrank.plans import modeling, rankings
@@ -37,6 +38,17 @@ def test_beta_binomial_fit_is_a_maximum():
             assert log_likelihood(a * fa, b * fb, c, n, w) <= best + 1e-9
 
 
+def test_fit_ends_soon_with_a_parameter_at_the_end_of_its_range(monkeypatch):
+    steps = []
+    counted = lambda *args: steps.append(1) or log_likelihood(*args)
+    monkeypatch.setattr(beta_binomial, "log_likelihood", counted)
+    clicks, trials, products = np.array([0, 0, 1]), np.array([1, 2, 1]), np.array([70, 8, 1])
+    a, b = fit_beta_binomial(clicks, trials, products)
+    assert len(steps) < 200
+    best = log_likelihood(a, b, clicks, trials, products)
+    assert all(log_likelihood(a, b * f, clicks, trials, products) <= best + 1e-9 for f in (0.5, 0.9, 1.1, 2))
+
+
 def test_smoothed_ctr_matches_a_per_advertiser_fit(spark, t):
     got = jobs.smoothed_ctr_ranking(spark, SF).collect()
     per_product = (
