@@ -196,4 +196,7 @@ def fit_priors(per_product: DataFrame) -> DataFrame:
     ``per_product`` holds ``advertiser_id, clicks, trials`` with trials > 0.
     """
     histogram = per_product.groupBy("advertiser_id", "clicks", "trials").agg(F.count(F.lit(1)).alias("products"))
-    return histogram.groupBy("advertiser_id").applyInArrow(_fit_group, PRIOR_SCHEMA)
+    # The histograms are small but slow to fit. A given number of partitions is kept, where
+    # adaptive execution would merge them by size into a few tasks.
+    tasks = int(per_product.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return histogram.repartition(tasks, "advertiser_id").groupBy("advertiser_id").applyInArrow(_fit_group, PRIOR_SCHEMA)

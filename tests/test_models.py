@@ -49,6 +49,17 @@ def test_fit_ends_soon_with_a_parameter_at_the_end_of_its_range(monkeypatch):
     assert all(log_likelihood(a, b * f, clicks, trials, products) <= best + 1e-9 for f in (0.5, 0.9, 1.1, 2))
 
 
+def test_priors_of_many_advertisers_are_fitted_in_several_tasks(spark):
+    rows = spark.range(30_000).selectExpr(
+        "concat('ADV', id % 10000) advertiser_id", "id % 7 % 2 clicks", "id % 7 + 1 trials"
+    )
+    priors = beta_binomial.fit_priors(rows)
+    found = priors.withColumn("task", F.spark_partition_id()).agg(
+        F.count_distinct("advertiser_id").alias("n"), F.count_distinct("task").alias("tasks")
+    )
+    assert found.first() == (10_000, 8)
+
+
 def test_smoothed_ctr_matches_a_per_advertiser_fit(spark, t):
     got = jobs.smoothed_ctr_ranking(spark, SF).collect()
     per_product = (
