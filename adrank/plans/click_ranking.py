@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date, calendar_days, drop_day
@@ -32,7 +31,27 @@ def _seen_counts(views: DataFrame, ads: DataFrame, advertisers: DataFrame, last:
     viewed = count_views(counted_rows(views, active, None, last).withColumn("seen", seen), keys)
     shown = count_ad_events(counted_rows(ad_type_rows(ads), active, None, last).withColumn("seen", seen), keys)
     both = viewed.withColumns({"impressions": none, "clicks": none}).unionByName(shown.withColumn("views", none))
-    return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in COUNTS))
+    # By product, so that what follows for each product needs no further shuffle.
+    return both.repartition(*PRODUCT).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in COUNTS))
+
+
+def _past_features(counts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """FEATURES per product and ``target`` day in ``[start, end]``, from the counts seen before that day.
+
+    All features of a product fade alike from day to day. So they are running sums, weighed as of
+    ``end``, which hold until more of the product's rows are seen.
+    """
+    faded = {(c, h): F.col(c) * F.pow(F.lit(0.5), F.datediff(F.lit(end), "day") / F.lit(h)) for c in COUNTS for h in HALF_LIVES}
+    seen = counts.where(F.col("seen") < F.lit(end)).groupBy(*PRODUCT, "seen").agg(*(F.sum(v).alias(f"{c}_{h}") for (c, h), v in faded.items()))
+    each = Window.partitionBy(*PRODUCT).orderBy("seen")
+    upto = each.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = seen.select(*PRODUCT, "seen", F.lead("seen").over(each).alias("until"), *(F.sum(f).over(upto).alias(f) for f in FEATURES))
+    last = F.least(F.coalesce("until", F.lit(end)), F.lit(end))
+    targets = calendar_days(F.greatest(F.date_add("seen", 1), F.lit(start)), last)
+    ahead = F.datediff(F.lit(end), "target") + 1
+    return sums.withColumn("target", F.explode(targets)).select(
+        *PRODUCT, "target", *((F.col(f"{c}_{h}") * F.pow(F.lit(2.0), ahead / F.lit(h))).alias(f"{c}_{h}") for c, h in faded)
+    )
 
 
 def next_day_click_ranking(
@@ -55,39 +74,28 @@ def next_day_click_ranking(
     start = lo - dt.timedelta(days=train_days)
     checkpoint_root(views.sparkSession)
     counts = _seen_counts(views, ads, advertisers, hi).checkpoint()
-    weighed = [
-        F.sum(F.col(c) * F.pow(F.lit(0.5), (F.datediff("target", "day") - 1) / F.lit(h))).alias(f"{c}_{h}")
-        for c in COUNTS
-        for h in HALF_LIVES
-    ]
-    targets = calendar_days(F.greatest(F.date_add("seen", 1), F.lit(start)), F.lit(hi))
-    past = (
-        counts.repartition(*PRODUCT)  # once, so that spreading a count over its targets is not shuffled
-        .withColumn("target", F.explode(targets))
-        .groupBy(*PRODUCT, "target")
-        .agg(*weighed)
-    )
-    past = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(past).select(*PRODUCT, "target", "features")
+    held = lo - dt.timedelta(days=train_days // 2)
+    day = dt.timedelta(days=1)
 
     def with_clicks(rows: DataFrame, known: DataFrame) -> DataFrame:
         drawn = known.where("clicks > 0").groupBy(*PRODUCT, F.col("day").alias("target")).agg(F.sum("clicks").alias("clicks"))
         return rows.join(drawn, [*PRODUCT, "target"], "left").fillna(0, ["clicks"])
 
-    def listed(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("expected_clicks", F.greatest(expected, F.lit(0.0))).drop("features")
+    def listed(first_target: dt.date, last_target: dt.date) -> DataFrame:
+        rows = _past_features(counts, first_target, last_target)
+        rows = rows.select(*PRODUCT, "target", F.greatest(expected, F.lit(0.0)).alias("expected_clicks"))
         return top_k(rows, ["target", "advertiser_id"], [F.col("expected_clicks").desc(), F.col("product_id").asc()], k)
 
-    known = with_clicks(past.where(F.col("target") < F.lit(lo)), counts.where(F.col("seen") < F.lit(lo)))
-    held = F.lit(lo - dt.timedelta(days=train_days // 2))
-    expected, scale, early = F.lit(0.0), 1.0, known.where(F.col("target") < held)
+    known = counts.where(F.col("seen") < F.lit(lo))
+    expected, scale, early = F.lit(0.0), 1.0, with_clicks(_past_features(counts, start, held - day), known)
     if not early.isEmpty():
+        early = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(early).select("features", "clicks")
         model = LinearRegression(labelCol="clicks", fitIntercept=False, regParam=1e-4, elasticNetParam=0.0, solver="normal").fit(early)
-        values = vector_to_array("features")
-        expected = sum((values[i] * float(w) for i, w in enumerate(model.coefficients)), F.lit(0.0))
+        expected = sum((F.col(f) * float(w) for f, w in zip(FEATURES, model.coefficients)), F.lit(0.0))
         # The products at the top of a list are there partly by luck, so they draw less than expected.
-        drawn = listed(known.where(F.col("target") >= held)).select(F.try_divide(F.sum("clicks"), F.sum("expected_clicks")))
+        drawn = with_clicks(listed(held, lo - day), known).select(F.try_divide(F.sum("clicks"), F.sum("expected_clicks")))
         scale = drawn.first()[0] or 1.0
-    lists = listed(past.where(F.col("target") >= F.lit(lo)))
+    lists = listed(lo, hi)
     return with_clicks(lists, counts).select(
         *PRODUCT, "rank", (F.col("expected_clicks") * scale).alias("expected_clicks"), "clicks", F.col("target").alias("rec_date")
     )

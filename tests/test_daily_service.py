@@ -67,3 +67,17 @@ def test_expected_clicks_are_close_to_those_drawn(spark):
     rows = jobs.next_day_click_ranking(spark, data_dir("sf0.1"))
     expected, drawn = rows.agg(F.sum("expected_clicks"), F.sum("clicks")).first()
     assert abs(expected - drawn) <= 0.3 * drawn
+
+
+def test_click_features_are_the_faded_counts_seen_before_each_day(spark):
+    day = dt.date(2025, 11, 1).replace
+    counts = [(day(day=1), day(day=1), 4, 2, 1), (day(day=1), day(day=4), 3, 0, 0), (day(day=4), day(day=4), 0, 5, 2), (day(day=7), day(day=7), 9, 9, 9)]
+    rows = [(d, seen, "A", "p", *n) for d, seen, *n in counts]
+    counted = spark.createDataFrame(rows, "day date, seen date, advertiser_id string, product_id string, views long, impressions long, clicks long")
+    found = {r.target.day: r for r in click_ranking._past_features(counted, day(day=2), day(day=7)).collect()}
+    assert sorted(found) == [2, 3, 4, 5, 6, 7]
+    for target, row in found.items():
+        for i, name in enumerate(("views", "impressions", "clicks")):
+            for half in click_ranking.HALF_LIVES:
+                past = sum(n[i] * 0.5 ** ((target - d.day - 1) / half) for d, seen, *n in counts if seen.day < target)
+                assert abs(row[f"{name}_{half}"] - past) < 1e-9
