@@ -20,6 +20,7 @@ from adrank.functions.dates import as_date, cutoff_instant, day_text_prefilter,
 from adrank.operators.cleaning import active_ids, is_landed, keep_active, quarantine_reason
 from adrank.plans.rankings import DEFAULT_K, daily_ad_counts, daily_view_counts, model_rows, rank_ctr, rank_views
 from adrank.schemas import MODEL_CTR, MODEL_RANKING, MODEL_VIEWS, MODELS
+from adrank.session import stage
 from adrank.sources.history_store import HistoryStore
 
 
@@ -42,12 +43,6 @@ def prepare_log(log: DataFrame, advertisers: DataFrame, day: str | dt.date, has_
     return keep_active(rows.select(*cols), active_ids(advertisers))
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing what a previous run left there) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def store_rows(store: HistoryStore, first: str | dt.date | None = None, last: str | dt.date | None = None) -> DataFrame:
     """Both tables of a store as one ranking table (``model``, scores, ``rank``, ``rec_date``)."""
 

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date, calendar_days
-from adrank.functions.rates import ctr as ctr_formula
 from adrank.operators.cleaning import active_ids, ad_type_rows, keep_active, with_day
-from adrank.operators.topk import top_k
-from adrank.plans.rankings import DEFAULT_K, ctr_order, daily_ad_counts, daily_view_counts, view_order
+from adrank.operators.day_lists import drawn_by_window
+from adrank.plans.rankings import DEFAULT_K, daily_ad_counts, daily_view_counts
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS
-from adrank.session import checkpoint_root
+from adrank.session import fresh_work_dir, stage
 
 
 def _median(values: Column) -> Column:
@@ -71,45 +70,15 @@ def compare_ranking_windows(
     """Views and clicks that each model's lists draw on their day, by the number of past days they use.
 
     Lists are built for every day in ``[first, last]`` from the ``windows`` days before it; 0 stands
-    for all. Each log is read once, into daily counts. These are shuffled by product once, before
-    they are spread over the days that they inform, and each task passes on its best ``k`` only.
+    for all. Each log is read once, into daily counts.
     """
     lo, hi = as_date(first), as_date(last)
-    checkpoint_root(views.sparkSession)
-    product, sums = ["advertiser_id", "product_id"], [F.sum(c).alias(c) for c in ("views", "impressions", "clicks")]
     none = F.lit(0).cast("long")
-    daily = (
-        daily_view_counts(views, advertisers, None, hi)
-        .withColumns({"impressions": none, "clicks": none})
-        .unionByName(daily_ad_counts(ads, advertisers, None, hi).withColumn("views", none))
-        .groupBy("day", *product)
-        .agg(*sums)
-        .checkpoint()
-    )
-    days = F.col("window_days")
-    from_day = F.greatest(F.date_add("day", 1), F.lit(lo))
-    to_day = F.when(days == 0, F.lit(hi)).otherwise(F.least(F.date_add("day", days), F.lit(hi)))
-    past = (
-        daily.repartition(*product)
-        .withColumn("window_days", F.explode(F.array(*map(F.lit, windows))))
-        .where(from_day <= to_day)
-        .withColumn("target", F.explode(calendar_days(from_day, to_day)))
-        .groupBy(*product, "window_days", "target")
-        .agg(*sums)
-    )
-    group = ["window_days", "target", "advertiser_id"]
-    clicked = past.where("clicks > 0").withColumn("ctr", ctr_formula("clicks", "impressions", "share"))
-    lists = (
-        top_k(past.where("views > 0"), group, view_order(), k)
-        .select(F.lit(MODEL_VIEWS).alias("model"), *group, "product_id", "rank")
-        .unionByName(top_k(clicked, group, ctr_order(), k).select(F.lit(MODEL_CTR).alias("model"), *group, "product_id", "rank"))
-    )
-    that_day = daily.where(F.col("day") >= F.lit(lo)).select(F.col("day").alias("target"), *product, "views", "clicks")
-    drawn = (
-        lists.join(that_day, ["target", *product], "left")
-        .groupBy("model", "window_days")
-        .agg(F.count_if(F.col("rank") == 1).alias("lists"), F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
-    )
+    viewed = daily_view_counts(views, advertisers, None, hi).withColumns({"impressions": none, "clicks": none})
+    shown = daily_ad_counts(ads, advertisers, None, hi).withColumn("views", none)
+    daily = stage(viewed.unionByName(shown), f"{fresh_work_dir(views.sparkSession, 'windows')}/daily")
+    drawn = drawn_by_window(daily, lo, hi, windows, k)
+    that_day = daily.where(F.col("day") >= F.lit(lo))
     total = {c: that_day.select(F.sum(c)).scalar() for c in ("views", "clicks")}
     models = F.explode(F.array(F.lit(MODEL_VIEWS), F.lit(MODEL_CTR))).alias("model")
     rows = views.sparkSession.range(1).select(models).select("model", F.explode(F.array(*map(F.lit, windows))).alias("window_days"))
