@@ -69,6 +69,26 @@ def _dates(first: dt.date, days: np.ndarray) -> pa.Array:
     return pa.array((days + (first - _EPOCH).days).astype(np.int32), mask=days < 0).cast(pa.date32())
 
 
+def cumulative_lists(daily: DataFrame, first: dt.date, last: dt.date, k: int) -> DataFrame:
+    """Per day ``as_of`` in ``[first, last]`` and advertiser, the ``k`` products with most ``views`` up to that day."""
+    days = max((last - first).days + 1, 0)
+
+    def run(group: pa.Table) -> pa.Table:
+        products, (views,) = running_totals(group, ["views"], first, days)
+        day, product = np.nonzero(best(views[1:], k))
+        return pa.table(
+            {
+                "advertiser_id": pa.repeat(group["advertiser_id"][0], len(day)),
+                "product_id": products.take(pa.array(product)),
+                "views": views[1:][day, product].astype(np.int64),
+                "as_of": _dates(first, day),
+            }
+        )
+
+    found = _each_part(daily, run, "advertiser_id string, product_id string, views long, as_of date")
+    return top_k(found, ["as_of", "advertiser_id"], [F.desc("views"), F.asc("product_id")], k)
+
+
 def drawn_by_window(daily: DataFrame, first: dt.date, last: dt.date, windows: tuple[int, ...], k: int) -> DataFrame:
     """What lists draw on their day, by model and by the number of past days they are built from (0: all).
 

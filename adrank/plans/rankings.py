@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import as_date, before_cutoff, calendar_days, cutoff_instant
+from adrank.functions.dates import as_date, before_cutoff, cutoff_instant
 from adrank.functions.rates import ctr as ctr_formula
 from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows
 from adrank.operators.counting import count_ad_events, count_views
+from adrank.operators.day_lists import cumulative_lists
 from adrank.operators.topk import top_k
 from adrank.schemas import MODEL_CTR, MODEL_VIEWS
+from adrank.session import fresh_work_dir, stage
 
 DEFAULT_K = 20
 
@@ -188,88 +190,13 @@ def cumulative_rankings_each_day(
 ) -> DataFrame:
     """The cumulative most-viewed ranking for every day in ``[first, last]`` in one job.
 
-    Daily counts become running totals per product; a running total holds
-    from the day it changes until the day before its next change, so it is
-    expanded over exactly those days and ranked per (day, advertiser).
-
-    Long tails are pruned exactly before expanding. Running totals only grow,
-    so a product's total at the end bounds its total on every earlier day.
-    The k products with the largest final totals give, per day, a lower bound
-    L(D) on the k-th largest running total (the smallest of their running
-    totals that day); L only grows with D. A product whose final total is
-    below L(D) cannot be in that day's top k, so it is expanded only over the
-    days where L(D) does not exceed its final total. L is held as one array of
-    at most span-length per advertiser, so no product-by-day join is needed.
+    Daily counts are added up over the days once for each product, and every day's list is read off
+    these running totals, so only listed products are shuffled by day.
     """
     start, end = as_date(first), as_date(last)
     counts = daily_view_counts(views, advertisers, None, end)
-    w = _product_days()
-    running = counts.select(
-        "advertiser_id",
-        "product_id",
-        "day",
-        F.sum("views").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("views"),
-        F.lead("day").over(w).alias("next_day"),
-    ).where(F.col("next_day").isNull() | (F.col("next_day") > F.lit(start)))
-    intervals = running.select(
-        "advertiser_id",
-        "product_id",
-        "views",
-        F.greatest(F.col("day"), F.lit(start)).alias("from_day"),
-        F.coalesce(F.date_sub(F.col("next_day"), 1), F.lit(end)).alias("to_day"),
-    )
-    finals = running.where(F.col("next_day").isNull()).select(
-        "advertiser_id", "product_id", F.col("views").alias("final")
-    )
-
-    # Lower bound per advertiser and day from the k largest final totals.
-    leaders = top_k(finals, ["advertiser_id"], [F.col("final").desc(), F.col("product_id").asc()], k, "lead_rank")
-    leader_days = intervals.join(
-        leaders.select("advertiser_id", "product_id"), ["advertiser_id", "product_id"], "left_semi"
-    )
-    per_day = (
-        leader_days.select("advertiser_id", "views", F.explode(calendar_days("from_day", "to_day")).alias("as_of"))
-        .groupBy("advertiser_id", "as_of")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("views").alias("lowest"))
-    )
-    bound = per_day.select(
-        "advertiser_id",
-        "as_of",
-        F.when(F.col("n") >= k, F.col("lowest")).otherwise(F.lit(0)).cast("long").alias("bound"),
-    )
-    # Days before a leader's first view have fewer than k leaders: bound 0 there.
-    bounds = bound.groupBy("advertiser_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("as_of", "bound"))).alias("bound_by_day")
-    )
-    calendar = F.sequence(F.lit(start), F.lit(end))
-    limits = bounds.select(
-        "advertiser_id",
-        F.transform(calendar, lambda d: F.coalesce(F.col("bound_by_day")[d], F.lit(0).cast("long"))).alias("bounds"),
-    )
-    # Days (from the start of the span) on which a product could still be in the top k.
-    reachable = F.size(F.filter(F.col("bounds"), lambda b: b <= F.col("final")))
-    candidates = (
-        intervals.join(finals, ["advertiser_id", "product_id"])
-        .join(limits, "advertiser_id")
-        .select(
-            "advertiser_id",
-            "product_id",
-            "views",
-            "from_day",
-            F.least(F.col("to_day"), F.date_add(F.lit(start), reachable - 1)).alias("to_day"),
-        )
-    )
-    covered = candidates.select(
-        "advertiser_id",
-        "product_id",
-        "views",
-        F.explode(calendar_days("from_day", "to_day")).alias("as_of"),
-    )
-    return rank_views(covered, k, group="as_of", stamp_days=0)
-
-
-def _product_days():
-    return Window.partitionBy("advertiser_id", "product_id").orderBy("day")
+    listed = cumulative_lists(stage(counts, f"{fresh_work_dir(views.sparkSession, 'cumulative')}/daily"), start, end, k)
+    return listed.select("advertiser_id", "product_id", "views", "rank", F.col("as_of").alias("rec_date"))
 
 
 # --------------------------------------------------------------------------- both models

@@ -60,3 +60,14 @@ def test_windows_of_days(daily, counts):
             expected[model, window] = (drawn["lists"], drawn["views"], drawn["clicks"])
     found = day_lists.drawn_by_window(daily, FIRST, LAST, (1, 3, 0), K).collect()
     assert {(r.model, r.window_days): (r.lists, r.views, r.clicks) for r in found} == expected
+
+
+def test_all_days_up_to_each(daily, counts):
+    expected = [
+        (advertiser, product, views, rank, day)
+        for day in (FIRST + dt.timedelta(n) for n in range((LAST - FIRST).days + 1))
+        for advertiser in ("large", "small")
+        for rank, (product, views) in enumerate(ranked(counts, advertiser, dt.date.min, day, lambda v, i, c: v), 1)
+    ]
+    found = day_lists.cumulative_lists(daily, FIRST, LAST, K).select("advertiser_id", "product_id", "views", "rank", "as_of")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
