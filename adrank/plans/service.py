@@ -44,8 +44,8 @@ def run_days(
 def weekly_reports(store: HistoryStore, first: str | dt.date, last: str | dt.date, days: int = 7, n: int = 3) -> DataFrame:
     """Per date in ``[first, last]`` and advertiser, statistics of its lists of the ``days`` days up to that date.
 
-    A history row is spread over the dates whose window holds it; what is gathered per advertiser is
-    bounded by the length of its lists.
+    A history row is spread over the dates whose window holds it, after the shuffle by advertiser; what
+    is gathered per advertiser is bounded by the length of its lists.
     """
     lo, hi = as_date(first), as_date(last)
     stored = [
@@ -54,7 +54,10 @@ def weekly_reports(store: HistoryStore, first: str | dt.date, last: str | dt.dat
         .select("advertiser_id", "product_id", "rec_date")
         for model in MODELS
     ]
-    listed = stored[0].unionByName(stored[1]).groupBy("advertiser_id", "product_id", "rec_date").agg(F.count("*").alias("models"))
+    # A given number of partitions is kept: merged by their size now, they would be large once spread.
+    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored[0].unionByName(stored[1]).repartition(tasks, "advertiser_id")
+    listed = rows.groupBy("advertiser_id", "product_id", "rec_date").agg(F.count("*").alias("models"))
     dates = calendar_days(F.greatest("rec_date", F.lit(lo)), F.least(F.date_add("rec_date", days - 1), F.lit(hi)))
     products = (
         listed.withColumn("as_of", F.explode(dates))

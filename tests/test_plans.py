@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from adrank import jobs
+from adrank.plans import service
+from adrank.sources.history_store import HistoryStore
 from tests.conftest import data_dir
 
 SF = data_dir("sf0.001")
@@ -40,3 +42,8 @@ def test_report_window_is_pushed_to_the_stored_tables(spark):
     p = plan(jobs.model_overlap(spark, SF))
     assert "GreaterThanOrEqual(fecha_recom,2025-11-03)" in p
     assert "LessThan(fecha_recom" in p
+
+
+def test_weekly_reports_shuffle_the_history_once(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "history")).create()
+    assert plan(service.weekly_reports(store, "2025-03-02", "2025-03-09")).count("Exchange") == 1
