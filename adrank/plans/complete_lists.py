@@ -19,9 +19,12 @@ def _filled(scores: DataFrame, first: dt.date, last: dt.date, k: int) -> DataFra
 
     A list takes products by their latest day, so it only reaches back to a day if fewer than k
     products have a later one. Of that day, fewer than k are taken by then, and k are wanted at
-    most: its best 2k - 1 products are all that any list can need.
+    most: its best 2k - 1 products are all that any list can need. These few are shuffled by
+    advertiser before they are spread over the dates that they may be listed on.
     """
     best = top_k(scores, ["day", "advertiser_id"], [F.desc("score"), F.asc("product_id")], 2 * k - 1)
+    # A given number of partitions is kept: merged by their size now, they would be large once spread.
+    best = best.repartition(int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")), "advertiser_id")
     later = F.lead("day").over(Window.partitionBy("advertiser_id", "product_id").orderBy("day"))
     dates = calendar_days(F.greatest(F.date_add("day", 1), F.lit(first)), F.least(F.coalesce("until", F.lit(last)), F.lit(last)))
     held = best.withColumn("until", later).withColumn("rec_date", F.explode(dates)).withColumnRenamed("day", "source_day")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from adrank import jobs
-from adrank.plans import service
+from adrank.plans import complete_lists, service
 from adrank.sources.history_store import HistoryStore
 from tests.conftest import data_dir
 
@@ -44,6 +46,12 @@ def test_report_window_is_pushed_to_the_stored_tables(spark):
     assert "LessThan(fecha_recom" in p
 
 
+def test_full_lists_are_spread_over_their_dates_after_the_last_shuffle(spark):
+    scores = spark.createDataFrame([(dt.date(2025, 3, 1), "A", "p", 1.0)], "day date, advertiser_id string, product_id string, score double")
+    p = plan(complete_lists._filled(scores, dt.date(2025, 3, 2), dt.date(2025, 3, 9), 20))
+    assert p.index("Generate explode") < p.index("Exchange") and p.count("Exchange") == 2
+
+
 def test_weekly_reports_shuffle_the_history_once(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "history")).create()
     assert plan(service.weekly_reports(store, "2025-03-02", "2025-03-09")).count("Exchange") == 1
