@@ -14,8 +14,8 @@ from adrank.operators.cleaning import active_ids, ad_type_rows, counted_rows
 from adrank.operators.counting import count_ad_events, count_views
 from adrank.operators.topk import top_k
 from adrank.plans.rankings import DEFAULT_K
-from adrank.plans.traffic import compare_ranking_windows
-from adrank.session import checkpoint_root
+from adrank.plans.traffic import compare_windows_of_counts
+from adrank.session import fresh_work_dir, stage
 
 PRODUCT = ["advertiser_id", "product_id"]
 COUNTS = ["views", "impressions", "clicks"]
@@ -35,25 +35,40 @@ def _seen_counts(views: DataFrame, ads: DataFrame, advertisers: DataFrame, last:
     return both.repartition(*PRODUCT).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in COUNTS))
 
 
-def _past_features(counts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """FEATURES per product and ``target`` day in ``[start, end]``, from the counts seen before that day.
+def _with_sums(counts: DataFrame, as_of: dt.date) -> DataFrame:
+    """``counts`` with each product's faded counts added up from row to row, and ``until``, when its next row is seen.
 
     All features of a product fade alike from day to day. So they are running sums, weighed as of
-    ``end``, which hold until more of the product's rows are seen.
+    one day, which hold until more of the product's rows are seen.
     """
-    faded = {(c, h): F.col(c) * F.pow(F.lit(0.5), F.datediff(F.lit(end), "day") / F.lit(h)) for c in COUNTS for h in HALF_LIVES}
-    seen = counts.where(F.col("seen") < F.lit(end)).groupBy(*PRODUCT, "seen").agg(*(F.sum(v).alias(f"{c}_{h}") for (c, h), v in faded.items()))
-    each = Window.partitionBy(*PRODUCT).orderBy("seen")
+    each = Window.partitionBy(*PRODUCT).orderBy("seen", "day")
     upto = each.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = seen.select(*PRODUCT, "seen", F.lead("seen").over(each).alias("until"), *(F.sum(f).over(upto).alias(f) for f in FEATURES))
+    age = F.datediff(F.lit(as_of), "day")
+    sums = [F.sum(F.col(c) * F.pow(F.lit(0.5), age / F.lit(h))).over(upto).alias(f"{c}_{h}") for c in COUNTS for h in HALF_LIVES]
+    return counts.select("*", F.lead("seen").over(each).alias("until"), F.lit(as_of).alias("as_of"), *sums)
+
+
+def _past_features(counts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """FEATURES per product and ``target`` day in ``[start, end]``, from the counts seen before that day.
+
+    ``counts`` may come with their sums, which are then used as they are.
+    """
+    sums = (counts if "as_of" in counts.columns else _with_sums(counts, end)).where(F.col("seen") < F.lit(end))
+    # Of the rows seen on one day only the last, which has the sums of all, has days before the next.
     last = F.least(F.coalesce("until", F.lit(end)), F.lit(end))
     targets = calendar_days(F.greatest(F.date_add("seen", 1), F.lit(start)), last)
-    ahead = F.datediff(F.lit(end), "target") + 1
+    ahead = F.datediff("as_of", "target") + 1
     return sums.withColumn("target", F.explode(targets)).select(
-        *PRODUCT, "target", *((F.col(f"{c}_{h}") * F.pow(F.lit(2.0), ahead / F.lit(h))).alias(f"{c}_{h}") for c, h in faded)
+        *PRODUCT, "target", *((F.col(f"{c}_{h}") * F.pow(F.lit(2.0), ahead / F.lit(h))).alias(f"{c}_{h}") for c in COUNTS for h in HALF_LIVES)
     )
 
 
+def _staged_counts(views: DataFrame, ads: DataFrame, advertisers: DataFrame, last: dt.date) -> DataFrame:
+    """The counts and their sums, written once for all that is read from them."""
+    counts = _with_sums(_seen_counts(views, ads, advertisers, last), last)
+    return stage(counts, f"{fresh_work_dir(views.sparkSession, 'click_ranking')}/counts")
+
+
 def next_day_click_ranking(
     views: DataFrame,
     ads: DataFrame,
@@ -70,10 +85,12 @@ def next_day_click_ranking(
     is fitted to the clicks of the first half of the ``train_days`` days before ``first``, and scaled
     to what its lists would have drawn in the second half, all as known when the first list is made. ``clicks`` are those that the product drew on the day of the list.
     """
-    lo, hi = as_date(first), as_date(last)
+    return _ranked(_staged_counts(views, ads, advertisers, as_date(last)), as_date(first), as_date(last), k, train_days)
+
+
+def _ranked(counts: DataFrame, lo: dt.date, hi: dt.date, k: int, train_days: int = 14) -> DataFrame:
+    """The lists of ``next_day_click_ranking``, from the counts that ``_staged_counts`` returns."""
     start = lo - dt.timedelta(days=train_days)
-    checkpoint_root(views.sparkSession)
-    counts = _seen_counts(views, ads, advertisers, hi).checkpoint()
     held = lo - dt.timedelta(days=train_days // 2)
     day = dt.timedelta(days=1)
 
@@ -87,8 +104,9 @@ def next_day_click_ranking(
         return top_k(rows, ["target", "advertiser_id"], [F.col("expected_clicks").desc(), F.col("product_id").asc()], k)
 
     known = counts.where(F.col("seen") < F.lit(lo))
-    expected, scale, early = F.lit(0.0), 1.0, with_clicks(_past_features(counts, start, held - day), known)
-    if not early.isEmpty():
+    expected, scale = F.lit(0.0), 1.0
+    if start < held and not known.where(F.col("seen") < F.lit(held - day)).isEmpty():
+        early = with_clicks(_past_features(counts, start, held - day), known)
         early = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(early).select("features", "clicks")
         model = LinearRegression(labelCol="clicks", fitIntercept=False, regParam=1e-4, elasticNetParam=0.0, solver="normal").fit(early)
         expected = sum((F.col(f) * float(w) for f, w in zip(FEATURES, model.coefficients)), F.lit(0.0))
@@ -104,9 +122,14 @@ def next_day_click_ranking(
 def compare_click_rankings(
     views: DataFrame, ads: DataFrame, advertisers: DataFrame, first: str | dt.date, last: str | dt.date, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Lists made and clicks drawn in ``[first, last]`` by the learned ranking and by both simple ones on the day before."""
-    learned = next_day_click_ranking(views, ads, advertisers, first, last, k).agg(
+    """Lists made and clicks drawn in ``[first, last]`` by the learned ranking and by both simple ones on the day before.
+
+    All lists are made from the same counts, so each log is read once.
+    """
+    lo, hi = as_date(first), as_date(last)
+    counts = _staged_counts(views, ads, advertisers, hi)
+    learned = _ranked(counts, lo, hi, k).agg(
         F.count_if(F.col("rank") == 1).alias("lists"), F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks")
     )
-    simple = compare_ranking_windows(views, ads, advertisers, first, last, windows=(1,), k=k)
+    simple = compare_windows_of_counts(counts.select("day", *PRODUCT, *COUNTS), lo, hi, windows=(1,), k=k)
     return simple.select("model", "lists", "clicks").unionByName(learned.withColumn("model", F.lit("expected_clicks")))

@@ -77,11 +77,19 @@ def compare_ranking_windows(
     viewed = daily_view_counts(views, advertisers, None, hi).withColumns({"impressions": none, "clicks": none})
     shown = daily_ad_counts(ads, advertisers, None, hi).withColumn("views", none)
     daily = stage(viewed.unionByName(shown), f"{fresh_work_dir(views.sparkSession, 'windows')}/daily")
+    return compare_windows_of_counts(daily, lo, hi, windows, k)
+
+
+def compare_windows_of_counts(daily: DataFrame, lo: dt.date, hi: dt.date, windows: tuple[int, ...], k: int) -> DataFrame:
+    """``compare_ranking_windows`` from counts ``(day, advertiser_id, product_id, views, impressions, clicks)``.
+
+    A product may have several rows a day.
+    """
     drawn = drawn_by_window(daily, lo, hi, windows, k)
     that_day = daily.where(F.col("day") >= F.lit(lo))
     total = {c: that_day.select(F.sum(c)).scalar() for c in ("views", "clicks")}
     models = F.explode(F.array(F.lit(MODEL_VIEWS), F.lit(MODEL_CTR))).alias("model")
-    rows = views.sparkSession.range(1).select(models).select("model", F.explode(F.array(*map(F.lit, windows))).alias("window_days"))
+    rows = daily.sparkSession.range(1).select(models).select("model", F.explode(F.array(*map(F.lit, windows))).alias("window_days"))
     found = rows.join(drawn, ["model", "window_days"], "left").fillna(0, ["lists", "views", "clicks"])
     return found.select(
         "model",

@@ -44,6 +44,19 @@ def test_learned_lists_draw_more_clicks_than_both_simple_models(spark):
     assert clicks["expected_clicks"] > max(clicks["top_20"], clicks["top_20_ctr"])
 
 
+def test_comparing_click_rankings_reads_each_log_once(spark):
+    t, read = Tables(spark, data_dir("sf0.001")), []
+
+    def counted(log):
+        rows, count = log.limit(500).collect(), spark.sparkContext.accumulator(0)
+        read.append((count, len(rows)))
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda row: count.add(1) or row), log.schema)
+
+    logs = counted(t.product_views()), counted(t.ad_events())
+    found = click_ranking.compare_click_rankings(*logs, t.advertisers(), dt.date(2025, 10, 20), dt.date(2025, 10, 22)).collect()
+    assert len(found) == 3 and all(count.value == rows for count, rows in read)
+
+
 def test_learned_lists_ignore_what_had_not_landed(spark):
     t, day = Tables(spark, data_dir("sf0.001")), dt.date(2025, 11, 20)
     start = F.lit(dt.datetime(2025, 11, 20, 1, tzinfo=dt.timezone.utc))
