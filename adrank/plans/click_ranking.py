@@ -25,14 +25,12 @@ FEATURES = [f"{c}_{h}" for c in COUNTS for h in HALF_LIVES]
 
 
 def _seen_counts(views: DataFrame, ads: DataFrame, advertisers: DataFrame, last: dt.date) -> DataFrame:
-    """Counts per day, product and ``seen``, the day whose run is the first that may use them."""
+    """Counts per day, product and ``seen``, the day whose run is the first that may use them; each log has rows of its own."""
     active, keys, none = active_ids(advertisers), ["day", "seen", *PRODUCT], F.lit(0).cast("long")
     seen = F.greatest("day", drop_day())
     viewed = count_views(counted_rows(views, active, None, last).withColumn("seen", seen), keys)
     shown = count_ad_events(counted_rows(ad_type_rows(ads), active, None, last).withColumn("seen", seen), keys)
-    both = viewed.withColumns({"impressions": none, "clicks": none}).unionByName(shown.withColumn("views", none))
-    # By product, so that what follows for each product needs no further shuffle.
-    return both.repartition(*PRODUCT).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in COUNTS))
+    return viewed.withColumns({"impressions": none, "clicks": none}).unionByName(shown.withColumn("views", none))
 
 
 def _with_sums(counts: DataFrame, as_of: dt.date) -> DataFrame:
@@ -44,6 +42,7 @@ def _with_sums(counts: DataFrame, as_of: dt.date) -> DataFrame:
     each = Window.partitionBy(*PRODUCT).orderBy("seen", "day")
     upto = each.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     age = F.datediff(F.lit(as_of), "day")
+    counts = counts.repartition(*PRODUCT)  # before the many columns of the sums are there
     sums = [F.sum(F.col(c) * F.pow(F.lit(0.5), age / F.lit(h))).over(upto).alias(f"{c}_{h}") for c in COUNTS for h in HALF_LIVES]
     return counts.select("*", F.lead("seen").over(each).alias("until"), F.lit(as_of).alias("as_of"), *sums)
 
