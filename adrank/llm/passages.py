@@ -9,10 +9,8 @@ equality, lines for similarity too. Stretches at the ends of a passage are then
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.llm.components import connected_components
-from adrank.llm.tables import WORD, located, staged
+from adrank.llm.tables import emptied, located, staged
 
 SHINGLE = 5
 #: A line has at least so many words. Shorter ones are mostly headings, list marks and signatures.
@@ -39,25 +37,51 @@ AROUND = STRETCH + WINDOW
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def shingles(words: list[bytes]) -> np.ndarray:
-    """Distinct hashes of the runs of SHINGLE words; fewer words are one run."""
-    runs = [b" ".join(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))]
-    return np.unique(np.array([xxhash.xxh64_intdigest(r) for r in runs], np.uint64))
+def hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, from those of the words."""
+    places = len(hashes) - size + 1
+    return sum((hashes[k : k + places] * _FACTORS[k] for k in range(size)), np.zeros(places, np.uint64))
 
 
-def bands(found: np.ndarray) -> list[int]:
-    """One key a band: a hash of the smallest values of the shingles under the band's permutations."""
-    mixed = (found ^ (found >> np.uint64(31)))[:, None] * _FACTORS
-    least = (mixed ^ (mixed >> np.uint64(32))).min(axis=0).reshape(BANDS, ROWS)
-    return [xxhash.xxh64_intdigest(row.tobytes(), k) - (1 << 63) for k, row in enumerate(least)]
+def shingles(words: list[bytes]) -> np.ndarray:
+    """Distinct hashes of the runs of SHINGLE words; fewer words are one run."""
+    return np.unique(runs(hashed(words), min(SHINGLE, len(words))))
+
+
+def bands(found: np.ndarray, lines: list[tuple[int, int]]) -> list[list[int]]:
+    """For each line, given by its first and last run, one key a band: a hash of its smallest runs under the band's permutations."""
+    if not lines:
+        return []
+    mixed = np.append(found ^ (found >> np.uint64(31)), np.uint64(0))  # a line's end may lie behind the last run
+    edges = np.array([(a, b + 1) for a, b in lines]).ravel()
+    least = np.empty((len(lines), BANDS * ROWS), np.uint64)
+    some = max(1, (1 << 18) // len(mixed))  # permutations at once, fewer for long texts
+    for k in range(0, BANDS * ROWS, some):
+        order = _FACTORS[k : k + some, None] * mixed
+        order ^= order >> np.uint64(32)
+        least[:, k : k + some] = np.minimum.reduceat(order, edges, axis=1)[:, ::2].T
+    return [
+        [xxhash.xxh64_intdigest(row.tobytes(), k) - (1 << 63) for k, row in enumerate(line)]
+        for line in least.reshape(-1, BANDS, ROWS)
+    ]
+
+
+def word_edges(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and end, in turn: in bytes, and in code points."""
+    data = np.frombuffer(raw, np.uint8)
+    black = np.concatenate([[False], ~((data == 32) | ((data >= 9) & (data <= 13))), [False]])
+    edges = np.flatnonzero(black[1:] != black[:-1])
+    return edges, np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[edges]
 
 
-def anchors(words: list[bytes]) -> np.ndarray:
+def anchors(hashes: np.ndarray) -> np.ndarray:
     """Where stretches begin: the place with the smallest hash of three words, among any WINDOW places in a row."""
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    places = len(words) - STRETCH + 1
-    mixed = sum(hashes[k : k + places] * _FACTORS[k] for k in range(3))
-    near = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, places))
+    mixed = runs(hashes, 3)[: len(hashes) - STRETCH + 1]
+    near = np.lib.stride_tricks.sliding_window_view(mixed, min(WINDOW, len(mixed)))
     return np.unique(near.argmin(axis=1) + np.arange(len(near)))
 
 
@@ -67,18 +91,16 @@ def paragraphs(text: str) -> Iterator[tuple[int, int, int, list[int] | None]]:
     words = raw.split()
     if len(words) < LINE:
         return
-    data = np.frombuffer(raw, np.uint8)
-    black = np.concatenate([[False], ~((data == 32) | ((data >= 9) & (data <= 13))), [False]])
-    edges = np.flatnonzero(black[1:] != black[:-1])
-    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[edges]
+    hashes = hashed(words)
+    edges, points = word_edges(raw)
     starts, ends = points[::2].tolist(), points[1::2].tolist()
-    breaks = np.flatnonzero(np.diff(np.cumsum(data == 10)[edges[::2]])) + 1
-    for a, b in zip([0, *breaks.tolist()], [*breaks.tolist(), len(words)]):
-        if b - a >= LINE:
-            key = xxhash.xxh64_intdigest(b" ".join(words[a:b])) - (1 << 63)
-            yield starts[a], ends[b - 1], key, bands(shingles(words[a:b]))
+    breaks = np.flatnonzero(np.diff(np.cumsum(np.frombuffer(raw, np.uint8) == 10)[edges[::2]])) + 1
+    lines = [(a, b) for a, b in zip([0, *breaks.tolist()], [*breaks.tolist(), len(words)]) if b - a >= LINE]
+    for (a, b), keys in zip(lines, bands(runs(hashes, SHINGLE), [(a, b - SHINGLE) for a, b in lines])):
+        key = xxhash.xxh64_intdigest(b" ".join(words[a:b])) - (1 << 63)
+        yield starts[a], ends[b - 1], key, keys
     last = None
-    for a in anchors(words).tolist() if len(words) >= STRETCH else ():
+    for a in anchors(hashes).tolist() if len(words) >= STRETCH else ():
         key = xxhash.xxh64_intdigest(b" ".join(words[a : a + STRETCH])) - (1 << 63)
         if last is None or key != last[0] or a >= last[1] + STRETCH:  # a repeated word or phrase overlaps itself
             last = key, a
@@ -109,10 +131,10 @@ def rare_shingles(lines: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("array<long>")
-    def hashed(texts: pa.Array) -> pa.Array:
+    def found(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t.as_py().encode().split()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
-    lines = staged(lines.select("id", "like", hashed(F.col("text")).alias("found")), "shingles")
+    lines = staged(lines.select("id", "like", found(F.col("text")).alias("found")), "shingles")
     rows = lines.select("id", "like", F.size("found").alias("size"), F.explode("found").alias("key"))
     often = rows.groupBy("key").agg(F.count(F.lit(1)).alias("often"))
     order = Window.partitionBy("id").orderBy("often", "key")
@@ -189,8 +211,10 @@ def near_lines(docs: DataFrame, place: Column, lines: DataFrame) -> DataFrame:
     each is compared with all that it isn't connected with.
     """
     keys = staged(lines.select("id", "n", F.posexplode("bands").alias("band", "key")), "keys")
-    several = keys.groupBy("band", "key").agg(F.max(F.struct("n", "id")).alias("first"), F.count(F.lit(1)).alias("size"))
-    shared = staged(keys.join(several.where("size > 1").drop("size"), ["band", "key"]), "bands")
+    several = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    shared = staged(keys.join(several.hint("shuffle_hash"), ["band", "key"]), "bands")
+    emptied(keys)
+    shared = shared.join(shared.groupBy("band", "key").agg(F.max(F.struct("n", "id")).alias("first")), ["band", "key"])
     wanted = lines.join(shared.select("id").distinct(), "id").select("id", "at.*")
     texts = staged(
         docs.select(place.alias("place"), "text")
@@ -206,17 +230,22 @@ def near_lines(docs: DataFrame, place: Column, lines: DataFrame) -> DataFrame:
     return links.union(staged(linked_by_key(rare_shingles(mixed.join(texts, "id"))), "linked"))
 
 
-def shared(text: str, other: str, before: bool) -> int:
-    """How many characters of ``text`` hold the words that it has in common with ``other``, from the start or, if ``before``, from the end."""
-    spans, others = [m.span() for m in re.finditer(WORD, text)], re.findall(WORD, other)
-    if before:
-        spans, others = spans[::-1], others[::-1]
-    length = 0
-    for (a, b), word in zip(spans, others):
-        if text[a:b] != word:
-            break
-        length = len(text) - a if before else b
-    return length
+def shared(text: str, other: str, before: bool) -> tuple[int, int]:
+    """How many characters of each text hold the words that both begin with or, if ``before``, end with."""
+    if text == other:
+        return len(text), len(text)
+    raws = text.encode(), other.encode()
+    words = [raw.split()[:: -1 if before else 1] for raw in raws]
+    same = next((k for k, (x, y) in enumerate(zip(*words)) if x != y), min(map(len, words)))
+
+    def length(raw: bytes, size: int) -> int:
+        if before:
+            rest = raw.rsplit(None, same)[0] if same < size else b""
+            return len(raw[len(rest) :].lstrip().decode())
+        rest = raw.split(None, same)[-1] if same < size else b""
+        return len(raw[: len(raw) - len(rest)].rstrip().decode())
+
+    return (length(raws[0], len(words[0])), length(raws[1], len(words[1]))) if same else (0, 0)
 
 
 def with_surroundings(docs: DataFrame, place: Column, stretches: DataFrame) -> DataFrame:
@@ -226,13 +255,13 @@ def with_surroundings(docs: DataFrame, place: Column, stretches: DataFrame) -> D
         for batch in batches:
             for text, spans in zip(batch.column("text"), batch.column("spans")):
                 text, spans = text.as_py(), spans.values
-                words = [m.span() for m in re.finditer(WORD, text)]
-                starts = [a for a, _ in words]
-                before, after = [], []
-                for start, end in zip(spans.field("start").to_pylist(), spans.field("end").to_pylist()):
-                    first, last = bisect_left(starts, start), bisect_left(starts, end)
-                    before.append(text[starts[max(0, first - AROUND)] : start])
-                    after.append(text[end : words[min(len(words), last + AROUND) - 1][1]])
+                points = word_edges(text.encode())[1]
+                start, end = (spans.field(c).to_numpy() for c in ("start", "end"))
+                first, last = np.searchsorted(points[::2], start), np.searchsorted(points[::2], end)
+                left = points[::2][np.maximum(0, first - AROUND)]
+                right = points[1::2][np.minimum(len(points) // 2, last + AROUND) - 1]
+                before = [text[a:b] for a, b in zip(left.tolist(), start.tolist())]
+                after = [text[a:b] for a, b in zip(end.tolist(), right.tolist())]
                 columns = [spans.field(c) for c in ("doc_id", "start", "end", "id", "keep_id")]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(before, pa.string()), pa.array(after, pa.string())],
@@ -251,28 +280,30 @@ def extended(docs: DataFrame, place: Column, found: DataFrame) -> DataFrame:
     there by those that any other has. Stretches between others of their passage stay as they are.
     """
 
-    @F.arrow_udf("int")
-    def length(text: pa.Array, other: pa.Array, before: pa.Array) -> pa.Array:
-        return pa.array([shared(*row) for row in zip(text.to_pylist(), other.to_pylist(), before.to_pylist())], pa.int32())
+    @F.arrow_udf("array<struct<left:int,right:int>>")
+    def lengths(before: pa.Array, other_before: pa.Array, after: pa.Array, other_after: pa.Array) -> pa.Array:
+        out = []
+        for a, b, c, d in zip(*(column.to_pylist() for column in (before, other_before, after, other_after))):
+            (left, other_left), (right, other_right) = shared(a, b, True), shared(c, d, False)
+            out.append([{"left": left, "right": right}, {"left": other_left, "right": other_right}])
+        return pa.array(out, pa.list_(pa.struct({"left": pa.int32(), "right": pa.int32()})))
 
     order = Window.partitionBy("place", "keep_id").orderBy("start", "end")
     inside = (F.lag("end").over(order) >= F.col("start") - 1) & (F.lead("start").over(order) <= F.col("end") + 1)
     ends = found.where("NOT line").select("id", F.coalesce(inside, F.lit(False)).alias("inside")).where("NOT inside")
     ends = staged(ends.select("id").distinct(), "ends")
-    some = staged(with_surroundings(docs, place, found.where("NOT line").join(ends, "id", "left_semi")), "surroundings")
-    texts = some.select("id", (F.col("doc_id") == F.col("keep_id")).alias("home"), "before", "after").distinct()
-    kept = texts.where("home").select("id", F.struct("home", "before", "after").alias("a"))
-    others = texts.where("NOT home").select("id", F.struct("home", "before", "after").alias("b"))
-    pairs = kept.join(others, "id").select("id", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
-    grown = pairs.select(
-        "id",
-        "pair.a.*",
-        length(F.col("pair.a.before"), F.col("pair.b.before"), F.lit(True)).alias("left"),
-        length(F.col("pair.a.after"), F.col("pair.b.after"), F.lit(False)).alias("right"),
-    )
-    key = ["id", "home", "before", "after"]
-    grown = grown.groupBy(*key).agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    longer = some.withColumn("home", F.col("doc_id") == F.col("keep_id")).join(grown, key, "left")
+    some = with_surroundings(docs, place, found.where("NOT line").join(ends, "id", "left_semi"))
+    home, around = (F.col("doc_id") == F.col("keep_id")).alias("home"), F.xxhash64("before", "after").alias("around")
+    some = staged(some.select("*", home, around), "surroundings")
+    texts = some.select("id", "home", "around", "before", "after").distinct()
+    kept, others = texts.where("home").drop("home"), texts.where("NOT home").drop("home")
+    pairs = kept.toDF("id", "a", "before_a", "after_a").join(others.toDF("id", "b", "before_b", "after_b"), "id")
+    pairs = pairs.select("id", "a", "b", lengths("before_a", "before_b", "after_a", "after_b").alias("grown"))
+    sides = [F.struct(F.lit(k == 0).alias("home"), F.col(c).alias("around"), F.col("grown")[k].alias("by")) for k, c in enumerate("ab")]
+    key = ["id", "home", "around"]
+    grown = pairs.select("id", F.explode(F.array(*sides)).alias("side")).select("id", "side.home", "side.around", "side.by.*")
+    grown = staged(grown.groupBy(*key).agg(F.max("left").alias("left"), F.max("right").alias("right")), "grown")
+    longer = some.join(grown, key, "left")
     longer = longer.select(
         "doc_id",
         (F.col("start") - F.coalesce("left", F.lit(0))).alias("start"),
@@ -319,9 +350,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     roots = staged(connected_components(near_lines(docs, place, lines)).withColumnRenamed("node", "id"), "roots")
     owners = rows.groupBy("id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    several = owners.join(roots, "id", "left").where("low <> high OR root IS NOT NULL")
+    several = owners.join(roots.hint("shuffle_hash"), "id", "left").where("low <> high OR root IS NOT NULL")
     several = staged(several.withColumn("root", F.coalesce("root", "id")), "several")
     keep = several.groupBy("root").agg(F.min("low").alias("keep_id"), F.max("high").alias("high")).where("keep_id <> high")
     found = rows.select("place", "doc_id", "start", "end", "id", F.col("bands").isNotNull().alias("line"))
-    found = staged(found.join(several.join(keep, "root").select("id", "keep_id"), "id"), "repeated")
+    found = staged(found.join(several.join(keep, "root").select("id", "keep_id").hint("shuffle_hash"), "id"), "repeated")
+    emptied(rows)
     return extended(docs, place, found).withColumn("removed", F.col("doc_id") != F.col("keep_id"))

@@ -1,16 +1,18 @@
 """Document operators against plain Python on small rows made up for the test, odd ones included."""
 
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from adrank.llm import classifier, exact, mixing, packing, passages, personal, quality_rules, queries, simhash
+from adrank.llm import classifier, exact, mixing, packing, passages, personal, quality_rules, queries, simhash, tables
 
 WORDS = "the quick brown fox jumps over a lazy dog and then runs home through tall green grass".split()
 SCHEMA = "doc_id long, text string, source string, place string, row int"
@@ -362,3 +364,28 @@ def test_short_repeats_are_found(spark):
     assert found <= {pair for pairs in wanted.values() for pair in pairs}
     for kind, pairs in wanted.items():
         assert len(found & set(pairs)) >= 0.9 * len(pairs), kind
+
+
+def test_staged_rows_leave_no_shuffles_and_can_be_emptied(spark):
+    """Also keeps the session's own setting, and rows that were read from elsewhere."""
+    def on_disk(root: str, pattern: str) -> int:
+        return sum(p.stat().st_size for p in Path(root).rglob(pattern))
+
+    local = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]
+    before, setting = on_disk(local, "shuffle_*.data"), spark.conf.get(tables.DROP_SHUFFLES)
+    found = tables.staged(spark.range(200_000).select(F.xxhash64("id").alias("id")).repartition(3, "id"), "test")
+    folder = found.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    full = on_disk(folder, "*.parquet")
+    assert found.count() == 200_000 and full > 10**6
+    assert spark.conf.get(tables.DROP_SHUFFLES) == setting
+    for _ in range(50):  # executors drop the files a little later
+        if on_disk(local, "shuffle_*.data") <= before + full // 10:
+            break
+        time.sleep(0.1)
+    assert on_disk(local, "shuffle_*.data") <= before + full // 10
+    other = spark.read.parquet(folder)
+    with pytest.raises(KeyError):
+        tables.emptied(other)
+    assert other.count() == 200_000
+    tables.emptied(found)
+    assert on_disk(folder, "*.parquet") < 10_000
