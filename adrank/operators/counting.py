recommendation_effect: one read per log, and no joins between days or scores

Symptom: the job wrote 592 MB and read 869 MB of shuffle data over 0.10 GB of logs.
Evidence: each log was read and counted twice, once for the scores of a day and once for the traffic of the next; then all scores were shuffled for the lists and again to find the products that share the last place.
Fix: rows in time for the run are counted apart from later ones in one pass, a window adds the next day's counts of a product, and top_k can keep the ties of the last place.
Effect: at 1 GB of input CPU 1935 -> 1127 s, shuffle 6.11 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.99 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 503 -> 721 MB; at 6 GB of input CPU 8880 -> 4905 s, shuffle 39.80 -> 25.70 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 5.95 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 474 -> 583 MB; with hot keys, at 1 GB of input CPU 1653 -> 1222 s, shuffle 5.49 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.00 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 604 -> 583 MB.

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.schemas import CLICK, IMPRESSION
 
 
-def count_views(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_views(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """``views`` = number of rows per key; identical rows each count."""
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
 
 
-def count_ad_events(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_ad_events(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """``impressions`` and ``clicks`` per key, a missing type counted as zero.
 
     One conditional count per type is a single partial/final aggregation,

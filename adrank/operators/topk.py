@@ -1,10 +1,10 @@
 """Top-k per group with a total order.
 
-``row_number`` (not ``rank``) so ties never push a group past k; every caller
-passes an order that ends in a unique key, so results do not depend on input
+``row_number`` (not ``rank``) so ties never push a group past k; callers
+pass an order that ends in a unique key, so results do not depend on input
 order. A ``row_number() <= k`` filter lets Spark insert a partial
 ``WindowGroupLimit`` before the shuffle, so a hot group ships at most k rows
-per map task.
+per map task. Only a caller that studies the ties themselves keeps them.
 """
 
 from __future__ import annotations
@@ -21,12 +21,17 @@ def top_k(
     order_by: Sequence[str | Column],
     k: int,
     rank_col: str = "rank",
+    ties: bool = False,
 ) -> DataFrame:
-    """Keep the first ``k`` rows of each group and number them 1..n."""
+    """Keep the first ``k`` rows of each group and number them 1..n.
+
+    With ``ties``, rows equal in ``order_by`` share the number of their first one, and all rows equal to the last one stay.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    number = F.rank() if ties else F.row_number()
+    return df.withColumn(rank_col, number.over(w)).where(F.col(rank_col) <= k)
 
 
 def ordered_list(sort_key: Sequence[Column], value: str, name: str) -> Column:

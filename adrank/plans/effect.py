@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date
@@ -27,43 +27,48 @@ def recommendation_effect(
     averages, and the standard error of their difference.
     """
     lo, hi = as_date(first), as_date(last)
-    span = lo - dt.timedelta(days=1), hi - dt.timedelta(days=1)
-    key = ["day", "advertiser_id"]
-    shown = daily_view_counts(views, advertisers, lo, hi).join(daily_ad_counts(ads, advertisers, lo, hi), [*key, "product_id"], "full")
-    shown = shown.withColumn("day", F.date_sub("day", 1))  # the day whose list was served
-    seen = daily_view_counts(views, advertisers, *span, cutoff="run").withColumn("score", F.col("views").cast("double"))
-    clicked = daily_ad_counts(ads, advertisers, *span, cutoff="run").where("clicks > 0")
-    clicked = clicked.withColumn("score", ctr_formula("clicks", "impressions", "share"))
-    parts = []
-    for model, scores in ((MODEL_VIEWS, seen), (MODEL_CTR, clicked)):
-        scores = scores.select(*key, "product_id", "score")
-        edge = top_k(scores, key, [F.desc("score"), F.asc("product_id")], k + 1).where(F.col("rank") >= k)
-        edge = edge.groupBy(*key).agg(
-            F.min("score").alias("score"),
-            F.max_by("product_id", -F.col("rank")).alias("last_listed"),
-            ((F.count(F.lit(1)) == 2) & (F.min("score") == F.max("score"))).alias("tied"),
+    before, until = lo - dt.timedelta(days=1), hi - dt.timedelta(days=1)  # the days whose lists were served
+    viewed = daily_view_counts(views, advertisers, before, hi, cutoff="split")
+    shown = daily_ad_counts(ads, advertisers, before, hi, cutoff="split")
+    # The next day's traffic of a product is summed beside its counts, so no day is joined with another.
+    next_day = Window.partitionBy("advertiser_id", "product_id").orderBy(F.unix_date("day")).rangeBetween(1, 1)
+    counts = viewed.unionByName(shown, allowMissingColumns=True)
+    counts = counts.withColumns({f"next_{m}": F.coalesce(F.sum(m).over(next_day), F.lit(0)) for m in MEASURES})
+    of_views = F.col("views").isNotNull()
+    scored = counts.where(F.col("in_time") & (F.col("day") <= F.lit(until)) & (of_views | (F.col("clicks") > 0))).select(
+        F.when(of_views, MODEL_VIEWS).otherwise(MODEL_CTR).alias("model"),
+        "day",
+        "advertiser_id",
+        "product_id",
+        F.when(of_views, F.col("views").cast("double")).otherwise(ctr_formula("clicks", "impressions", "share")).alias("score"),
+        *[F.col(f"next_{m}").alias(m) for m in MEASURES],
+    )
+    lists = ["model", "day", "advertiser_id"]
+    near = top_k(scored, lists, [F.desc("score")], k, ties=True)
+    listed = F.col("place") <= k
+    trials = (
+        near.withColumn("place", F.row_number().over(Window.partitionBy(*lists).orderBy("rank", "product_id")))
+        .groupBy(*lists, "rank")
+        .agg(
+            F.max("place").alias("last_place"),
+            *[F.avg(F.when(side, F.col(m))).alias(f"{m}_{name}") for m in MEASURES for name, side in (("listed", listed), ("unlisted", ~listed))],
         )
-        trials = (
-            scores.join(edge.where("tied").drop("tied"), [*key, "score"])
-            .withColumn("listed", F.col("product_id") <= F.col("last_listed"))
-            .join(shown, [*key, "product_id"], "left")
-            .groupBy(*key)
-            .agg(*[
-                F.avg(F.when(F.col("listed") == side, F.coalesce(m, F.lit(0)))).alias(f"{m}_{side}")
-                for m in MEASURES for side in (True, False)
-            ])
-        )
-        of = {m: (F.col(f"{m}_True"), F.col(f"{m}_False")) for m in MEASURES}
-        rows = [
-            F.struct(
-                F.lit(model).alias("model"),
-                F.lit(m).alias("measure"),
-                F.count(F.lit(1)).alias("trials"),
-                F.avg(a).alias("listed_mean"),
-                F.avg(b).alias("unlisted_mean"),
-                (F.try_divide(F.stddev_samp(a - b), F.sqrt(F.count(F.lit(1))))).alias("standard_error"),
+        .where(F.col("last_place") > k)  # equals on both sides of the list's end
+    )
+    rows = []
+    for model in (MODEL_VIEWS, MODEL_CTR):
+        of_model = F.col("model") == model
+        number = F.count_if(of_model)
+        for m in MEASURES:
+            a, b = F.when(of_model, F.col(f"{m}_listed")), F.when(of_model, F.col(f"{m}_unlisted"))
+            rows.append(
+                F.struct(
+                    F.lit(model).alias("model"),
+                    F.lit(m).alias("measure"),
+                    number.alias("trials"),
+                    F.avg(a).alias("listed_mean"),
+                    F.avg(b).alias("unlisted_mean"),
+                    F.try_divide(F.stddev_samp(a - b), F.sqrt(number)).alias("standard_error"),
+                )
             )
-            for m, (a, b) in of.items()
-        ]
-        parts.append(trials.agg(F.array(*rows).alias("rows")).select(F.inline("rows")))
-    return parts[0].unionByName(parts[1])
+    return trials.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date, before_cutoff, cutoff_instant
@@ -55,9 +55,10 @@ def daily_view_counts(
 
     ``cutoff`` selects which rows count: ``'none'`` every row, ``'run'`` only
     rows that landed before their own day's run (D + 1 at 01:00 UTC).
+    ``'split'`` counts every row, those of the run (``in_time``) apart from later ones.
     """
     rows = counted_rows(views, active_ids(advertisers), first, last, extra=_cutoff_filter(cutoff))
-    return count_views(rows, ["day", "advertiser_id", "product_id"])
+    return count_views(rows, _count_keys(cutoff))
 
 
 def daily_ad_counts(
@@ -69,15 +70,20 @@ def daily_ad_counts(
 ) -> DataFrame:
     """Impressions and clicks per (day, advertiser_id, product_id), zero-filled."""
     rows = counted_rows(ad_type_rows(ads), active_ids(advertisers), first, last, extra=_cutoff_filter(cutoff))
-    return count_ad_events(rows, ["day", "advertiser_id", "product_id"])
+    return count_ad_events(rows, _count_keys(cutoff))
 
 
 def _cutoff_filter(cutoff: str):
-    if cutoff == "none":
+    if cutoff in ("none", "split"):
         return None
     if cutoff == "run":
         return before_cutoff("day", "logged_at")
-    raise ValueError(f"unknown cutoff {cutoff!r}; use 'none' or 'run'")
+    raise ValueError(f"unknown cutoff {cutoff!r}; use 'none', 'run' or 'split'")
+
+
+def _count_keys(cutoff: str) -> list[str | Column]:
+    keys = ["day", "advertiser_id", "product_id"]
+    return [*keys, before_cutoff("day", "logged_at").alias("in_time")] if cutoff == "split" else keys
 
 
 # --------------------------------------------------------------------------- ranking steps

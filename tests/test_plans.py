@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -55,3 +56,9 @@ def test_full_lists_are_spread_over_their_dates_after_the_last_shuffle(spark):
 def test_weekly_reports_shuffle_the_history_once(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "history")).create()
     assert plan(service.weekly_reports(store, "2025-03-02", "2025-03-09")).count("Exchange") == 1
+
+
+def test_effect_of_lists_reads_each_log_once_and_joins_no_days(spark):
+    p = plan(jobs.recommendation_effect(spark, SF))
+    assert len(re.findall(r"FileScan parquet \[advertiser_id#\d+,product_id", p)) == 2
+    assert p.count("Exchange hashpartitioning(day") == 2 and "SortMergeJoin" not in p

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from adrank.plans import audits, modeling, traffic
+from adrank.plans import audits, effect, modeling, traffic
 from adrank.schemas import AD_EVENTS, PRODUCT_VIEWS
 
 DAY = dt.date(2025, 3, 1)
@@ -67,3 +67,19 @@ def test_an_advertiser_without_clicks_is_not_predicted_at_zero(spark):
     found = modeling.learned_click_model(ads, allow, DAY, DAY + dt.timedelta(1), DAY + dt.timedelta(1)).collect()
     p = {r.advertiser_id: r.p_click for r in found}
     assert 0 < p["A"] < p["C"] == pytest.approx(2 / 60)
+
+
+def test_products_that_share_the_last_place_are_compared_by_the_next_day(spark):
+    allow = spark.createDataFrame([("A",), ("A",), (None,)], "advertiser_id string")
+    first = [view(0, "p"), view(0, "q"), view(0, "q", logged=5), view(0, "r", logged=5), view(0, None)]
+    views = spark.createDataFrame(first + [view(1, "p"), view(1, "p", logged=5), view(1, None)], PRODUCT_VIEWS)
+    at = dt.datetime(2025, 3, 2, 12)
+    ads = spark.createDataFrame([("A", p, "click", "2025-03-02", at) for p in ("q", "r", None)], AD_EVENTS)
+    served = DAY + dt.timedelta(1)
+    found = {(r.model, r.measure): tuple(r)[2:] for r in effect.recommendation_effect(views, ads, allow, served, served, k=1).collect()}
+    assert found == {
+        ("top_20", "views"): (1, 2.0, 0.0, None),
+        ("top_20", "impressions"): (1, 0.0, 0.0, None),
+        ("top_20", "clicks"): (1, 0.0, 1.0, None),
+        **{("top_20_ctr", m): (0, None, None, None) for m in effect.MEASURES},
+    }
