weekly_advertiser_report: rows are counted by week in one read per log

Symptom: the report wrote 496 MB and read 663 MB of shuffle data over 0.10 GB of logs.
Evidence: each log was read and counted by day twice, once for a week and once as the week before the next; the sums by week and product were shuffled again, and read three times for the totals, gained and lost products.
Fix: rows are counted by week before the first shuffle, ad events by advertiser only; a window compares a product's weeks, and one top_k finds gained and lost products.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1539 -> 667 s, shuffle 4.99 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.59 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 503 -> 303 MB; at 6 GB of input CPU 6643 -> 3122 s, shuffle 34.33 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 3.53 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 474 -> 436 MB; with hot keys, at 1 GB of input CPU 1255 -> 760 s, shuffle 5.03 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.60 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 537 -> 404 MB.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date
+from adrank.operators.cleaning import with_day
 from adrank.operators.topk import ordered_list, top_k
 from adrank.plans.rankings import daily_ad_counts, daily_view_counts
 
@@ -18,42 +19,54 @@ def weekly_advertiser_report(
     """One row per active advertiser and week that has traffic in it or in the week before.
 
     A week is the seven days up to ``week_end``: ``first`` and every seventh date until ``last``.
-    Each week's counts are taken twice, as its own and as the next week's ``previous`` ones, so the
-    change of each product is one sum and no week is joined with another.
+    Rows are counted by week from the start, and each week's counts also stand as the next week's
+    ``previous`` ones, so no week is joined with another.
     """
     lo, hi = as_date(first), as_date(last)
-    span = lo - dt.timedelta(days=13), hi
-    week_end = F.date_add(F.lit(lo), (7 * F.ceil(F.datediff("day", F.lit(lo)) / 7)).cast("int"))
     keys = ["advertiser_id", "week_end"]
+    in_report = F.col("week_end").between(F.lit(lo), F.lit(hi))
 
-    def with_previous(counts: DataFrame, *values: str) -> DataFrame:
-        """Each row in its own week, and once more a week later with its values in ``previous_`` columns."""
-        no = [F.lit(0).cast("long").alias(v) for v in values]
-        rest = [c for c in counts.columns if c not in ("week_end", *values)]
-        own = counts.select(*rest, "week_end", *values, *[z.alias(f"previous_{v}") for z, v in zip(no, values)])
-        later = counts.select(*rest, F.date_add("week_end", 7).alias("week_end"), *no, *[F.col(v).alias(f"previous_{v}") for v in values])
-        return own.unionByName(later).where(F.col("week_end").between(F.lit(lo), F.lit(hi)))
-
-    def weekly(counts: DataFrame, by: list[str], *values: str) -> DataFrame:
-        sums = counts.withColumn("week_end", week_end).groupBy(*by).agg(*[F.sum(v).alias(v) for v in values])
-        both = with_previous(sums, *values)
-        return both.groupBy(*by).agg(*[F.sum(c).alias(c) for v in values for c in (v, f"previous_{v}")])
-
-    products = weekly(daily_view_counts(views, advertisers, *span), [*keys, "product_id"], "views")
-    products = products.withColumn("change", F.col("views") - F.col("previous_views"))
-    totals = products.groupBy(*keys).agg(F.sum("views").alias("views"), F.sum("previous_views").alias("previous_views"))
-    events = weekly(daily_ad_counts(ads, advertisers, *span), keys, "impressions", "clicks")
-
-    def moved(sign: int, name: str) -> DataFrame:
-        found = top_k(products.where(sign * F.col("change") > 0), keys, [F.desc(sign * F.col("change")), F.asc("product_id")], n)
-        found = found.withColumn("product", F.struct("product_id", "change"))
-        return found.groupBy(*keys).agg(ordered_list([F.col("rank")], "product", name))
-
-    counts = [c for v in ("views", "impressions", "clicks") for c in (v, f"previous_{v}")]
-    none = F.array().cast("array<struct<product_id: string, change: long>>")
-    return (
-        totals.join(events, keys, "full")
-        .join(moved(1, "gained"), keys, "left")
-        .join(moved(-1, "lost"), keys, "left")
-        .select(*keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], *[F.coalesce(c, none).alias(c) for c in ("gained", "lost")])
+    def by_week(log: DataFrame) -> DataFrame:
+        """The rows of the report's weeks and the one before, each dated to the end of its week."""
+        end = F.date_add(F.lit(lo), (7 * F.ceil(F.datediff("day", F.lit(lo)) / 7)).cast("int"))
+        return with_day(log, lo - dt.timedelta(days=13), hi).drop("date").withColumn("day", end)
+
+    viewed = daily_view_counts(by_week(views), advertisers)
+    # Ad events are only reported by advertiser, so its products are counted as one.
+    any_product = by_week(ads).where(F.col("product_id").isNotNull()).withColumn("product_id", F.lit("any"))
+    shown = daily_ad_counts(any_product, advertisers).drop("product_id")
+
+    measures = ["views", "impressions", "clicks"]
+    totals = (
+        viewed.groupBy("day", "advertiser_id").agg(F.sum("views").alias("views"))
+        .unionByName(shown, allowMissingColumns=True)
+        .withColumn("days_later", F.explode(F.array(F.lit(0), F.lit(7))))
+        .withColumn("week_end", F.date_add("day", F.col("days_later")))
+        .where(in_report)
+        .groupBy(*keys)
+        .agg(*[
+            F.coalesce(F.sum(F.when(F.col("days_later") == days, F.col(m))), F.lit(0)).alias(f"{prefix}{m}")
+            for m in measures for prefix, days in (("", 0), ("previous_", 7))
+        ])
+    )
+
+    def week(days: int) -> Column:
+        """A product's views in the week ``days`` later; null without any."""
+        weeks = Window.partitionBy("advertiser_id", "product_id").orderBy(F.unix_date("day"))
+        return F.sum("views").over(weeks.rangeBetween(days, days))
+
+    # A product that is no longer viewed has no row in the week that lost its views: the week before adds it.
+    changes = F.array(
+        F.struct(F.col("day").alias("week_end"), (F.col("views") - F.coalesce("before", F.lit(0))).alias("change")),
+        F.struct(F.when(F.col("after").isNull(), F.date_add("day", 7)).alias("week_end"), (-F.col("views")).alias("change")),
+    )
+    moved = viewed.withColumns({"before": week(-7), "after": week(7)}).select("advertiser_id", "product_id", F.inline(changes))
+    moved = moved.where(in_report & (F.col("change") != 0)).withColumn("up", F.col("change") > 0)
+    most = top_k(moved, [*keys, "up"], [F.desc(F.abs("change")), F.asc("product_id")], n)
+    most = most.withColumn("product", F.struct("product_id", "change")).groupBy(*keys).agg(ordered_list([F.col("rank")], "product", "moved"))
+    products = F.coalesce("moved", F.array().cast("array<struct<product_id: string, change: long>>"))
+    return totals.join(most, keys, "left").select(
+        *totals.columns,
+        F.filter(products, lambda p: p["change"] > 0).alias("gained"),
+        F.filter(products, lambda p: p["change"] < 0).alias("lost"),
     )

@@ -8,8 +8,9 @@ import re
 import pytest
 
 from adrank import jobs
-from adrank.plans import complete_lists, service
+from adrank.plans import complete_lists, service, weekly
 from adrank.sources.history_store import HistoryStore
+from adrank.sources.tables import Tables
 from tests.conftest import data_dir
 
 SF = data_dir("sf0.001")
@@ -62,3 +63,14 @@ def test_effect_of_lists_reads_each_log_once_and_joins_no_days(spark):
     p = plan(jobs.recommendation_effect(spark, SF))
     assert len(re.findall(r"FileScan parquet \[advertiser_id#\d+,product_id", p)) == 2
     assert p.count("Exchange hashpartitioning(day") == 2 and "SortMergeJoin" not in p
+
+
+def test_weekly_report_reads_each_log_once(spark):
+    t = Tables(spark, SF)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused before it runs
+    try:
+        p = plan(weekly.weekly_advertiser_report(t.product_views(), t.ad_events(), t.advertisers(), "2025-10-18", "2025-11-29"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(re.findall(r"FileScan parquet \[advertiser_id#\d+,product_id", p)) == 2

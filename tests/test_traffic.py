@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from adrank.plans import audits, effect, modeling, traffic
+from adrank.plans import audits, effect, modeling, traffic, weekly
 from adrank.schemas import AD_EVENTS, PRODUCT_VIEWS
 
 DAY = dt.date(2025, 3, 1)
@@ -83,3 +83,21 @@ def test_products_that_share_the_last_place_are_compared_by_the_next_day(spark):
         ("top_20", "clicks"): (1, 0.0, 1.0, None),
         **{("top_20_ctr", m): (0, None, None, None) for m in effect.MEASURES},
     }
+
+
+def test_a_week_reports_products_that_came_went_and_returned(spark):
+    allow = spark.createDataFrame([("A",), ("A",), (None,)], "advertiser_id string")
+    days = [(-7, "gone"), (-7, "gone"), (-7, "same"), (0, "same"), (-6, "new"), (-1, "new"), (14, "gone"), (0, None)]
+    views = spark.createDataFrame([view(n, p) for n, p in days], PRODUCT_VIEWS)
+    at = dt.datetime(2025, 3, 1, 12)
+    events = [("p", "click"), ("q", "click"), (None, "click"), ("p", "impression"), ("p", None), ("p", "Click")]
+    ads = spark.createDataFrame([("A", p, kind, "2025-03-01", at) for p, kind in events], AD_EVENTS)
+    last = DAY + dt.timedelta(22)  # in a fourth week, which ends later and is not reported
+    found = sorted(map(tuple, weekly.weekly_advertiser_report(views, ads, allow, DAY, last).collect()))
+    later = [DAY + dt.timedelta(n) for n in (7, 14, 21)]
+    assert found == [
+        ("A", DAY, 3, 3, 1, 0, 2, 0, [("new", 2)], [("gone", -2)]),
+        ("A", later[0], 0, 3, 0, 1, 0, 2, [], [("new", -2), ("same", -1)]),
+        ("A", later[1], 1, 0, 0, 0, 0, 0, [("gone", 1)], []),
+        ("A", later[2], 0, 1, 0, 0, 0, 0, [], [("gone", -1)]),
+    ]
